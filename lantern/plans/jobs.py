@@ -14,9 +14,12 @@ give the same answer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lantern.operators import metrics
-from lantern.sources.tables import read_table, table_path
+from lantern.functions.redact import redact
+from lantern.operators import conversations, metrics
+from lantern.session import run_dir
+from lantern.sources.tables import read_table, table_path, write_snapshot
 
 # Reporting instant used by the bundled report jobs when none is passed.
 REPORT_AS_OF = "2026-02-27 12:30:00"
@@ -92,3 +95,80 @@ def conversation_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def residual_pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = _t(spark, tables_dir, "inference_logs", ["id", "input_preview", "output_preview"])
     return metrics.residual_pii_scan(logs)
+
+
+# ---------------------------------------------------------- conversations
+
+def _conversations(spark, tables_dir):
+    return _t(spark, tables_dir, "chat_conversations")
+
+
+def _messages(spark, tables_dir):
+    return _t(spark, tables_dir, "chat_messages")
+
+
+def conversation_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derive headers from messages and write them as a new snapshot."""
+    headers = conversations.conversation_headers(
+        _conversations(spark, tables_dir), _messages(spark, tables_dir)
+    )
+    return write_snapshot(headers, f"{run_dir(spark, 'conversation_headers')}/chat_conversations")
+
+
+def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.header_drift(_conversations(spark, tables_dir), _messages(spark, tables_dir))
+
+
+def conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.conversation_history(
+        _conversations(spark, tables_dir), _messages(spark, tables_dir)
+    )
+
+
+def latest_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.latest_message(_conversations(spark, tables_dir), _messages(spark, tables_dir))
+
+
+def list_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.list_conversations(
+        _conversations(spark, tables_dir), _messages(spark, tables_dir)
+    )
+
+
+def conversation_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.conversation_summaries(
+        _conversations(spark, tables_dir), _messages(spark, tables_dir)
+    )
+
+
+def context_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.context_windows(_messages(spark, tables_dir))
+
+
+def delete_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply delete requests into new conversation and message snapshots.
+
+    The stored tables are only read; the kept rows are written to a new run
+    folder, so no snapshot is overwritten while it is read. Returns the
+    per-id outcome.
+    """
+    outcome, kept_conv, kept_msgs = conversations.delete_conversations(
+        _t(spark, tables_dir, "delete_requests"),
+        _conversations(spark, tables_dir),
+        _messages(spark, tables_dir),
+    )
+    out = run_dir(spark, "delete_conversations")
+    write_snapshot(kept_conv, f"{out}/chat_conversations")
+    write_snapshot(kept_msgs, f"{out}/chat_messages")
+    return write_snapshot(outcome, f"{out}/delete_outcome")
+
+
+# -------------------------------------------------------------- redaction
+
+def redact_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.redact_messages(_t(spark, tables_dir, "chat_messages", ["id", "content"]))
+
+
+def redact_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = _t(spark, tables_dir, "documents", ["doc_id", "text"])
+    return docs.select("doc_id", redact(F.col("text")).alias("redacted"))
