@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    Counting at most ``max_rows + 1`` rows is a cheap check on a registry or
+    lookup table; a larger table is left to the planner, which then picks a
+    shuffle join (or broadcasts by its own measured size threshold).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.functions.redact import redact
-from lantern.operators import conversations, metrics
+from lantern.operators import conversations, metrics, requests, transcripts
 from lantern.session import run_dir
 from lantern.sources.tables import read_table, table_path, write_snapshot
 
@@ -172,3 +172,93 @@ def redact_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir, "documents", ["doc_id", "text"])
     return docs.select("doc_id", redact(F.col("text")).alias("redacted"))
+
+
+# ----------------------------------------------------------- chat requests
+
+def _requests(spark, tables_dir):
+    return _t(spark, tables_dir, "chat_requests")
+
+
+def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.clean_requests(_requests(spark, tables_dir))
+
+
+def resolve_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.resolve_conversations(
+        _requests(spark, tables_dir), _t(spark, tables_dir, "chat_conversations", ["id"])
+    ).select("request_id", "outcome", "conversation_id")
+
+
+def resolve_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.resolve_providers(_requests(spark, tables_dir), _t(spark, tables_dir, "providers"))
+
+
+def request_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_contexts(
+        _requests(spark, tables_dir),
+        _t(spark, tables_dir, "chat_conversations", ["id"]),
+        _messages(spark, tables_dir),
+    )
+
+
+def _refresh_headers(stored_conv: DataFrame, new_conv: DataFrame, messages: DataFrame, touched: DataFrame) -> DataFrame:
+    """New header snapshot: untouched stored rows plus re-derived touched rows."""
+    all_conv = stored_conv.unionByName(new_conv)
+    keys = touched.select(F.col("conversation_id").alias("id")).distinct()
+    refreshed = conversations.conversation_headers(all_conv.join(keys, "id", "left_semi"), messages)
+    return all_conv.join(keys, "id", "left_anti").unionByName(refreshed)
+
+
+def create_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create headers for requests that start a conversation; append them."""
+    created = requests.create_conversations(_requests(spark, tables_dir))
+    out = run_dir(spark, "create_conversations")
+    stored = _conversations(spark, tables_dir)
+    written = write_snapshot(created, f"{out}/created")
+    write_snapshot(stored.unionByName(written.drop("request_id")), f"{out}/chat_conversations")
+    return written
+
+
+def append_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store user messages of resolvable requests and refresh touched headers."""
+    reqs = _requests(spark, tables_dir)
+    stored_conv = _conversations(spark, tables_dir)
+    stored_msgs = _messages(spark, tables_dir)
+    first_seq = stored_msgs.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    added = requests.append_user_messages(reqs, stored_conv.select("id"), first_seq)
+    out = run_dir(spark, "append_messages")
+    added = write_snapshot(added, f"{out}/appended")
+    new_conv = requests.create_conversations(reqs).drop("request_id")
+    all_msgs = stored_msgs.unionByName(added.drop("request_id"))
+    write_snapshot(all_msgs, f"{out}/chat_messages")
+    headers = _refresh_headers(stored_conv, new_conv, all_msgs, added)
+    write_snapshot(headers, f"{out}/chat_conversations")
+    return added.select("request_id", "conversation_id", "role", "content", "created_at")
+
+
+# ------------------------------------------------------------- transcripts
+
+def decode_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.decode_transcripts(_t(spark, tables_dir, "transcripts"))
+
+
+def transcript_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.transcript_replies(_t(spark, tables_dir, "transcripts"))
+
+
+def store_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store finished replies as assistant messages and refresh touched headers."""
+    stored_conv = _conversations(spark, tables_dir)
+    stored_msgs = _messages(spark, tables_dir)
+    replies = transcripts.finished_replies(
+        _t(spark, tables_dir, "transcripts"), _requests(spark, tables_dir), stored_conv.select("id")
+    )
+    first_seq = stored_msgs.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    out = run_dir(spark, "store_replies")
+    added = write_snapshot(requests.with_new_ids(replies, "assistant", first_seq), f"{out}/appended")
+    all_msgs = stored_msgs.unionByName(added.drop("request_id"))
+    write_snapshot(all_msgs, f"{out}/chat_messages")
+    empty = stored_conv.limit(0)
+    write_snapshot(_refresh_headers(stored_conv, empty, all_msgs, added), f"{out}/chat_conversations")
+    return added.select("request_id", "conversation_id", "role", "content", "created_at")
