@@ -16,3 +16,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def keep_rows(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated on ``df``'s columns.
+
+    A plain ``where`` is pushed beneath the projections that computed the
+    condition's inputs, with their expressions substituted in; for a
+    condition built from many derived columns (payload validation) that
+    re-evaluates JSON parsing dozens of times per row. Expressing the filter
+    as an ``explode`` of a zero- or one-element array keeps it above those
+    projections, so each derived column is computed once.
+    """
+    flag = F.explode(
+        F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    )
+    return df.select("*", flag.alias("_kept")).drop("_kept")

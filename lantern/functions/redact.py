@@ -38,22 +38,23 @@ RULES: tuple[tuple[str, str, str], ...] = (
 RULE_NAMES = tuple(name for name, _, _ in RULES)
 
 
-def _apply(col: Column, rule: tuple[str, str, str]) -> Column:
-    name, pattern, mask = rule
-    guard = col.contains("@") if name == "EMAIL" else col.rlike("[0-9]")
-    return F.when(guard, F.regexp_replace(col, pattern, mask)).otherwise(col)
-
-
-def redaction_stages(col: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> list[Column]:
-    """The text after each rule, in rule order (the last is the result)."""
-    stages = []
-    current = col
-    for rule in rules:
-        current = _apply(current, rule)
-        stages.append(current)
-    return stages
+def _replace(col: Column, rule: tuple[str, str, str]) -> Column:
+    _, pattern, mask = rule
+    return F.regexp_replace(col, pattern, mask)
 
 
 def redact(col: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
-    """Mask personal data in a text column; null and empty pass through."""
-    return redaction_stages(col, rules)[-1]
+    """Mask personal data in a text column; null and empty pass through.
+
+    Each rule appears once in a linear chain; the input is referenced only
+    by the two guards, so the expression stays small inside larger plans.
+    """
+    first, rest = rules[0], rules[1:]
+    if first[0] == "EMAIL":
+        head = F.when(col.contains("@"), _replace(col, first)).otherwise(col)
+    else:
+        head, rest = col, rules
+    tail = head
+    for rule in rest:
+        tail = _replace(tail, rule)
+    return F.when(head.rlike("[0-9]"), tail).otherwise(head)

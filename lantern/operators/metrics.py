@@ -24,7 +24,7 @@ from lantern.functions.numeric import (
     tenths_half_up,
     tenths_to_decimal,
 )
-from lantern.functions.redact import RULE_NAMES, redaction_stages
+from lantern.functions.redact import RULE_NAMES, RULES
 from lantern.functions.text import utc_hour
 from lantern.sources.tables import LOG_PARTITION
 
@@ -289,23 +289,22 @@ def residual_pii_scan(logs: DataFrame) -> DataFrame:
     pairs = logs.select("id", fields.alias("p")).select("id", "p.field", "p.value").where(
         F.col("value").isNotNull() & F.col("value").rlike("[0-9@]")
     )
-    stages = redaction_stages(F.col("value"))
-    staged = pairs.select(
-        "id", "field", "value", *[s.alias(f"_s{i}") for i, s in enumerate(stages)]
-    )
-    prev = ["value"] + [f"_s{i}" for i in range(len(stages) - 1)]
+    staged = pairs
+    prev = "value"
+    for i, rule in enumerate(RULES):
+        staged = staged.withColumn(f"_s{i}", F.regexp_replace(F.col(prev), rule[1], rule[2]))
+        prev = f"_s{i}"
     changed = [
-        F.when(F.col(f"_s{i}") != F.col(prev[i]), F.lit(name))
+        F.when(F.col(f"_s{i}") != F.col("value" if i == 0 else f"_s{i - 1}"), F.lit(name))
         for i, name in enumerate(RULE_NAMES)
     ]
-    last = f"_s{len(stages) - 1}"
     return (
-        staged.where(F.col(last) != F.col("value"))
+        staged.where(F.col(prev) != F.col("value"))
         .select(
             "id",
             "field",
             F.filter(F.array(*changed), lambda x: x.isNotNull()).alias("rules"),
-            F.col(last).alias("redacted"),
+            F.col(prev).alias("redacted"),
         )
     )
 

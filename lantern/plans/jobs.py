@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.functions.redact import redact
-from lantern.operators import conversations, metrics, requests, transcripts
+from lantern.operators import conversations, ingest, metrics, requests, transcripts
 from lantern.session import run_dir
+from lantern.sources import log_store
 from lantern.sources.tables import read_table, table_path, write_snapshot
 
 # Reporting instant used by the bundled report jobs when none is passed.
@@ -262,3 +263,51 @@ def store_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = stored_conv.limit(0)
     write_snapshot(_refresh_headers(stored_conv, empty, all_msgs, added), f"{out}/chat_conversations")
     return added.select("request_id", "conversation_id", "role", "content", "created_at")
+
+
+# ------------------------------------------------------------------ ingest
+
+def _payloads(spark, tables_dir):
+    return _t(spark, tables_dir, "log_payloads")
+
+
+def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_payloads(_payloads(spark, tables_dir))
+
+
+def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.check_required(_payloads(spark, tables_dir))
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.check_constraints(_payloads(spark, tables_dir))
+
+
+def redact_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.redact_logs(_payloads(spark, tables_dir))
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every rejected payload to a quarantine table; return it."""
+    rejects = ingest.ingest_rejects(ingest.with_validation(_payloads(spark, tables_dir)))
+    path = f"{run_dir(spark, 'ingest_rejects')}/quarantine"
+    return write_snapshot(rejects, path)
+
+
+def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = _t(spark, tables_dir, "inference_logs", ["id"])
+    return ingest.ingest_plan(_payloads(spark, tables_dir), stored).duplicates
+
+
+def ingest_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the payload table into a log table beside the stored logs.
+
+    The stored logs in ``tables_dir`` are read only; new logs go to a log
+    table (partitioned by UTC start date) in a new run folder, and ids of
+    both count as stored, so running the ingest again appends nothing.
+    """
+    out = run_dir(spark, "ingest_log_batch")
+    base = _t(spark, tables_dir, "inference_logs", ["id"])
+    return log_store.ingest_into(
+        _payloads(spark, tables_dir), f"{out}/inference_logs", f"{out}/quarantine", base
+    )

@@ -43,20 +43,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session runs in local mode, a new folder is created and recorded in the
-    session; on a cluster an unset value is an error, because a folder local
+    session runs in local mode, a new folder is created and set as the
+    context's checkpoint folder; on a cluster an unset value is an error, because a folder local
     to one machine would not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value.rstrip("/") + "/rdd")
         return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    value = tempfile.mkdtemp(prefix="lantern-")
-    spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value + "/rdd")
-    return value
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="lantern-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
