@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.functions.redact import redact
-from lantern.operators import conversations, ingest, metrics, requests, transcripts
-from lantern.session import run_dir
+from lantern.operators import conversations, ingest, metrics, requests, token_streams, transcripts
+from lantern.session import run_dir, shared_dir
 from lantern.sources import log_store
 from lantern.sources.tables import read_table, table_path, write_snapshot
 
@@ -311,3 +311,74 @@ def ingest_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_store.ingest_into(
         _payloads(spark, tables_dir), f"{out}/inference_logs", f"{out}/quarantine", base
     )
+
+
+# ------------------------------------------------------------ token streams
+
+def _stream_inputs(spark, tables_dir):
+    return _t(spark, tables_dir, "raw_chunks"), _t(spark, tables_dir, "inference_requests")
+
+
+def normalize_anthropic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return token_streams.normalize_anthropic(*_stream_inputs(spark, tables_dir))
+
+
+def normalize_openai(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return token_streams.normalize_openai(*_stream_inputs(spark, tables_dir))
+
+
+def normalize_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalise all streamed outcomes and write the stream_events table."""
+    events = token_streams.normalize_chunks(*_stream_inputs(spark, tables_dir))
+    path = f"{run_dir(spark, 'normalize_chunks')}/stream_events"
+    events.write.partitionBy("provider").parquet(path)
+    return spark.read.parquet(path)
+
+
+def log_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return token_streams.log_envelope(_t(spark, tables_dir, "inference_requests"), _t(spark, tables_dir, "providers"))
+
+
+def fold_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    envelopes = token_streams.log_envelope(reqs, _t(spark, tables_dir, "providers"))
+    return token_streams.fold_streams(token_streams.normalize_chunks(chunks, reqs), envelopes)
+
+
+def response_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    envelopes = token_streams.log_envelope(reqs, _t(spark, tables_dir, "providers"))
+    return token_streams.response_logs(chunks, reqs, envelopes)
+
+
+def assemble_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    return token_streams.assemble_replies(token_streams.normalize_chunks(chunks, reqs), reqs)
+
+
+def incomplete_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return token_streams.incomplete_streams(*_stream_inputs(spark, tables_dir))
+
+
+def outcome_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build outcome logs, hand them to ingest beside the stored logs; return them.
+
+    The logs are written once (checkpointed), ingested as SDK payloads into
+    a log table in a new run folder with the stored log ids counting as
+    stored, so a re-run appends nothing.
+    """
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    shared_dir(spark)
+    logs = token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers")).checkpoint()
+    out = run_dir(spark, "outcome_logs")
+    base = _t(spark, tables_dir, "inference_logs", ["id"])
+    log_store.ingest_into(
+        token_streams.outcome_payloads(logs), f"{out}/inference_logs", f"{out}/quarantine", base
+    )
+    return logs
+
+
+def merge_log_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    logs = token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers"))
+    return token_streams.merge_log_sources(_payloads(spark, tables_dir), logs)
