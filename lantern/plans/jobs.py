@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern import schemas
+from lantern import streaming
 from lantern.functions.redact import redact
 from lantern.operators import conversations, ingest, metrics, requests, token_streams, transcripts
 from lantern.session import run_dir, shared_dir
@@ -382,3 +384,85 @@ def merge_log_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     chunks, reqs = _stream_inputs(spark, tables_dir)
     logs = token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers"))
     return token_streams.merge_log_sources(_payloads(spark, tables_dir), logs)
+
+
+# ---------------------------------------------------------------- dashboard
+
+def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Build the dashboard document once and write it as one JSON file.
+
+    All four parts read the same listing of log files; the one-row result is
+    materialised once, written as JSON, and returned.
+    """
+    logs = _t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS + ["id", "error_message", "started_at"])
+    shared_dir(spark)
+    doc = metrics.dashboard_snapshot(logs, as_of).checkpoint()
+    doc.coalesce(1).write.json(f"{run_dir(spark, 'dashboard_snapshot')}/dashboard")
+    return doc
+
+
+# ---------------------------------------------------------------- streaming
+
+def _replayed(spark, tables_dir, name, ddl, order, parts, job):
+    out = run_dir(spark, job)
+    landing = f"{out}/landing_{name}"
+    streaming.replay_table(_t(spark, tables_dir, name), landing, order, parts)
+    return out, streaming.read_stream(spark, landing, ddl)
+
+
+def ingest_log_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """Replay the payload table as a stream into the ingest; return what it appended."""
+    out, stream = _replayed(
+        spark, tables_dir, "log_payloads", schemas.LOG_PAYLOADS, ["received_at", "arrival_seq"], parts,
+        "ingest_log_stream",
+    )
+    base = _t(spark, tables_dir, "inference_logs", ["id"])
+    q = streaming.ingest_log_stream(stream, f"{out}/inference_logs", f"{out}/quarantine", f"{out}/checkpoint", base)
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/inference_logs").drop("start_date")
+
+
+def _metric_stream(spark, tables_dir, parts, job, start):
+    out, stream = _replayed(
+        spark, tables_dir, "inference_logs", schemas.INFERENCE_LOGS, ["received_at", "id"], parts, job
+    )
+    start(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return streaming.latest_version(spark, f"{out}/table")
+
+
+def hourly_series_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    return _metric_stream(spark, tables_dir, parts, "hourly_series_stream", streaming.hourly_series_stream)
+
+
+def overview_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    return _metric_stream(spark, tables_dir, parts, "overview_stream", streaming.overview_stream)
+
+
+def provider_breakdown_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    return _metric_stream(spark, tables_dir, parts, "provider_breakdown_stream", streaming.provider_breakdown_stream)
+
+
+def conversation_headers_live(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """Stream the messages into live headers; return the current headers."""
+    out, stream = _replayed(
+        spark, tables_dir, "chat_messages", schemas.CHAT_MESSAGES, ["seq"], parts, "conversation_headers_live"
+    )
+    convs = _conversations(spark, tables_dir)
+    streaming.conversation_headers_live(stream, convs, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
+    return streaming.current_headers(spark, convs, f"{out}/changelog")
+
+
+def fold_stream_live(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """Stream the captured chunks into live folding; return the emitted logs."""
+    out, stream = _replayed(spark, tables_dir, "raw_chunks", schemas.RAW_CHUNKS, ["ts", "seq"], parts, "fold_stream_live")
+    q = streaming.fold_stream_live(
+        stream,
+        _t(spark, tables_dir, "inference_requests"),
+        _t(spark, tables_dir, "providers"),
+        f"{out}/staging",
+        f"{out}/emitted",
+        f"{out}/checkpoint",
+        log_table=f"{out}/inference_logs",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/emitted")

@@ -1,0 +1,27 @@
+"""Structured Streaming jobs; see ``lantern.streaming.jobs``."""
+
+from lantern.streaming.jobs import (
+    conversation_headers_live,
+    current_headers,
+    fold_stream_live,
+    hourly_series_stream,
+    ingest_log_stream,
+    latest_version,
+    overview_stream,
+    provider_breakdown_stream,
+    read_stream,
+    replay_table,
+)
+
+__all__ = [
+    "conversation_headers_live",
+    "current_headers",
+    "fold_stream_live",
+    "hourly_series_stream",
+    "ingest_log_stream",
+    "latest_version",
+    "overview_stream",
+    "provider_breakdown_stream",
+    "read_stream",
+    "replay_table",
+]
