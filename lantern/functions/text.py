@@ -109,6 +109,9 @@ def iso_utc_millis(ts: Column) -> Column:
 
 
 def whole_millis_between(start: Column, end: Column) -> Column:
-    """Whole milliseconds from ``start`` to ``end``, rounded down."""
+    """Whole milliseconds from ``start`` to ``end``, rounded down.
+
+    Null when the span does not fit the 32-bit latency column.
+    """
     micros = F.unix_micros(end) - F.unix_micros(start)
-    return F.floor(micros / F.lit(1000)).cast("int")
+    return F.floor(micros / F.lit(1000)).try_cast("int")
