@@ -29,9 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lantern import schemas
-from lantern.functions.joins import bounded_broadcast
+from lantern.functions.planning import bounded_broadcast
 from lantern.operators import requests as chat_requests
 from lantern.operators import token_streams
+from lantern.sources.tables import materialize
 
 DEFAULT_MAX_TOKENS = 1024
 
@@ -108,7 +109,7 @@ def logged_inference(
     Requests naming an unknown provider are not called and get no log.
     Every attempted call gets exactly one log row.
     """
-    outcomes = call_providers(inference_calls(requests, providers), client_factory).checkpoint()
+    outcomes = materialize(call_providers(inference_calls(requests, providers), client_factory), "call-outcomes")
     return outcomes, attempted_logs(outcomes, requests, providers)
 
 
@@ -157,7 +158,7 @@ def chat_turns(
     )
     if extra_columns:
         calls = calls.join(requests.select("request_id", *extra_columns), "request_id", "left")
-    outcomes = call_providers(calls, client_factory).checkpoint()
+    outcomes = materialize(call_providers(calls, client_factory), "chat-outcomes")
     as_requests = calls.select(
         "request_id", F.col("requested_at").alias("submitted_at"), "provider", "model",
         "conversation_id", "stream", "max_tokens", "messages",

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lantern.functions.ids import derived_uuid
-from lantern.functions.joins import bounded_broadcast
+from lantern.functions.planning import bounded_broadcast
 from lantern.functions.text import iso_utc_millis, utf16_prefix, whole_millis_between
 
 PREVIEW_UNITS = 200

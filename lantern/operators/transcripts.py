@@ -16,10 +16,9 @@ from lantern.functions.text import json_trim
 EVENT_TYPES = ("conversation_id", "text", "done", "error")
 
 
-def _decode_line(line: Column) -> Column:
-    rest = json_trim(F.substring(line, 7, 1 << 30))
-    v = F.try_parse_json(rest)
-    is_object = rest.startswith("{") & rest.endswith("}") & v.isNotNull()
+def _event(x: Column) -> Column:
+    """The kept event of one parsed data line, or null."""
+    v = x["v"]
     kind = F.try_variant_get(v, "$.type", "string")
     event = F.struct(
         kind.alias("type"),
@@ -29,19 +28,22 @@ def _decode_line(line: Column) -> Column:
         ).alias("conversation_id"),
         F.when(kind == "error", F.try_variant_get(v, "$.error", "string")).alias("error"),
     )
-    keep = line.startswith("data: ") & is_object & kind.isin(*EVENT_TYPES)
-    return F.when(keep, event)
+    is_object = x["rest"].startswith("{") & x["rest"].endswith("}") & v.isNotNull()
+    return F.when(is_object & kind.isin(*EVENT_TYPES), event)
 
 
 def transcript_events(body: Column) -> Column:
     """The kept events of one body, in body order, as an array of structs.
 
-    The piece after the last line feed is unfinished and dropped.
+    The piece after the last line feed is unfinished and dropped. Each stage
+    is its own array transform, so every line is trimmed and parsed once.
     """
     pieces = F.split(body, "\n")
     finished = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    decoded = F.transform(finished, _decode_line)
-    return F.filter(decoded, lambda e: e.isNotNull())
+    data = F.filter(finished, lambda line: line.startswith("data: "))
+    rests = F.transform(data, lambda line: json_trim(F.substring(line, 7, 1 << 30)))
+    parsed = F.transform(rests, lambda r: F.struct(r.alias("rest"), F.try_parse_json(r).alias("v")))
+    return F.filter(F.transform(parsed, _event), lambda e: e.isNotNull())
 
 
 def decode_transcripts(transcripts: DataFrame) -> DataFrame:

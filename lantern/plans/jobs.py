@@ -20,9 +20,9 @@ from lantern import schemas
 from lantern import streaming
 from lantern.functions.redact import redact
 from lantern.operators import conversations, ingest, metrics, requests, token_streams, transcripts
-from lantern.session import run_dir, shared_dir
+from lantern.session import run_dir
 from lantern.sources import log_store
-from lantern.sources.tables import read_table, table_path, write_snapshot
+from lantern.sources.tables import materialize, read_table, table_path, write_snapshot
 
 # Reporting instant used by the bundled report jobs when none is passed.
 REPORT_AS_OF = "2026-02-27 12:30:00"
@@ -297,8 +297,13 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = _t(spark, tables_dir, "inference_logs", ["id"])
-    return ingest.ingest_plan(_payloads(spark, tables_dir), stored).duplicates
+    """Accepted payloads that ingest skips, with the reason.
+
+    The narrow (id, arrival) keys are materialised once, so the bodies are
+    parsed a single time although the keys feed two shuffles.
+    """
+    keys = materialize(ingest.accepted_keys(ingest.with_validation(_payloads(spark, tables_dir))), "accepted-keys")
+    return ingest.duplicate_rows(keys, _t(spark, tables_dir, "inference_logs", ["id"]))
 
 
 def ingest_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,8 +375,7 @@ def outcome_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored, so a re-run appends nothing.
     """
     chunks, reqs = _stream_inputs(spark, tables_dir)
-    shared_dir(spark)
-    logs = token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers")).checkpoint()
+    logs = materialize(token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers")), "outcome-logs")
     out = run_dir(spark, "outcome_logs")
     base = _t(spark, tables_dir, "inference_logs", ["id"])
     log_store.ingest_into(
@@ -395,8 +399,7 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = REPORT
     materialised once, written as JSON, and returned.
     """
     logs = _t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS + ["id", "error_message", "started_at"])
-    shared_dir(spark)
-    doc = metrics.dashboard_snapshot(logs, as_of).checkpoint()
+    doc = materialize(metrics.dashboard_snapshot(logs, as_of), "dashboard")
     doc.coalesce(1).write.json(f"{run_dir(spark, 'dashboard_snapshot')}/dashboard")
     return doc
 

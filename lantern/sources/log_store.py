@@ -4,20 +4,20 @@ Both sinks are idempotent by key, which is what makes a replayed batch
 (a stream restarted after a crash, or a job run twice) safe: a log is
 appended only when its id is not stored yet, and a reject only when its
 ``arrival_seq`` is not quarantined yet. The batch's new rows are
-materialised once with ``checkpoint()`` (in the shared checkpoint folder)
-before anything is written, so the rows returned are exactly the rows
-written, and the id check is not re-evaluated against the rows it just
-appended.
+materialised once as Parquet in the shared checkpoint folder before
+anything is written, so the rows returned are exactly the rows written,
+and the id check is not re-evaluated against the rows it just appended.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lantern.operators.ingest import IngestPlan, ingest_plan
+from lantern.operators import ingest
 from lantern.session import shared_dir
-from lantern.sources.tables import append_logs_partitioned
+from lantern.sources.tables import append_logs_partitioned, materialize
 
 
 def read_or_none(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
@@ -46,16 +46,22 @@ def ingest_into(
 ) -> DataFrame:
     """Ingest one batch of payloads into the log table and the quarantine.
 
+    Every body is parsed and shaped once; the shaped rows are materialised
+    and split into rejects and accepted log rows.
     Returns the log rows appended by this call (empty on a replay).
     """
     spark = payloads.sparkSession
     shared_dir(spark)
-    plan: IngestPlan = ingest_plan(payloads, stored_log_ids(spark, log_table, extra_stored_ids))
-    appended = plan.appended.checkpoint()
-    rejects = plan.rejects
+    shaped = materialize(ingest.shape_payloads(ingest.with_validation(payloads)), "ingest-shaped")
+    rejects = shaped.where(F.col("reject_reason").isNotNull()).select(
+        "arrival_seq", "received_at", "channel", "reject_reason", "body_redacted"
+    )
     seen = read_or_none(spark, quarantine, ["arrival_seq"])
     if seen is not None:
         rejects = rejects.join(seen, "arrival_seq", "left_anti")
+    rows = shaped.where(F.col("reject_reason").isNull()).select(*ingest.LOG_COLUMNS, "arrival_seq")
+    stored = stored_log_ids(spark, log_table, extra_stored_ids)
+    appended = materialize(ingest.new_logs(rows, stored), "ingest-new-logs")
     rejects.write.mode("append").parquet(quarantine)
     append_logs_partitioned(appended, log_table)
     return appended

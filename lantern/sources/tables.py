@@ -9,6 +9,7 @@ snapshot folder, never over the folder being read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lantern import schemas
 from lantern.functions.text import utc_date
+from lantern.session import shared_dir
 
 LOG_PARTITION = "start_date"
 
@@ -92,3 +94,19 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared folder, read it back.
+
+    Used where a result feeds several later steps or must not be computed
+    twice (a parsed batch, model-call outcomes). Unlike ``checkpoint()`` on a
+    DataFrame, which evaluates the plan once to count it and again to save
+    it, this runs the plan a single time; the files are columnar and live
+    under the session's shared checkpoint folder, which survives the loss
+    of an executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -36,6 +36,7 @@ from lantern.functions.text import utc_hour
 from lantern.operators import conversations, token_streams
 from lantern.session import shared_dir
 from lantern.sources import log_store
+from lantern.sources.tables import materialize
 
 # ------------------------------------------------------------------ sources
 
@@ -292,7 +293,7 @@ def fold_stream_live(
         subset = requests.join(ready, "request_id", "left_semi").where(F.col("stream"))
         envelopes = token_streams.log_envelope(subset, providers)
         logs = token_streams.fold_streams(token_streams.normalize_chunks(staged, subset), envelopes)
-        logs = logs.checkpoint()
+        logs = materialize(logs, "live-folds")
         if log_table is not None:
             log_store.ingest_into(token_streams.outcome_payloads(logs), log_table, f"{emitted}_quarantine")
         logs.write.mode("append").parquet(emitted)
