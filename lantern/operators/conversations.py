@@ -169,34 +169,40 @@ def conversation_summaries(conversations: DataFrame, messages: DataFrame) -> Dat
 def context_windows(messages: DataFrame, size: int = CONTEXT_SIZE) -> DataFrame:
     """For each user message, it and up to ``size - 1`` messages before it.
 
-    Each message gets its position in the conversation from a skew-safe
-    ranking; positions are cut into buckets of ``size``. A user message at
-    position ``p`` needs positions ``p - size + 1 .. p``, which lie in its own
-    bucket and the one before, so each user message is joined to two
-    buckets of at most ``size`` rows: the fan-out is bounded and no join key
-    holds more than ``size`` rows however long the conversation is.
+    Positions within a conversation come from a skew-safe ranking over a
+    narrow projection; the content joins back once by message id. Positions
+    are cut into buckets of ``size``: a user message at position ``p``
+    needs positions ``p - size + 1 .. p``, which lie in its own bucket and
+    the one before, so every message is sent to its own bucket and the
+    next, and each (conversation, bucket) group holds at most
+    ``2 * size`` rows, however long the conversation is. Each user message's
+    context is then built inside its group.
     """
-    ranked = positions_within(
-        messages.select("id", "conversation_id", "role", "content", "created_at", "seq"),
+    narrow = messages.select("id", "conversation_id", "created_at", "seq")
+    pos = positions_within(narrow, "conversation_id", ["created_at", "seq"], name="pos").select("id", "pos")
+    placed = messages.select("id", "conversation_id", "role", "content").join(pos, "id")
+    own = F.floor(F.col("pos") / size)
+    spread_rows = placed.select(
         "conversation_id",
-        ["created_at", "seq"],
-        name="pos",
-    ).withColumn("bucket", F.floor(F.col("pos") / size))
-    users = ranked.where(F.col("role") == "user").select(
-        F.col("id").alias("message_id"),
-        "conversation_id",
-        F.col("pos").alias("upos"),
-        F.explode(F.array(F.col("bucket") - 1, F.col("bucket"))).alias("bucket"),
-    )
-    parts = ranked.select("conversation_id", "bucket", "pos", "role", "content")
-    joined = users.join(parts, ["conversation_id", "bucket"]).where(
-        (F.col("pos") <= F.col("upos")) & (F.col("pos") > F.col("upos") - size)
-    )
-    return joined.groupBy("message_id", "conversation_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", "role", "content"))),
-            lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")),
-        ).alias("context")
+        F.explode(F.array(own, own + 1)).alias("bucket"),
+        F.struct("pos", "id", "role", "content").alias("m"),
+    )
+    groups = spread_rows.groupBy("conversation_id", "bucket").agg(
+        F.array_sort(F.collect_list("m")).alias("msgs")
+    )
+
+    def window_of(u: Column) -> Column:
+        inside = F.filter("msgs", lambda x: (x["pos"] <= u["pos"]) & (x["pos"] > u["pos"] - size))
+        return F.struct(
+            u["id"].alias("message_id"),
+            F.transform(inside, lambda x: F.struct(x["role"].alias("role"), x["content"].alias("content"))).alias("context"),
+        )
+
+    users = F.filter(
+        "msgs", lambda m: (m["role"] == "user") & (F.floor(m["pos"] / size) == F.col("bucket"))
+    )
+    return groups.select("conversation_id", F.explode(F.transform(users, window_of)).alias("w")).select(
+        "w.message_id", "conversation_id", "w.context"
     )
 
 
