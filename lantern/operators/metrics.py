@@ -25,7 +25,7 @@ from lantern.functions.numeric import (
     tenths_to_decimal,
 )
 from lantern.functions.redact import RULE_NAMES, RULES
-from lantern.functions.text import utc_hour
+from lantern.functions.text import utc_date, utc_hour
 from lantern.sources.tables import LOG_PARTITION
 
 MEASURE_COLUMNS = [
@@ -309,6 +309,42 @@ def residual_pii_scan(logs: DataFrame) -> DataFrame:
     )
 
 
+def daily_usage(logs: DataFrame) -> DataFrame:
+    """Requests, errors and tokens per UTC day, provider and model.
+
+    For usage and cost reports: one row per day holding at least one log
+    of the pair; token sums skip nulls and are 0 when there are none.
+    """
+    return (
+        logs.groupBy(utc_date(F.col("started_at")).alias("day"), "provider", "model")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("status") == "error").alias("errors"),
+            _token_sum("input_tokens").alias("input_tokens"),
+            _token_sum("output_tokens").alias("output_tokens"),
+        )
+        .orderBy("day", "provider", "model")
+    )
+
+
+def error_breakdown(logs: DataFrame) -> DataFrame:
+    """Failed calls grouped by provider, model and error text, most frequent first.
+
+    For error triage: how often each message occurred, and when it was
+    first and last seen. A null message is its own group.
+    """
+    return (
+        logs.where(F.col("status") == "error")
+        .groupBy("provider", "model", "error_message")
+        .agg(
+            F.count(F.lit(1)).alias("errors"),
+            F.min("started_at").alias("first_seen"),
+            F.max("started_at").alias("last_seen"),
+        )
+        .orderBy(F.desc("errors"), "provider", "model", "error_message")
+    )
+
+
 def dashboard_parts(logs: DataFrame, as_of) -> dict[str, DataFrame]:
     """The four dashboard reports over one log snapshot and one time."""
     return {

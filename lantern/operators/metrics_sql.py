@@ -93,3 +93,20 @@ SELECT c.id AS conversation_id, c.title,
 FROM chat_conversations c LEFT JOIN inference_logs l ON lower(l.conversation_id) = lower(c.id)
 GROUP BY c.id, c.title
 """
+
+DAILY_USAGE_SQL = """
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, provider, model,
+  count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE status = 'error')::BIGINT AS errors,
+  coalesce(sum(input_tokens), 0)::BIGINT AS input_tokens,
+  coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens
+FROM inference_logs GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+ERROR_BREAKDOWN_SQL = """
+SELECT provider, model, error_message, count(*)::BIGINT AS errors,
+  min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM inference_logs WHERE status = 'error'
+GROUP BY provider, model, error_message
+ORDER BY errors DESC, provider, model, error_message NULLS FIRST
+"""

@@ -95,6 +95,16 @@ def conversation_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.conversation_usage(_t(spark, tables_dir, "chat_conversations", ["id", "title"]), logs)
 
 
+def daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    logs = _t(spark, tables_dir, "inference_logs", ["provider", "model", "status", "input_tokens", "output_tokens", "started_at"])
+    return metrics.daily_usage(logs)
+
+
+def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    logs = _t(spark, tables_dir, "inference_logs", ["provider", "model", "status", "error_message", "started_at"])
+    return metrics.error_breakdown(logs)
+
+
 def residual_pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = _t(spark, tables_dir, "inference_logs", ["id", "input_preview", "output_preview"])
     return metrics.residual_pii_scan(logs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import math
@@ -23,6 +24,8 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float) and math.isnan(value):
         return None
     if value is pd.NaT:
@@ -40,8 +43,6 @@ def _norm(value):
     if hasattr(value, "asDict"):
         return _norm(value.asDict(recursive=True))
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None and hasattr(value, "astimezone"):
-        import datetime as dt
-
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float) and value.is_integer():
         return int(value)

@@ -93,6 +93,8 @@ def test_mean_rounds_half_away_from_zero(spark):
         ("log_search", metrics_sql.LOG_SEARCH_SQL, None, True),
         ("orphan_logs", metrics_sql.ORPHAN_LOGS_SQL, ["conversation_id"], False),
         ("conversation_usage", metrics_sql.CONVERSATION_USAGE_SQL, ["conversation_id"], False),
+        ("daily_usage", metrics_sql.DAILY_USAGE_SQL, None, True),
+        ("error_breakdown", metrics_sql.ERROR_BREAKDOWN_SQL, ["provider", "model", "error_message"], False),
     ],
 )
 def test_metrics_match_reference_sql(spark, sf001, name, sql, keys, ordered):
