@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the conversation operators.
+"""Check SQL (DuckDB dialect) for the conversation operators.
 
 Views are named after the stored tables; tests compare each constant with
 the operator of the same name.

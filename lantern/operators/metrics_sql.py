@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metrics, used to test the operators.
+"""Check SQL (DuckDB dialect) for the metrics, used to test the operators.
 
 Each constant computes the same result as the operator of the same name,
 over views named after the stored tables. Tests run them with DuckDB on the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, RE2 patterns) for the redaction jobs.
+"""Check SQL (DuckDB dialect, RE2 patterns) for the redaction jobs.
 
 RE2 has no look-arounds, so the ASCII word bound is written as \\b, which
 RE2 also treats as ASCII; U+XXXX code points are written \\x{XXXX}.

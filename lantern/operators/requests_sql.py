@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chat-request and transcript operators."""
+"""Check SQL (DuckDB dialect) for the chat-request and transcript operators."""
 
 # JavaScript white space as an RE2 character-class body.
 _JS_SPACE = r"\t\n\x0B\f\r\x20\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"

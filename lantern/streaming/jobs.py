@@ -16,7 +16,7 @@ failure changes nothing twice:
   a call's log once, when its stream is terminated and gap-free, checked
   against the logs already emitted.
 
-There is no watermark anywhere: the reference accepts data however late,
+There is no watermark anywhere: logs are accepted however late,
 so nothing is ever dropped for lateness and state is kept per hour, per
 provider pair or per conversation, which are bounded by the data itself.
 """

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB and compare it with a Spark result."""
+"""Run check SQL with DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 

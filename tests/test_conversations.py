@@ -1,4 +1,4 @@
-"""Conversation operators: hand-derived cases and reference SQL."""
+"""Conversation operators: hand-derived cases and check SQL."""
 
 from __future__ import annotations
 
@@ -24,6 +24,7 @@ def small(spark):
         [("c-empty", None, at(0), at(0), 0), ("c-three", "x", at(0), at(5), 9), ("c-long", None, at(0), at(0), 0)],
         "id string, title string, created_at timestamp, updated_at timestamp, message_count int",
     )
+    # made-up conversations and chat turns for the test
     msgs = [
         ("m1", "c-three", "system", "S", 1, at(10)),
         ("m2", "c-three", "user", "u" * 70, 2, at(20)),
@@ -106,7 +107,7 @@ def test_delete_small(spark, small):
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_conversations_match_reference_sql(spark, name, sql, keys, ordered, folder):
+def test_conversations_match_check_sql(spark, name, sql, keys, ordered, folder):
     import os
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)

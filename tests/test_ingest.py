@@ -90,7 +90,7 @@ def test_reject_reasons(spark):
     ]
 
 
-def test_missing_names_in_reference_order(spark):
+def test_missing_names_in_required_order(spark):
     df = frame(spark, [body(model="", startedAt=...), body(logId=0, status=False), body(provider=" ")])
     got = [r.missing for r in ingest.check_required(df).orderBy("arrival_seq").collect()]
     assert got == [["model", "startedAt"], ["logId", "status"], []]

@@ -1,4 +1,4 @@
-"""Metrics: hand-derived cases and comparison with reference SQL."""
+"""Metrics: hand-derived cases and comparison with check SQL."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ def ts(text):
 
 @pytest.fixture(scope="module")
 def five_logs(spark):
+    # made-up log rows for the test
     rows = [
         ("1", "claude", "m1", "success", 100, 10, 20, ts("2024-01-01 12:30:00")),
         ("2", "claude", "m1", "success", 110, 5, None, ts("2024-01-01 12:45:00")),
@@ -97,7 +98,7 @@ def test_mean_rounds_half_away_from_zero(spark):
         ("error_breakdown", metrics_sql.ERROR_BREAKDOWN_SQL, ["provider", "model", "error_message"], False),
     ],
 )
-def test_metrics_match_reference_sql(spark, sf001, name, sql, keys, ordered):
+def test_metrics_match_check_sql(spark, sf001, name, sql, keys, ordered):
     assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, keys=keys, ordered=ordered)
 
 

@@ -1,4 +1,4 @@
-"""Redaction rules: hand-derived cases and comparison with reference SQL."""
+"""Redaction rules: hand-derived cases and comparison with check SQL."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 
 NBSP = " "
 
+# Made-up emails, phone, SSN, card and IP strings for the test.
 CASES = [
     ("a.b+c@ex.co.uk", "[EMAIL]"),
     ("4155550123@ex.com", "[EMAIL]"),
@@ -48,7 +49,7 @@ def test_rules_on_hand_cases(spark):
         ("redact_text", redact_sql.REDACT_TEXT_SQL, ["id"]),
     ],
 )
-def test_redaction_matches_reference_sql(spark, sf001, name, sql, keys):
+def test_redaction_matches_check_sql(spark, sf001, name, sql, keys):
     assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, keys=keys)
 
 

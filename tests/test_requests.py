@@ -1,4 +1,4 @@
-"""Chat requests and transcripts: hand-derived cases and reference SQL."""
+"""Chat requests and transcripts: hand-derived cases and check SQL."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ REQ = "request_id bigint, requested_at timestamp, conversation_id string, provid
 
 
 def test_clean_requests_small(spark):
+    # made-up chat requests for the test
     rows = [
         (1, NOW, None, None, "\t\n "),
         (2, NOW, None, "Claude", " hi there "),
@@ -75,7 +76,7 @@ CASES = [
 
 @pytest.mark.parametrize("name, sql, keys", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_requests_match_reference_sql(spark, name, sql, keys, folder):
+def test_requests_match_check_sql(spark, name, sql, keys, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(getattr(jobs, name)(spark, tables), sql, tables, keys=keys)
 

@@ -10,7 +10,7 @@ import pytest
 
 from lantern.operators import token_streams as ts
 from lantern.plans import jobs
-from tests import stream_reference as ref
+from tests import stream_model as ref
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 REQ = (
@@ -21,6 +21,7 @@ CHUNK = "request_id bigint, seq bigint, ts timestamp, provider string, json stri
 
 
 def chunks(spark, rid, provider, items):
+    """Made-up provider chunks for the test, 10 ms apart."""
     rows = [(rid, i, T0 + dt.timedelta(milliseconds=10 * (i + 1)), provider, json.dumps(j)) for i, j in enumerate(items)]
     return spark.createDataFrame(rows, CHUNK)
 
