@@ -216,10 +216,14 @@ def request_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _refresh_headers(stored_conv: DataFrame, new_conv: DataFrame, messages: DataFrame, touched: DataFrame) -> DataFrame:
-    """New header snapshot: untouched stored rows plus re-derived touched rows."""
+    """New header snapshot: untouched stored rows plus re-derived touched rows.
+
+    Only the touched conversations' messages are aggregated.
+    """
     all_conv = stored_conv.unionByName(new_conv)
     keys = touched.select(F.col("conversation_id").alias("id")).distinct()
-    refreshed = conversations.conversation_headers(all_conv.join(keys, "id", "left_semi"), messages)
+    touched_msgs = messages.join(keys.withColumnRenamed("id", "conversation_id"), "conversation_id", "left_semi")
+    refreshed = conversations.conversation_headers(all_conv.join(keys, "id", "left_semi"), touched_msgs)
     return all_conv.join(keys, "id", "left_anti").unionByName(refreshed)
 
 
@@ -234,17 +238,22 @@ def create_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store user messages of resolvable requests and refresh touched headers."""
+    """Store user messages of resolvable requests and refresh touched headers.
+
+    The stored message table is only read: the new messages are written as
+    an appended part (``chat_messages`` in the run folder) and the header
+    snapshot is rewritten with the touched conversations re-derived.
+    """
     reqs = _requests(spark, tables_dir)
     stored_conv = _conversations(spark, tables_dir)
     stored_msgs = _messages(spark, tables_dir)
     first_seq = stored_msgs.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    added = requests.append_user_messages(reqs, stored_conv.select("id"), first_seq)
     out = run_dir(spark, "append_messages")
-    added = write_snapshot(added, f"{out}/appended")
+    added = write_snapshot(
+        requests.append_user_messages(reqs, stored_conv.select("id"), first_seq), f"{out}/chat_messages"
+    )
     new_conv = requests.create_conversations(reqs).drop("request_id")
     all_msgs = stored_msgs.unionByName(added.drop("request_id"))
-    write_snapshot(all_msgs, f"{out}/chat_messages")
     headers = _refresh_headers(stored_conv, new_conv, all_msgs, added)
     write_snapshot(headers, f"{out}/chat_conversations")
     return added.select("request_id", "conversation_id", "role", "content", "created_at")
@@ -269,9 +278,8 @@ def store_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     first_seq = stored_msgs.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     out = run_dir(spark, "store_replies")
-    added = write_snapshot(requests.with_new_ids(replies, "assistant", first_seq), f"{out}/appended")
+    added = write_snapshot(requests.with_new_ids(replies, "assistant", first_seq), f"{out}/chat_messages")
     all_msgs = stored_msgs.unionByName(added.drop("request_id"))
-    write_snapshot(all_msgs, f"{out}/chat_messages")
     empty = stored_conv.limit(0)
     write_snapshot(_refresh_headers(stored_conv, empty, all_msgs, added), f"{out}/chat_conversations")
     return added.select("request_id", "conversation_id", "role", "content", "created_at")

@@ -46,6 +46,23 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
+STORED_SCHEMAS = {
+    "inference_logs": (schemas.INFERENCE_LOGS_STORED, LOG_PARTITION),
+    "chat_conversations": (schemas.CHAT_CONVERSATIONS, None),
+    "chat_messages": (schemas.CHAT_MESSAGES, None),
+}
+
+
+def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A stored table of a warehouse folder, read with its declared schema.
+
+    The schema is given rather than inferred, so a table with no rows yet
+    (an empty, partitioned log table has no data files) still reads.
+    """
+    ddl, _ = STORED_SCHEMAS[name]
+    return spark.read.schema(ddl).parquet(f"{warehouse.rstrip('/')}/{name}")
+
+
 def ensure_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     """Create the three stored tables as empty Parquet folders if absent.
 
@@ -53,15 +70,11 @@ def ensure_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     each table.
     """
     paths = {}
-    for name, ddl, partition in (
-        ("inference_logs", schemas.INFERENCE_LOGS_STORED, LOG_PARTITION),
-        ("chat_conversations", schemas.CHAT_CONVERSATIONS, None),
-        ("chat_messages", schemas.CHAT_MESSAGES, None),
-    ):
+    for name, (ddl, partition) in STORED_SCHEMAS.items():
         path = f"{warehouse.rstrip('/')}/{name}"
         paths[name] = path
         try:
-            spark.read.parquet(path).limit(0).collect()
+            spark.read.schema(ddl).parquet(path).limit(0).collect()
         except AnalysisException:
             writer = empty_table(spark, ddl).write.mode("ignore")
             if partition:
