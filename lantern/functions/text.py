@@ -115,3 +115,19 @@ def whole_millis_between(start: Column, end: Column) -> Column:
     """
     micros = F.unix_micros(end) - F.unix_micros(start)
     return F.floor(micros / F.lit(1000)).try_cast("int")
+
+
+def json_object(text: Column) -> Column:
+    """The variant of ``text`` when it is exactly one JSON object, else null.
+
+    ``try_parse_json`` stops after the first value and ignores what follows,
+    so ``{"a":1} {"b":2}`` would parse. The text is parsed inside a
+    one-element array instead: trailing content then either breaks the
+    array or adds a second element, and both are rejected. Repeated keys
+    and non-standard tokens (NaN, single quotes) are rejected by the parser.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+    return F.when(single & is_object, first)

@@ -7,7 +7,7 @@ events (``text``, ``usage``, ``end``, ``error``) numbered by ``pos``; a
 finished stream folds into one inference log row and, when it succeeded,
 into the assistant reply. Non-streamed calls carry one whole response.
 
-Chunks are parsed with ``try_parse_json`` (variant), so a chunk whose
+Chunks are parsed as single JSON objects into variants, so a chunk whose
 ``message`` is a string (an error marker) and one whose ``message`` is an
 object (a message start) parse alike. Per-request work is keyed by
 ``request_id``: a request is one model call, so no key grows with the
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lantern.functions.ids import derived_uuid
 from lantern.functions.planning import bounded_broadcast
-from lantern.functions.text import iso_utc_millis, utf16_prefix, whole_millis_between
+from lantern.functions.text import iso_utc_millis, json_object, utf16_prefix, whole_millis_between
 
 PREVIEW_UNITS = 200
 TERMINAL = ("end", "error")
@@ -45,7 +45,7 @@ def _streamed(requests: DataFrame, provider: str) -> DataFrame:
 def _chunks_of(raw_chunks: DataFrame, requests: DataFrame, provider: str) -> DataFrame:
     chunks = distinct_chunks(raw_chunks).select("request_id", "seq", "ts", "json")
     return chunks.join(_streamed(requests, provider), "request_id", "left_semi").withColumn(
-        "_v", F.try_parse_json("json")
+        "_v", json_object(F.col("json"))
     )
 
 
@@ -227,7 +227,7 @@ def response_logs(raw_chunks: DataFrame, requests: DataFrame, envelopes: DataFra
     whole = (
         distinct_chunks(raw_chunks)
         .where(F.col("seq") == 0)
-        .select("request_id", F.col("ts").alias("finished_at"), F.try_parse_json("json").alias("_v"))
+        .select("request_id", F.col("ts").alias("finished_at"), json_object(F.col("json")).alias("_v"))
     )
     plain = requests.where(~F.col("stream")).select("request_id")
     v = F.col("_v")
@@ -309,7 +309,7 @@ def incomplete_streams(raw_chunks: DataFrame, requests: DataFrame) -> DataFrame:
     """Streamed calls that never reached a terminal row or have a gap before it."""
     chunks = distinct_chunks(raw_chunks).select(
         "request_id", "seq", "ts",
-        F.try_variant_get(F.try_parse_json("json"), "$.type", "string").isin(*TERMINAL).alias("_terminal"),
+        F.try_variant_get(json_object(F.col("json")), "$.type", "string").isin(*TERMINAL).alias("_terminal"),
     )
     per = chunks.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("chunks"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lantern.functions.text import json_trim
+from lantern.functions.text import json_object, json_trim
 
 EVENT_TYPES = ("conversation_id", "text", "done", "error")
 
@@ -28,8 +28,7 @@ def _event(x: Column) -> Column:
         ).alias("conversation_id"),
         F.when(kind == "error", F.try_variant_get(v, "$.error", "string")).alias("error"),
     )
-    is_object = x["rest"].startswith("{") & x["rest"].endswith("}") & v.isNotNull()
-    return F.when(is_object & kind.isin(*EVENT_TYPES), event)
+    return F.when(v.isNotNull() & kind.isin(*EVENT_TYPES), event)
 
 
 def transcript_events(body: Column) -> Column:
@@ -42,7 +41,7 @@ def transcript_events(body: Column) -> Column:
     finished = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
     data = F.filter(finished, lambda line: line.startswith("data: "))
     rests = F.transform(data, lambda line: json_trim(F.substring(line, 7, 1 << 30)))
-    parsed = F.transform(rests, lambda r: F.struct(r.alias("rest"), F.try_parse_json(r).alias("v")))
+    parsed = F.transform(rests, lambda r: F.struct(json_object(r).alias("v")))
     return F.filter(F.transform(parsed, _event), lambda e: e.isNotNull())
 
 

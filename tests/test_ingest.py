@@ -98,7 +98,7 @@ def test_missing_names_in_required_order(spark):
 
 def test_parse_payloads_fields(spark):
     raw = '{"logId":"x","latencyMs":7.0,"inputPreview":["a","b"],"sdkVersion":"1","meta":{"k":1},"status":null}'
-    df = frame(spark, [raw, '{"a":1,"a":2}', "not json"])
+    df = frame(spark, [raw, '{"a":1,"a":2}', "not json", '{"a":1} {"b":2}', '{"a":1}}', "[1]"])
     rows = ingest.parse_payloads(df).orderBy("arrival_seq").collect()
     assert rows[0].parsed and rows[0].latency_ms == "7.0" and rows[0].status is None
     assert json.loads(rows[0].input_preview) == ["a", "b"]
@@ -106,6 +106,7 @@ def test_parse_payloads_fields(spark):
     assert rows[0].extra_keys == ["sdkVersion", "meta"]
     assert not rows[1].parsed and rows[1].log_id is None
     assert not rows[2].parsed
+    assert not any(r.parsed for r in rows[3:])
 
 
 def test_redaction_of_previews_and_payload(spark):
