@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -98,8 +99,10 @@ def test_mean_rounds_half_away_from_zero(spark):
         ("error_breakdown", metrics_sql.ERROR_BREAKDOWN_SQL, ["provider", "model", "error_message"], False),
     ],
 )
-def test_metrics_match_check_sql(spark, sf001, name, sql, keys, ordered):
-    assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, keys=keys, ordered=ordered)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_metrics_match_check_sql(spark, name, sql, keys, ordered, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(getattr(jobs, name)(spark, tables), sql, tables, keys=keys, ordered=ordered)
 
 
 def test_p95_approx_within_rank_bound(spark, sf001):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,8 +51,10 @@ def test_rules_on_hand_cases(spark):
         ("redact_text", redact_sql.REDACT_TEXT_SQL, ["id"]),
     ],
 )
-def test_redaction_matches_check_sql(spark, sf001, name, sql, keys):
-    assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, keys=keys)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_redaction_matches_check_sql(spark, name, sql, keys, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(getattr(jobs, name)(spark, tables), sql, tables, keys=keys)
 
 
 def test_documents_changed_count(spark, sf001):
