@@ -431,7 +431,7 @@ def _replayed(spark, tables_dir, name, ddl, order, parts, job):
     return out, streaming.read_stream(spark, landing, ddl)
 
 
-def ingest_log_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+def ingest_log_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Replay the payload table as a stream into the ingest; return what it appended."""
     out, stream = _replayed(
         spark, tables_dir, "log_payloads", schemas.LOG_PAYLOADS, ["received_at", "arrival_seq"], parts,
@@ -451,19 +451,19 @@ def _metric_stream(spark, tables_dir, parts, job, start):
     return streaming.latest_version(spark, f"{out}/table")
 
 
-def hourly_series_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+def hourly_series_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     return _metric_stream(spark, tables_dir, parts, "hourly_series_stream", streaming.hourly_series_stream)
 
 
-def overview_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+def overview_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     return _metric_stream(spark, tables_dir, parts, "overview_stream", streaming.overview_stream)
 
 
-def provider_breakdown_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+def provider_breakdown_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     return _metric_stream(spark, tables_dir, parts, "provider_breakdown_stream", streaming.provider_breakdown_stream)
 
 
-def conversation_headers_live(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+def conversation_headers_live(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Stream the messages into live headers; return the current headers."""
     out, stream = _replayed(
         spark, tables_dir, "chat_messages", schemas.CHAT_MESSAGES, ["seq"], parts, "conversation_headers_live"
@@ -473,7 +473,7 @@ def conversation_headers_live(spark: SparkSession, tables_dir: str, parts: int =
     return streaming.current_headers(spark, convs, f"{out}/changelog")
 
 
-def fold_stream_live(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+def fold_stream_live(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Stream the captured chunks into live folding; return the emitted logs."""
     out, stream = _replayed(spark, tables_dir, "raw_chunks", schemas.RAW_CHUNKS, ["ts", "seq"], parts, "fold_stream_live")
     q = streaming.fold_stream_live(
