@@ -1,10 +1,10 @@
 """Exact rounding rules used by the metrics.
 
-Means are rounded half away from zero (like a SQL numeric average), the
-exact 95th percentile half to even (like a double rounded by the database),
-and rates to a tenth or a whole percent with halves up. Each is computed
-with integer arithmetic where the inputs allow, so ties are decided exactly
-rather than by floating-point noise.
+Means are rounded half away from zero (like a SQL numeric average) and
+rates to a tenth or a whole percent with halves up; the exact percentile is
+in ``lantern.operators.quantiles``. Each is computed with integer
+arithmetic, so ties are decided exactly rather than by floating-point
+noise.
 """
 
 from __future__ import annotations
@@ -28,15 +28,6 @@ def mean_half_away(total: Column, count: Column) -> Column:
     return F.when(count > 0, F.when(total < 0, -fixed).otherwise(fixed))
 
 
-def p95_half_even(col: Column) -> Column:
-    """Exact interpolated 0.95 percentile, rounded half to even.
-
-    An exact percentile of integers is a multiple of 0.05, so the double is
-    first rounded to two places to remove floating-point noise.
-    """
-    return F.bround(F.round(F.percentile(col, 0.95), 2), 0).cast("long")
-
-
 def tenths_half_up(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` as whole tenths of a percent, halves up."""
     return F.floor((numerator * 2000 + denominator) / (denominator * 2)).cast("long")

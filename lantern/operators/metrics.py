@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from lantern.functions.numeric import (
     mean_half_away,
-    p95_half_even,
     percent_half_up,
     tenths_half_up,
     tenths_to_decimal,
 )
 from lantern.functions.redact import RULE_NAMES, RULES
 from lantern.functions.text import utc_date, utc_hour
+from lantern.operators.quantiles import p95_by
 from lantern.sources.tables import LOG_PARTITION
 
 MEASURE_COLUMNS = [
@@ -56,20 +56,15 @@ def _token_sum(name: str) -> Column:
     return F.coalesce(F.sum(F.col(name).cast("long")), F.lit(0).cast("long"))
 
 
-def _measures(with_p95: bool = True) -> list[Column]:
-    cols = [
+def _measures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.col("status") == "success").alias("total_successes"),
         F.count_if(F.col("status") == "error").alias("total_errors"),
         *_latency_parts(),
-    ]
-    if with_p95:
-        cols.append(p95_half_even(F.col("latency_ms")).alias("p95_latency_ms"))
-    cols += [
         _token_sum("input_tokens").alias("total_input_tokens"),
         _token_sum("output_tokens").alias("total_output_tokens"),
     ]
-    return cols
 
 
 def _finish_mean(df: DataFrame) -> DataFrame:
@@ -82,9 +77,11 @@ def overview(logs: DataFrame) -> DataFrame:
     """All-time counts, rounded mean and exact p95 latency, and token totals.
 
     Always exactly one row; with no rows the counts and sums are 0 and both
-    latencies null. ``pending`` counts only in the total.
+    latencies null. ``pending`` counts only in the total. The exact p95
+    comes from per-value counts (``quantiles.p95_by``) as a scalar subquery.
     """
-    return _finish_mean(logs.agg(*_measures())).select(*MEASURE_COLUMNS)
+    p95 = p95_by(logs, [], "latency_ms", "p95_latency_ms").select("p95_latency_ms").scalar()
+    return _finish_mean(logs.agg(*_measures())).withColumn("p95_latency_ms", p95).select(*MEASURE_COLUMNS)
 
 
 def trailing_window(logs: DataFrame, as_of, hours: int = 24) -> DataFrame:
@@ -122,8 +119,17 @@ def hourly_series(logs: DataFrame, as_of) -> DataFrame:
 
 
 def provider_breakdown(logs: DataFrame) -> DataFrame:
-    """Overview measures per exact (provider, model) pair, busiest first."""
-    out = _finish_mean(logs.groupBy("provider", "model").agg(*_measures()))
+    """Overview measures per exact (provider, model) pair, busiest first.
+
+    The per-pair exact p95 is computed from per-value counts and joined to
+    the per-pair totals; both sides hold one row per pair.
+    """
+    totals = _finish_mean(logs.groupBy("provider", "model").agg(*_measures()))
+    p95 = p95_by(logs, ["provider", "model"], "latency_ms", "p95_latency_ms").withColumnsRenamed(
+        {"provider": "_p", "model": "_m"}
+    )
+    on = totals["provider"].eqNullSafe(p95["_p"]) & totals["model"].eqNullSafe(p95["_m"])
+    out = totals.join(p95, on, "left")
     return out.select(
         "provider", "model", "total_requests",
         F.col("total_successes").alias("successes"),

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import random
+from fractions import Fraction
 import tempfile
 
 from hypothesis import HealthCheck, given, settings
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lantern import schemas
 from lantern.functions.redact import redact
 from lantern.functions.text import utf16_prefix
-from lantern.operators import conversations, metrics
+from lantern.operators import conversations, metrics, quantiles
 from lantern.operators import token_streams as ts
 from lantern.sources.tables import ensure_tables, read_stored
 from tests import stream_model
@@ -112,3 +113,22 @@ def test_ensure_tables_is_idempotent(spark):
     logs = read_stored(spark, warehouse, "inference_logs")
     assert logs.count() == 0 and set(schemas.LOG_COLUMNS) <= set(logs.columns)
     assert read_stored(spark, warehouse, "chat_messages").columns[:3] == ["id", "conversation_id", "role"]
+
+
+def test_exact_p95_matches_fraction_model(spark):
+    rng = random.Random(11)
+    rows = []
+    for g in range(40):
+        n = rng.choice([1, 2, 3, 20, 21, 41, 200])
+        spread_ = rng.choice([3, 50, 10_000])
+        rows += [(g, rng.randint(-spread_, spread_)) for _ in range(n)]
+        rows.append((g, None))
+    df = spark.createDataFrame(rows, "g int, v int")
+    got = {r.g: r.p for r in quantiles.p95_by(df, ["g"], "v", "p").collect()}
+    for g in range(40):
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        pos = Fraction(95, 100) * (len(values) - 1)
+        k = int(pos)
+        upper = values[min(k + 1, len(values) - 1)]
+        exact = values[k] + (pos - k) * (upper - values[k])
+        assert got[g] == round(exact), (g, values)
