@@ -75,3 +75,9 @@ FROM m u JOIN m p ON p.conversation_id = u.conversation_id AND p.pos BETWEEN u.p
 WHERE u.role = 'user'
 GROUP BY u.id, u.conversation_id
 """
+
+DELETE_CONVERSATIONS_SQL = """
+SELECT DISTINCT lower(d.conversation_id) AS conversation_id,
+  lower(d.conversation_id) IN (SELECT lower(id) FROM chat_conversations) AS deleted
+FROM delete_requests d
+"""

@@ -73,3 +73,12 @@ SELECT t.request_id,
    WHERE e.request_id = t.request_id AND type IN ('done', 'error') ORDER BY pos LIMIT 1) AS error
 FROM transcripts t
 """
+
+STORE_REPLIES_SQL = rf"""
+WITH r AS ({TRANSCRIPT_REPLIES_SQL})
+SELECT r.request_id, c.id AS conversation_id, 'assistant' AS role, r.reply AS content,
+  q.requested_at AS created_at
+FROM r JOIN chat_conversations c ON lower(c.id) = lower(r.conversation_id)
+JOIN chat_requests q ON q.request_id = r.request_id
+WHERE r.outcome = 'done'
+"""

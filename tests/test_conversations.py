@@ -104,6 +104,7 @@ def test_delete_small(spark, small):
         ("list_conversations", conversations_sql.LIST_CONVERSATIONS_SQL, None, True),
         ("conversation_summaries", conversations_sql.CONVERSATION_SUMMARIES_SQL, None, True),
         ("context_windows", conversations_sql.CONTEXT_WINDOWS_SQL, ["message_id"], False),
+        ("delete_conversations", conversations_sql.DELETE_CONVERSATIONS_SQL, ["conversation_id"], False),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -71,6 +71,7 @@ CASES = [
     ("request_contexts", requests_sql.REQUEST_CONTEXTS_SQL, ["request_id"]),
     ("decode_transcripts", requests_sql.DECODE_TRANSCRIPTS_SQL, ["request_id", "pos"]),
     ("transcript_replies", requests_sql.TRANSCRIPT_REPLIES_SQL, ["request_id"]),
+    ("store_replies", requests_sql.STORE_REPLIES_SQL, ["request_id"]),
 ]
 
 

@@ -159,3 +159,12 @@ def test_outcome_logs_are_one_per_request(spark, sf001):
     internal = merged.where("source = 'internal'").collect()
     assert len(internal) == len(rows)
     assert all("null" not in r.payload for r in internal)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incomplete_streams_match_check_sql(spark, folder):
+    from lantern.operators import token_streams_sql
+    from tests.oracle import assert_same
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.incomplete_streams(spark, tables), token_streams_sql.INCOMPLETE_STREAMS_SQL, tables, keys=["request_id"])
