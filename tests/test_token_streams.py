@@ -168,3 +168,41 @@ def test_incomplete_streams_match_check_sql(spark, folder):
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.incomplete_streams(spark, tables), token_streams_sql.INCOMPLETE_STREAMS_SQL, tables, keys=["request_id"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_envelopes_and_responses_match_model(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    defaults = {r.name: r.default_model for r in spark.read.parquet(f"{tables}/providers.parquet").collect()}
+    reqs = {r.request_id: r for r in spark.read.parquet(f"{tables}/inference_requests.parquet").collect()}
+    envelopes = {r.request_id: r for r in jobs.log_envelope(spark, tables).collect()}
+    assert set(envelopes) == {rid for rid, r in reqs.items() if r.provider in defaults}
+    for rid, env in envelopes.items():
+        req = reqs[rid]
+        last = req.messages[-1].content if req.messages else None
+        assert env.model == (req.model or defaults[req.provider])
+        assert env.conversation_id == (req.conversation_id or None)
+        assert env.input_messages == len(req.messages)
+        assert env.input_preview == ref.utf16_prefix(last or "", 200)
+        assert env.started_at == req.submitted_at
+    chunks: dict = {}
+    for c in spark.read.parquet(f"{tables}/raw_chunks.parquet").collect():
+        if c.seq == 0:
+            chunks[c.request_id] = c
+    logs = {r.request_id: r for r in jobs.response_logs(spark, tables).collect()}
+    want = {rid for rid in envelopes if not reqs[rid].stream and rid in chunks}
+    assert set(logs) == want
+    for rid in want:
+        body = ref._load(chunks[rid].json) or {}
+        log = logs[rid]
+        assert log.finished_at == chunks[rid].ts
+        if body.get("type") == "error":
+            assert (log.status, log.error_message, log.output_preview) == ("error", body.get("message"), None)
+            continue
+        usage = body.get("usage") or {}
+        text = ((body.get("content") or [{}])[0].get("text")
+                or (((body.get("choices") or [{}])[0].get("message") or {}).get("content")) or "")
+        assert log.status == "success"
+        assert log.input_tokens == usage.get("input_tokens", usage.get("prompt_tokens"))
+        assert log.output_tokens == usage.get("output_tokens", usage.get("completion_tokens"))
+        assert log.output_preview == ref.utf16_prefix(text, 200)
