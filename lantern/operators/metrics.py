@@ -34,7 +34,9 @@ MEASURE_COLUMNS = [
 ]
 
 
-def _as_timestamp(as_of: str | dt.datetime | Column) -> Column:
+def _as_timestamp(as_of: str | dt.datetime | Column | None) -> Column:
+    if as_of is None:
+        return F.current_timestamp()
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, dt.datetime):
@@ -230,6 +232,21 @@ def log_search(
     return page.withColumn("total", total)
 
 
+def count_logs(
+    logs: DataFrame,
+    provider: str | None = None,
+    status: str | None = None,
+    conversation_id: str | None = None,
+    limit: int = 50,
+    offset: int = 0,
+) -> DataFrame:
+    """One row: matching logs before paging (``total``) and rows on the page (``count``)."""
+    matches = filter_logs(logs.select("provider", "status", "conversation_id"), provider, status, conversation_id)
+    total = F.count(F.lit(1))
+    page = F.greatest(F.least(total - F.lit(offset), F.lit(limit)), F.lit(0))
+    return matches.agg(total.alias("total"), page.alias("count"))
+
+
 def orphan_logs(logs: DataFrame, conversations: DataFrame) -> DataFrame:
     """Logs per conversation id that names no stored conversation.
 

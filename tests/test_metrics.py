@@ -74,6 +74,13 @@ def test_recent_errors_and_search_small(five_logs):
     assert [(r.id, r.total) for r in page] == [("4", 3)]
 
 
+def test_count_logs_small(five_logs):
+    (row,) = metrics.count_logs(five_logs, provider="openai", limit=1, offset=1).collect()
+    assert (row.total, row.count) == (3, 1)
+    (row,) = metrics.count_logs(five_logs, provider="openai", limit=5, offset=10).collect()
+    assert (row.total, row.count) == (3, 0)
+
+
 def test_mean_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame(
         [("a", -1), ("a", -2), ("b", 1), ("b", 2)], "provider string, latency_ms int"
