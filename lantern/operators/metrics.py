@@ -241,7 +241,7 @@ def count_logs(
     offset: int = 0,
 ) -> DataFrame:
     """One row: matching logs before paging (``total``) and rows on the page (``count``)."""
-    matches = filter_logs(logs.select("provider", "status", "conversation_id"), provider, status, conversation_id)
+    matches = filter_logs(logs, provider, status, conversation_id)
     total = F.count(F.lit(1))
     page = F.greatest(F.least(total - F.lit(offset), F.lit(limit)), F.lit(0))
     return matches.agg(total.alias("total"), page.alias("count"))
