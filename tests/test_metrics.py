@@ -76,9 +76,9 @@ def test_recent_errors_and_search_small(five_logs):
 
 def test_count_logs_small(five_logs):
     (row,) = metrics.count_logs(five_logs, provider="openai", limit=1, offset=1).collect()
-    assert (row.total, row.count) == (3, 1)
+    assert (row["total"], row["count"]) == (3, 1)
     (row,) = metrics.count_logs(five_logs, provider="openai", limit=5, offset=10).collect()
-    assert (row.total, row.count) == (3, 0)
+    assert (row["total"], row["count"]) == (3, 0)
 
 
 def test_mean_rounds_half_away_from_zero(spark):
