@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lantern.sources.tables import materialize
+
 
 def positions_within(
     df: DataFrame,
@@ -28,17 +30,27 @@ def positions_within(
 
     ``order`` must make the order within a key total (end it with a unique
     column). Also adds ``<name>_count``, the number of rows of the key.
+    Without ``num_partitions`` adaptive execution sizes the range partitions;
+    coalescing only merges neighbouring ranges, so slices stay in order.
+    Pass a narrow DataFrame: the sliced rows are written once to the shared
+    folder.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) for c in order]
-    sliced = df.repartitionByRange(n, F.col(key), *order_cols).withColumn(
-        "_slice", F.spark_partition_id()
+    range_cols = [F.col(key), *order_cols]
+    ranged = (
+        df.repartitionByRange(num_partitions, *range_cols)
+        if num_partitions
+        else df.repartitionByRange(*range_cols)
     )
+    sliced = ranged.withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice", key)
     local = sliced.withColumn(
         "_local", F.row_number().over(in_slice.orderBy(*order_cols)) - 1
     ).withColumn("_n", F.count(F.lit(1)).over(in_slice))
+    # The slices feed two branches (the per-slice counts and the rows). Each
+    # branch would run its own range exchange, whose sampled boundaries can
+    # differ, so the slicing is computed once and stored.
+    local = materialize(local, "positions")
     slices = local.select("_slice", key, "_n").distinct()
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(

@@ -132,3 +132,22 @@ def test_exact_p95_matches_fraction_model(spark):
         upper = values[min(k + 1, len(values) - 1)]
         exact = values[k] + (pos - k) * (upper - values[k])
         assert got[g] == round(exact), (g, values)
+
+
+def test_positions_match_row_number_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from lantern.operators.ranking import positions_within
+
+    n = 200_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 997).alias("k"),
+        ((F.col("id") * 7919) % 100_003).alias("t"),
+        F.col("id").alias("u"),
+    ).repartition(8)
+    got = positions_within(df, "k", ["t", "u"], name="p", num_partitions=16)
+    want = df.withColumn("w", F.row_number().over(Window.partitionBy("k").orderBy("t", "u")) - 1)
+    diff = got.join(want, ["k", "t", "u"]).where(F.col("p") != F.col("w"))
+    assert got.count() == n and diff.count() == 0
+    counts = got.groupBy("k").agg(F.max("p_count").alias("c"), F.count(F.lit(1)).alias("n"))
+    assert counts.where(F.col("c") != F.col("n")).count() == 0
