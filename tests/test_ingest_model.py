@@ -95,3 +95,65 @@ def test_appended_rows_match_model(spark, folder):
         g["raw_payload"] = json.loads(g["raw_payload"])
         for col, value in w.items():
             assert g[col] == value, (key, col, g[col], value)
+
+
+KNOWN = ("logId", "conversationId", "provider", "model", "status", "latencyMs", "inputTokens", "outputTokens",
+         "inputMessages", "inputPreview", "outputPreview", "errorMessage", "startedAt", "finishedAt")
+
+
+def parsed_or_none(body):
+    try:
+        obj = strict_json(body.strip(" \t\n\r"))
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_outputs_match_model(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    payloads = spark.read.parquet(f"{tables}/log_payloads.parquet").collect()
+    by_seq = {p.arrival_seq: p for p in payloads}
+
+    parsed = {r.arrival_seq: r for r in jobs.parse_payloads(spark, tables).collect()}
+    required = {r.arrival_seq: r for r in jobs.check_required(spark, tables).collect()}
+    for seq, p in by_seq.items():
+        obj = parsed_or_none(p.body)
+        if obj is None:
+            assert seq not in required and parsed[seq].non_string is None
+            continue
+        assert parsed[seq].non_string == [k for k in KNOWN if k in obj and obj[k] is not None and not isinstance(obj[k], str)]
+        assert parsed[seq].extra_keys == [k for k in obj if k not in KNOWN]
+        missing = [k for k in ("logId", "provider", "model", "status", "startedAt") if falsy(obj.get(k))]
+        assert (required[seq].missing, required[seq].passed) == (missing, not missing)
+
+    accepted = {seq for seq, p in by_seq.items() if reason(p.body) is None}
+    red = {r.arrival_seq: r for r in jobs.redact_logs(spark, tables).collect()}
+    assert set(red) == accepted
+    for seq in accepted:
+        obj = strict_json(by_seq[seq].body.strip(" \t\n\r"))
+        raw = dict(obj)
+        for k in ("inputPreview", "outputPreview"):
+            if obj.get(k) is not None:
+                raw[k] = redact(text_of(obj[k]))
+        assert json.loads(red[seq].raw_payload) == raw
+        assert red[seq].input_preview == (None if falsy(obj.get("inputPreview")) else redact(text_of(obj["inputPreview"])))
+
+    rejects = {r.arrival_seq: r for r in jobs.ingest_rejects(spark, tables).collect()}
+    assert set(rejects) == set(by_seq) - accepted
+    for seq, r in rejects.items():
+        assert (r.reject_reason, r.body_redacted) == (reason(by_seq[seq].body), redact(by_seq[seq].body))
+
+    stored = {r.id.lower() for r in spark.read.parquet(f"{tables}/inference_logs.parquet").select("id").collect()}
+    first: dict = {}
+    for p in sorted((by_seq[s] for s in accepted), key=lambda p: (p.received_at, p.arrival_seq)):
+        first.setdefault(canonical(strict_json(p.body.strip(" \t\n\r"))["logId"]), p.arrival_seq)
+    want = {}
+    for seq in accepted:
+        key = canonical(strict_json(by_seq[seq].body.strip(" \t\n\r"))["logId"])
+        if key in stored:
+            want[seq] = (key, "already_stored", None)
+        elif first[key] != seq:
+            want[seq] = (key, "later_copy", first[key])
+    got = {r.arrival_seq: (r.log_id, r.reason, r.kept_arrival_seq) for r in jobs.duplicate_payloads(spark, tables).collect()}
+    assert got == want
