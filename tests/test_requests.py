@@ -95,3 +95,23 @@ def test_append_and_store_jobs(spark, sf001):
     assert {r.request_id for r in stored} <= replies
     created = jobs.create_conversations(spark, sf001).collect()
     assert all(r.message_count == 0 and r.title is None for r in created)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_conversation_ids_are_consistent_and_fresh(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    created = {r.request_id: r for r in jobs.create_conversations(spark, tables).collect()}
+    stored = {r.id for r in spark.read.parquet(f"{tables}/chat_conversations.parquet").select("id").collect()}
+    assert not {r.id for r in created.values()} & stored
+    assert len({r.id for r in created.values()}) == len(created)
+    reqs = {r.request_id: r for r in spark.read.parquet(f"{tables}/chat_requests.parquet").collect()}
+    for rid, r in created.items():
+        assert r.created_at == r.updated_at == reqs[rid].requested_at
+    outcomes = {r.request_id: r for r in jobs.resolve_conversations(spark, tables).collect()}
+    added = jobs.append_messages(spark, tables).collect()
+    for m in added:
+        if outcomes[m.request_id].outcome == "new":
+            assert m.conversation_id == created[m.request_id].id
+        else:
+            assert m.conversation_id == outcomes[m.request_id].conversation_id
+        assert m.role == "user" and m.created_at == reqs[m.request_id].requested_at
