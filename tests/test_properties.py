@@ -151,3 +151,16 @@ def test_positions_match_row_number_with_a_hot_key(spark):
     assert got.count() == n and diff.count() == 0
     counts = got.groupBy("k").agg(F.max("p_count").alias("c"), F.count(F.lit(1)).alias("n"))
     assert counts.where(F.col("c") != F.col("n")).count() == 0
+
+
+def test_trailing_window_prunes_date_partitions(spark, sf001):
+    from lantern.sources import log_store
+
+    work = tempfile.mkdtemp(prefix="pruning-")
+    log_store.ingest_into(spark.read.parquet(f"{sf001}/log_payloads.parquet"), f"{work}/logs", f"{work}/q")
+    logs = spark.read.parquet(f"{work}/logs")
+    report = metrics.hourly_series(logs, "2026-02-20 12:30:00")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(start_date" in plan and ">= 2026-02-18" in plan
+    unpruned = metrics.hourly_series(logs.drop("start_date"), "2026-02-20 12:30:00")
+    assert sorted(report.collect()) == sorted(unpruned.collect())
