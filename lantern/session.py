@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "lantern", **conf: s
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions; one conversation can hold a
-    tenth of all logs, so skew handling matters.
+    tenth of all logs, so skew handling matters. Streaming state (per hour,
+    provider pair or conversation) lives in RocksDB on local disk rather
+    than on the JVM heap, so millions of conversations fit.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -33,6 +35,10 @@ def build_session(master: str = "local[*]", app_name: str = "lantern", **conf: s
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
