@@ -161,13 +161,24 @@ def test_outcome_logs_are_one_per_request(spark, sf001):
     assert all("null" not in r.payload for r in internal)
 
 
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("incomplete_streams", ["request_id"]),
+        ("normalize_anthropic", ["request_id", "pos"]),
+        ("normalize_openai", ["request_id", "pos"]),
+        ("normalize_chunks", ["request_id", "pos"]),
+        ("assemble_replies", ["request_id"]),
+    ],
+)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_incomplete_streams_match_check_sql(spark, folder):
+def test_streams_match_check_sql(spark, folder, name, keys):
     from lantern.operators import token_streams_sql
     from tests.oracle import assert_same
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same(jobs.incomplete_streams(spark, tables), token_streams_sql.INCOMPLETE_STREAMS_SQL, tables, keys=["request_id"])
+    sql = getattr(token_streams_sql, f"{name.upper()}_SQL")
+    assert_same(getattr(jobs, name)(spark, tables), sql, tables, keys=keys)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
