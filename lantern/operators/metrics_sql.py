@@ -110,3 +110,33 @@ FROM inference_logs WHERE status = 'error'
 GROUP BY provider, model, error_message
 ORDER BY errors DESC, provider, model, error_message NULLS FIRST
 """
+
+OVERVIEW_STREAM_SQL = """
+SELECT count(*)::BIGINT AS total_requests,
+  count(*) FILTER (WHERE status = 'success')::BIGINT AS total_successes,
+  count(*) FILTER (WHERE status = 'error')::BIGINT AS total_errors,
+  CAST(round(avg(latency_ms)) AS BIGINT) AS avg_latency_ms,
+  coalesce(sum(input_tokens), 0)::BIGINT AS total_input_tokens,
+  coalesce(sum(output_tokens), 0)::BIGINT AS total_output_tokens
+FROM inference_logs
+"""
+
+PROVIDER_BREAKDOWN_STREAM_SQL = """
+SELECT provider, model,
+  count(*)::BIGINT AS total_requests,
+  count(*) FILTER (WHERE status = 'success')::BIGINT AS successes,
+  count(*) FILTER (WHERE status = 'error')::BIGINT AS errors,
+  CAST(round(avg(latency_ms)) AS BIGINT) AS avg_latency_ms,
+  coalesce(sum(input_tokens), 0)::BIGINT AS total_input_tokens,
+  coalesce(sum(output_tokens), 0)::BIGINT AS total_output_tokens
+FROM inference_logs GROUP BY provider, model
+"""
+
+HOURLY_SERIES_STREAM_SQL = """
+SELECT date_trunc('hour', started_at AT TIME ZONE 'UTC') AS hour,
+  count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE status = 'error')::BIGINT AS errors,
+  CAST(round(avg(latency_ms)) AS BIGINT) AS avg_latency_ms,
+  coalesce(sum(input_tokens::BIGINT + output_tokens::BIGINT), 0)::BIGINT AS total_tokens
+FROM inference_logs GROUP BY 1
+"""
