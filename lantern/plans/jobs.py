@@ -480,7 +480,6 @@ def fold_stream_live(spark: SparkSession, tables_dir: str, parts: int = 2) -> Da
         stream,
         _t(spark, tables_dir, "inference_requests"),
         _t(spark, tables_dir, "providers"),
-        f"{out}/staging",
         f"{out}/emitted",
         f"{out}/checkpoint",
         log_table=f"{out}/inference_logs",

@@ -12,9 +12,9 @@ failure changes nothing twice:
 * conversation headers keep per-conversation aggregates in the state
   store and each batch writes the touched headers to a changelog folder
   named by the batch id; the current header is the latest entry per id;
-* live folding stages each chunk once (keyed by request and seq) and emits
-  a call's log once, when its stream is terminated and gap-free, checked
-  against the logs already emitted.
+* live folding holds each call's chunks in the state store until the call
+  is terminated and gap-free, emits them once, and folds them with the
+  batch code; logs are appended only if not emitted before.
 
 There is no watermark anywhere: logs are accepted however late,
 so nothing is ever dropped for lateness and state is kept per hour, per
@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lantern import schemas
 from lantern.functions.numeric import mean_half_away
-from lantern.functions.text import utc_hour
+from lantern.functions.text import json_object, utc_hour
 from lantern.operators import conversations, token_streams
 from lantern.session import shared_dir
 from lantern.sources import log_store
@@ -256,46 +258,106 @@ def current_headers(spark: SparkSession, conversations_table: DataFrame, changel
 
 # ----------------------------------------------------------------- folding
 
+_BUFFER_STATE = (
+    "seqs array<bigint>, ts array<timestamp>, provider string, jsons array<string>, "
+    "terminal array<boolean>, emitted boolean"
+)
+
+
+def _complete_streams(timeout_ms: int | None):
+    """State function: hold a call's chunks until they end without gaps, then emit them once."""
+
+    def keep(state, value) -> None:
+        state.update(value)
+        if timeout_ms is not None:
+            state.setTimeoutDuration(timeout_ms)
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            seqs, ts, provider, jsons, terminal, emitted = state.get
+            held = {s: (t, j, e) for s, t, j, e in zip(seqs, ts, jsons, terminal)}
+        else:
+            held, provider, emitted = {}, None, False
+        for pdf in batches:
+            for rec in pdf.itertuples(index=False):
+                held.setdefault(int(rec.seq), (rec.ts, rec.json, bool(rec.terminal)))
+                provider = rec.provider
+        if emitted:
+            keep(state, ([], [], provider, [], [], True))
+            return
+        ends = sorted(s for s, (_, _, e) in held.items() if e)
+        if ends and all(s in held for s in range(ends[0] + 1)):
+            upto = ends[0]
+            rows = [(key[0], s, held[s][0], provider, held[s][1]) for s in range(upto + 1)]
+            keep(state, ([], [], provider, [], [], True))
+            yield pd.DataFrame(rows, columns=["request_id", "seq", "ts", "provider", "json"])
+            return
+        order = sorted(held)
+        keep(state, (
+            order,
+            [held[s][0] for s in order],
+            provider,
+            [held[s][1] for s in order],
+            [held[s][2] for s in order],
+            False,
+        ))
+
+    return step
+
 
 def fold_stream_live(
     chunks: DataFrame,
     requests: DataFrame,
     providers: DataFrame,
-    staging: str,
     emitted: str,
     checkpoint: str,
     log_table: str | None = None,
     available_now: bool = True,
+    idle_timeout_ms: int | None = None,
 ) -> StreamingQuery:
     """Emit each streamed call's log once its chunks are terminated and gap-free.
 
-    Chunks are staged once per (request_id, seq); a batch re-checks only the
-    requests it touched, folds the complete ones with the batch fold and
-    appends those not emitted before. Emitted logs can also be appended to
-    a log table.
+    A stateful step keyed by request (``applyInPandasWithState``) holds each
+    call's chunks, repeats counted once, until a terminal chunk and every
+    chunk before it have arrived; it then emits that call's chunks once and
+    keeps a tombstone so late repeats are dropped. State is per call. With
+    ``idle_timeout_ms`` (for continuously running queries) a call idle that
+    long is dropped, in flight or emitted; without it (catch-up runs with
+    ``available_now``, which a processing-time timeout would keep running)
+    state is kept. Each micro-batch folds the emitted chunks with the
+    batch fold and appends logs not emitted before; they can also be
+    appended to a log table under the ingest rules.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    terminal = F.coalesce(
+        F.try_variant_get(json_object(F.col("json")), "$.type", "string").isin("end", "error"), F.lit(False)
+    )
+    complete = (
+        chunks.select("request_id", "seq", "ts", "provider", "json", terminal.alias("terminal"))
+        .groupBy("request_id")
+        .applyInPandasWithState(
+            _complete_streams(idle_timeout_ms),
+            schemas.RAW_CHUNKS,
+            _BUFFER_STATE,
+            "append",
+            GroupStateTimeout.NoTimeout if idle_timeout_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
+        )
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        shared_dir(spark)
-        fresh = token_streams.distinct_chunks(df)
-        seen = log_store.read_or_none(spark, staging, ["request_id", "seq"])
-        if seen is not None:
-            fresh = fresh.join(seen, ["request_id", "seq"], "left_anti")
-        fresh.write.mode("append").parquet(staging)
-        touched = df.select("request_id").distinct()
-        staged = spark.read.parquet(staging).join(touched, "request_id", "left_semi")
-        pending = token_streams.incomplete_streams(staged, requests.join(touched, "request_id", "left_semi"))
-        ready = touched.join(pending.select("request_id"), "request_id", "left_anti")
         done = log_store.read_or_none(spark, emitted, ["request_id"])
-        if done is not None:
-            ready = ready.join(done, "request_id", "left_anti")
-        subset = requests.join(ready, "request_id", "left_semi").where(F.col("stream"))
+        ready = df if done is None else df.join(done, "request_id", "left_anti")
+        subset = requests.join(ready.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
         envelopes = token_streams.log_envelope(subset, providers)
-        logs = token_streams.fold_streams(token_streams.normalize_chunks(staged, subset), envelopes)
+        logs = token_streams.fold_streams(token_streams.normalize_chunks(ready, subset), envelopes)
         logs = materialize(logs, "live-folds")
         if log_table is not None:
             log_store.ingest_into(token_streams.outcome_payloads(logs), log_table, f"{emitted}_quarantine")
         logs.write.mode("append").parquet(emitted)
 
-    return _run(chunks.writeStream.foreachBatch(batch), checkpoint, available_now)
+    return _run(complete.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)
