@@ -350,6 +350,9 @@ def fold_stream_live(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        # the batch is used several times below; store it once so the
+        # stateful step runs once per micro-batch
+        df = materialize(df, "completed-chunks")
         done = log_store.read_or_none(spark, emitted, ["request_id"])
         ready = df if done is None else df.join(done, "request_id", "left_anti")
         subset = requests.join(ready.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
