@@ -18,6 +18,7 @@ from lantern.functions.text import canonical_uuid
 from lantern.operators.ranking import positions_within
 
 TITLE_CHARS = 60
+SUMMARY_PREVIEW_CHARS = 100
 CONTEXT_SIZE = 20
 NEW_CONVERSATION = "New conversation"
 
@@ -27,17 +28,23 @@ def _order_key() -> Column:
 
 
 def message_facts(messages: DataFrame) -> DataFrame:
-    """Per conversation: message count, last time, first user text, latest text."""
+    """Per conversation: message count, last time, first user text, latest text.
+
+    Texts are cut to what titles and summary previews use (60 and 100 code
+    points) before they enter the aggregation buffers, so partial
+    aggregates and shuffles carry short strings.
+    """
+    title = F.substring("content", 1, TITLE_CHARS)
     user_first = F.min_by(
-        F.when(F.col("role") == "user", F.col("content")),
+        F.when(F.col("role") == "user", title),
         F.when(F.col("role") == "user", _order_key()),
     )
     return messages.groupBy("conversation_id").agg(
         F.count(F.lit(1)).cast("int").alias("_count"),
         F.max("created_at").alias("_last_at"),
         user_first.alias("_first_user"),
-        F.max_by(F.col("content"), _order_key()).alias("_latest"),
-        F.min_by(F.col("content"), _order_key()).alias("_first_any"),
+        F.max_by(F.substring("content", 1, SUMMARY_PREVIEW_CHARS), _order_key()).alias("_latest"),
+        F.min_by(title, _order_key()).alias("_first_any"),
     )
 
 
@@ -160,7 +167,7 @@ def conversation_summaries(conversations: DataFrame, messages: DataFrame) -> Dat
             F.when(F.col("_count").isNull(), F.lit(NEW_CONVERSATION))
             .otherwise(F.substring("_first_any", 1, TITLE_CHARS))
             .alias("title"),
-            F.coalesce(F.substring("_latest", 1, 100), F.lit("")).alias("preview"),
+            F.coalesce("_latest", F.lit("")).alias("preview"),
         )
         .orderBy(F.desc("updated_at"), "id")
     )

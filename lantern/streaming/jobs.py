@@ -215,14 +215,16 @@ def conversation_headers_live(
     agg = messages.groupBy("conversation_id").agg(
         F.count(F.lit(1)).alias("_count"),
         F.max("created_at").alias("_last_at"),
-        F.min_by(F.when(user, F.col("content")), F.when(user, key)).alias("_first_user"),
+        F.min_by(
+            F.when(user, F.substring("content", 1, conversations.TITLE_CHARS)), F.when(user, key)
+        ).alias("_first_user"),
     )
     stored = conversations_table.select("id", "created_at")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         touched = stored.join(df, F.col("id") == F.col("conversation_id")).select(
             "id",
-            F.substring("_first_user", 1, conversations.TITLE_CHARS).alias("title"),
+            F.col("_first_user").alias("title"),
             "created_at",
             F.coalesce("_last_at", "created_at").alias("updated_at"),
             F.col("_count").cast("int").alias("message_count"),
