@@ -164,3 +164,17 @@ def test_trailing_window_prunes_date_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(start_date" in plan and ">= 2026-02-18" in plan
     unpruned = metrics.hourly_series(logs.drop("start_date"), "2026-02-20 12:30:00")
     assert sorted(report.collect()) == sorted(unpruned.collect())
+
+
+PII_ALPHABET = list("0123456789") * 3 + list(" -.()+@_abcXYZé") + [" ", "　", "\t", "\n", ".com", "1", "555"]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.sampled_from(PII_ALPHABET), max_size=60).map("".join), min_size=1, max_size=60))
+def test_redaction_matches_python_regex_model(spark, texts):
+    from tests.test_ingest_model import redact as model_redact
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.r for r in df.select("i", redact(F.col("t")).alias("r")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == model_redact(t), t
