@@ -40,32 +40,39 @@ _METRIC_COLUMNS = ["provider", "model", "status", "latency_ms", "input_tokens",
 # ---------------------------------------------------------------- metrics
 
 def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time request, outcome, latency and token totals over the stored logs."""
     return metrics.overview(_t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS))
 
 
 def hourly_series(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Per-UTC-hour totals for logs started in the 24 hours before ``as_of``."""
     logs = _t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS + ["started_at"])
     return metrics.hourly_series(logs, as_of)
 
 
 def provider_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overview measures per provider and model, busiest first."""
     return metrics.provider_breakdown(_t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS))
 
 
 def provider_p95_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p95 latency per provider and model, with a bounded rank error."""
     logs = _t(spark, tables_dir, "inference_logs", ["provider", "model", "latency_ms"])
     return metrics.provider_p95_approx(logs)
 
 
 def recent_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most recently started failed calls."""
     return metrics.recent_errors(_t(spark, tables_dir, "inference_logs"))
 
 
 def request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and success rates in tenths of a percent."""
     return metrics.request_rates(_t(spark, tables_dir, "inference_logs", ["status"]))
 
 
 def provider_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each provider and model's whole-percent share of all requests."""
     return metrics.provider_share(_t(spark, tables_dir, "inference_logs", ["provider", "model"]))
 
 
@@ -78,16 +85,23 @@ def log_search(
     limit: int = LOG_SEARCH_DEFAULTS["limit"],
     offset: int = LOG_SEARCH_DEFAULTS["offset"],
 ) -> DataFrame:
+    """One page of filtered logs, newest first, with the total match count.
+
+    The defaults are the bundled report's filters (claude errors, page of 50
+    after the first 100); pass your own filters and paging.
+    """
     logs = _t(spark, tables_dir, "inference_logs")
     return metrics.log_search(logs, provider, status, conversation_id, limit, offset)
 
 
 def orphan_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log counts per conversation id that names no stored conversation."""
     logs = _t(spark, tables_dir, "inference_logs", ["conversation_id", "started_at"])
     return metrics.orphan_logs(logs, _t(spark, tables_dir, "chat_conversations", ["id"]))
 
 
 def conversation_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and tokens per stored conversation."""
     logs = _t(
         spark, tables_dir, "inference_logs",
         ["conversation_id", "status", "input_tokens", "output_tokens", "started_at"],
@@ -96,16 +110,19 @@ def conversation_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and tokens per UTC day, provider and model."""
     logs = _t(spark, tables_dir, "inference_logs", ["provider", "model", "status", "input_tokens", "output_tokens", "started_at"])
     return metrics.daily_usage(logs)
 
 
 def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed calls per provider, model and error text."""
     logs = _t(spark, tables_dir, "inference_logs", ["provider", "model", "status", "error_message", "started_at"])
     return metrics.error_breakdown(logs)
 
 
 def residual_pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored previews that the redaction rules would still change."""
     logs = _t(spark, tables_dir, "inference_logs", ["id", "input_preview", "output_preview"])
     return metrics.residual_pii_scan(logs)
 
@@ -129,32 +146,38 @@ def conversation_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored headers that disagree with what their messages imply."""
     return conversations.header_drift(_conversations(spark, tables_dir), _messages(spark, tables_dir))
 
 
 def conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header with its full ordered message history."""
     return conversations.conversation_history(
         _conversations(spark, tables_dir), _messages(spark, tables_dir)
     )
 
 
 def latest_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest message content of every conversation."""
     return conversations.latest_message(_conversations(spark, tables_dir), _messages(spark, tables_dir))
 
 
 def list_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All headers with latest-message preview and display title."""
     return conversations.list_conversations(
         _conversations(spark, tables_dir), _messages(spark, tables_dir)
     )
 
 
 def conversation_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older listing form: first-message title and last-message preview."""
     return conversations.conversation_summaries(
         _conversations(spark, tables_dir), _messages(spark, tables_dir)
     )
 
 
 def context_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model context of every stored user message."""
     return conversations.context_windows(_messages(spark, tables_dir))
 
 
@@ -179,10 +202,12 @@ def delete_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- redaction
 
 def redact_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat message contents with personal data masked."""
     return conversations.redact_messages(_t(spark, tables_dir, "chat_messages", ["id", "content"]))
 
 
 def redact_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document texts with personal data masked, in full."""
     docs = _t(spark, tables_dir, "documents", ["doc_id", "text"])
     return docs.select("doc_id", redact(F.col("text")).alias("redacted"))
 
@@ -194,20 +219,24 @@ def _requests(spark, tables_dir):
 
 
 def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat requests with trimmed messages, defaulted providers and an accepted flag."""
     return requests.clean_requests(_requests(spark, tables_dir))
 
 
 def resolve_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each valid chat request continues, starts or names an unknown conversation."""
     return requests.resolve_conversations(
         _requests(spark, tables_dir), _t(spark, tables_dir, "chat_conversations", ["id"])
     ).select("request_id", "outcome", "conversation_id")
 
 
 def resolve_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry lookup of each valid chat request's provider."""
     return requests.resolve_providers(_requests(spark, tables_dir), _t(spark, tables_dir, "providers"))
 
 
 def request_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model context of each resolvable chat request."""
     return requests.request_contexts(
         _requests(spark, tables_dir),
         _t(spark, tables_dir, "chat_conversations", ["id"]),
@@ -262,10 +291,12 @@ def append_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- transcripts
 
 def decode_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept events of every captured reply body, in order."""
     return transcripts.decode_transcripts(_t(spark, tables_dir, "transcripts"))
 
 
 def transcript_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply text, conversation and outcome of every captured reply body."""
     return transcripts.transcript_replies(_t(spark, tables_dir, "transcripts"))
 
 
@@ -292,18 +323,22 @@ def _payloads(spark, tables_dir):
 
 
 def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known fields of each raw ingest body as text."""
     return ingest.parse_payloads(_payloads(spark, tables_dir))
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required fields that are missing from each parsed payload."""
     return ingest.check_required(_payloads(spark, tables_dir))
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failing validation rule of each payload."""
     return ingest.check_constraints(_payloads(spark, tables_dir))
 
 
 def redact_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redacted previews and retained payload of each accepted payload."""
     return ingest.redact_logs(_payloads(spark, tables_dir))
 
 
@@ -345,10 +380,12 @@ def _stream_inputs(spark, tables_dir):
 
 
 def normalize_anthropic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider-neutral events of streamed claude calls."""
     return token_streams.normalize_anthropic(*_stream_inputs(spark, tables_dir))
 
 
 def normalize_openai(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider-neutral events of streamed openai calls."""
     return token_streams.normalize_openai(*_stream_inputs(spark, tables_dir))
 
 
@@ -361,27 +398,32 @@ def normalize_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log envelope of each request with a registered provider."""
     return token_streams.log_envelope(_t(spark, tables_dir, "inference_requests"), _t(spark, tables_dir, "providers"))
 
 
 def fold_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One log row per finished streamed call."""
     chunks, reqs = _stream_inputs(spark, tables_dir)
     envelopes = token_streams.log_envelope(reqs, _t(spark, tables_dir, "providers"))
     return token_streams.fold_streams(token_streams.normalize_chunks(chunks, reqs), envelopes)
 
 
 def response_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One log row per captured non-streamed response."""
     chunks, reqs = _stream_inputs(spark, tables_dir)
     envelopes = token_streams.log_envelope(reqs, _t(spark, tables_dir, "providers"))
     return token_streams.response_logs(chunks, reqs, envelopes)
 
 
 def assemble_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full reply text of each stream that ended without an error."""
     chunks, reqs = _stream_inputs(spark, tables_dir)
     return token_streams.assemble_replies(token_streams.normalize_chunks(chunks, reqs), reqs)
 
 
 def incomplete_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed calls without a terminal chunk or with gaps before it."""
     return token_streams.incomplete_streams(*_stream_inputs(spark, tables_dir))
 
 
@@ -403,6 +445,7 @@ def outcome_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_log_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """External payloads and internal call logs as one ingest feed."""
     chunks, reqs = _stream_inputs(spark, tables_dir)
     logs = token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers"))
     return token_streams.merge_log_sources(_payloads(spark, tables_dir), logs)
@@ -452,14 +495,17 @@ def _metric_stream(spark, tables_dir, parts, job, start):
 
 
 def hourly_series_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Stream the logs into per-hour totals; return the latest totals."""
     return _metric_stream(spark, tables_dir, parts, "hourly_series_stream", streaming.hourly_series_stream)
 
 
 def overview_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Stream the logs into running all-time totals; return the latest totals."""
     return _metric_stream(spark, tables_dir, parts, "overview_stream", streaming.overview_stream)
 
 
 def provider_breakdown_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Stream the logs into per-pair totals; return the latest totals."""
     return _metric_stream(spark, tables_dir, parts, "provider_breakdown_stream", streaming.provider_breakdown_stream)
 
 
