@@ -88,12 +88,21 @@ def with_log_partition(logs: DataFrame) -> DataFrame:
     return logs.withColumn(LOG_PARTITION, utc_date(F.col("started_at")))
 
 
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def append_logs_partitioned(logs: DataFrame, path: str) -> None:
-    """Append log rows to a log table folder partitioned by UTC start date."""
+    """Append log rows to a log table folder partitioned by UTC start date.
+
+    No shuffle by date: a batch is mostly one day, and shuffling by date
+    would hand that whole day to one writer. Each task writes its own rows
+    into their date folders (Spark sorts each task's rows by date first),
+    with files capped at ``MAX_ROWS_PER_FILE`` rows.
+    """
     (
         with_log_partition(logs)
-        .repartition(LOG_PARTITION)
         .write.mode("append")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(LOG_PARTITION)
         .parquet(path)
     )
