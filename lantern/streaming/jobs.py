@@ -48,8 +48,11 @@ def replay_table(df: DataFrame, landing: str, order: list[str], parts: int) -> N
 
     Rows are cut into ``parts`` ranges of the ordering columns (boundaries
     from an approximate quantile of the first column) and each range is
-    written by its own job, so file modification times follow the order and
-    a file source replays the table in that order, one file per batch.
+    written by its own job as one file, so file modification times follow
+    the order and a file source replays the table in that order, one file
+    per batch. This is a backfill and testing aid for bounded tables: each
+    range is written by a single task. In production, producers land their
+    own files in the folder the stream reads.
     """
     first = order[0]
     numeric = df.select(F.unix_micros(F.col(first)).alias("_k")) if dict(df.dtypes)[first].startswith(
