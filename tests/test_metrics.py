@@ -133,3 +133,18 @@ def test_p95_approx_within_rank_bound(spark, sf001):
         target = 0.95 * (n - 1)
         ok = [p for p, v in enumerate(vals) if v == r.p95_latency_ms]
         assert any(abs(p - target) <= 0.01 * n + 1 for p in ok)
+
+
+def test_dashboard_parts_equal_their_reports(spark, sf001):
+    (doc,) = jobs.dashboard_snapshot(spark, sf001).collect()
+    assert spark_rows(jobs.overview(spark, sf001)) == [doc.overview.asDict()]
+    def as_rows(items):
+        return [i.asDict() for i in items]
+
+    assert as_rows(doc.time_series) == [r.asDict() for r in jobs.hourly_series(spark, sf001).collect()]
+    assert as_rows(doc.providers) == [r.asDict() for r in jobs.provider_breakdown(spark, sf001).collect()]
+    assert as_rows(doc.recent_errors) == [r.asDict() for r in jobs.recent_errors(spark, sf001).collect()]
+    empty = spark.read.parquet(f"{sf001}/inference_logs.parquet").limit(0)
+    (none,) = metrics.dashboard_snapshot(empty, "2026-02-27 12:30:00").collect()
+    assert none.time_series == [] and none.providers == [] and none.recent_errors == []
+    assert none.overview.total_requests == 0
