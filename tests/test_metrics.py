@@ -138,6 +138,7 @@ def test_p95_approx_within_rank_bound(spark, sf001):
 def test_dashboard_parts_equal_their_reports(spark, sf001):
     (doc,) = jobs.dashboard_snapshot(spark, sf001).collect()
     assert spark_rows(jobs.overview(spark, sf001)) == [doc.overview.asDict()]
+
     def as_rows(items):
         return [i.asDict() for i in items]
 
