@@ -49,6 +49,7 @@ def test_rules_on_hand_cases(spark):
     [
         ("redact_documents", redact_sql.REDACT_DOCUMENTS_SQL, ["doc_id"]),
         ("redact_text", redact_sql.REDACT_TEXT_SQL, ["id"]),
+        ("residual_pii_scan", redact_sql.RESIDUAL_PII_SCAN_SQL, ["id", "field"]),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
