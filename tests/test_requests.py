@@ -115,3 +115,9 @@ def test_new_conversation_ids_are_consistent_and_fresh(spark, folder):
         else:
             assert m.conversation_id == outcomes[m.request_id].conversation_id
         assert m.role == "user" and m.created_at == reqs[m.request_id].requested_at
+
+
+def test_list_providers(spark, sf001):
+    rows = [tuple(r) for r in rq.list_providers(spark.read.parquet(f"{sf001}/providers.parquet")).collect()]
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+    assert ("claude", "claude-sonnet-4-6") in {(r[0], r[2]) for r in rows}
