@@ -35,28 +35,7 @@ from lantern.operators import token_streams
 from lantern.sources.tables import materialize
 
 DEFAULT_MAX_TOKENS = 1024
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and value != value)
-
-
-def _is_terminal(chunk: str) -> bool:
-    try:
-        kind = json.loads(chunk).get("type")
-    except (ValueError, AttributeError):
-        return False
-    return kind in token_streams.TERMINAL
-
-
-def _as_messages(value) -> list[dict]:
-    if value is None:
-        return []
-    return [{"role": m["role"], "content": m["content"]} for m in list(value)]
+TERMINAL_TYPES = ("end", "error")
 
 
 def call_providers(calls: DataFrame, client_factory: Callable[[], object]) -> DataFrame:
@@ -64,25 +43,47 @@ def call_providers(calls: DataFrame, client_factory: Callable[[], object]) -> Da
 
     ``calls`` needs ``request_id``, ``provider``, ``model``, ``messages``,
     ``max_tokens`` and ``stream``. The output has the ``raw_chunks`` schema.
+    The per-partition code below uses only the standard library and pandas,
+    so it is shipped to executors by value; the client class must be
+    importable there (or registered for pickling by value).
     """
     fields = calls.columns
+    terminal_types = TERMINAL_TYPES
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def now() -> dt.datetime:
+            return dt.datetime.now(dt.timezone.utc)
+
+        def missing(value) -> bool:
+            return value is None or (isinstance(value, float) and value != value)
+
+        def is_terminal(chunk: str) -> bool:
+            try:
+                kind = json.loads(chunk).get("type")
+            except (ValueError, AttributeError):
+                return False
+            return kind in terminal_types
+
+        def as_messages(value) -> list[dict]:
+            if value is None:
+                return []
+            return [{"role": m["role"], "content": m["content"]} for m in list(value)]
+
         client = client_factory()
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                rec = {k: (None if _missing(v) else v) for k, v in rec.items()}
+                rec = {k: (None if missing(v) else v) for k, v in rec.items()}
                 request = {k: rec[k] for k in fields}
-                request["messages"] = _as_messages(rec["messages"])
+                request["messages"] = as_messages(rec["messages"])
                 rows = []
                 try:
                     for ts, chunk in client.send(request):
                         rows.append((ts, chunk))
-                    if rec["stream"] and not (rows and _is_terminal(rows[-1][1])):
-                        rows.append((_now(), json.dumps({"type": "end"})))
+                    if rec["stream"] and not (rows and is_terminal(rows[-1][1])):
+                        rows.append((now(), json.dumps({"type": "end"})))
                 except Exception as err:  # a failed call is recorded, not raised
-                    rows.append((_now(), json.dumps({"type": "error", "message": str(err)})))
+                    rows.append((now(), json.dumps({"type": "error", "message": str(err)})))
                 for seq, (ts, chunk) in enumerate(rows):
                     out.append((rec["request_id"], seq, pd.Timestamp(ts), rec["provider"], chunk))
             yield pd.DataFrame(out, columns=["request_id", "seq", "ts", "provider", "json"])
