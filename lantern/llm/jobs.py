@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.llm.language_id import identify_languages, train_language_model
 from lantern.llm.packing import pack_documents
+from lantern.llm.samples import id_fold
 from lantern.llm.token_files import read_token_files, write_token_files
+from lantern.llm.toxicity import score_toxicity, train_toxicity_model
 from lantern.session import run_dir
 from lantern.sources.tables import read_table, table_path
 
@@ -36,3 +39,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of up to 4096 tokens."""
     pieces = pack_documents(_documents(spark, tables_dir, "doc_id", "text"), word_tokenizer())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language by a model that has not seen a quarter of them."""
+    docs = _documents(spark, tables_dir, "doc_id", "text", "lang").withColumn("held_out", id_fold(F.col("doc_id"), 4) == 2)
+    model = train_language_model(docs.where("not held_out or held_out is null"))
+    found = identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity by a model that has not seen a fifth of the labels."""
+    docs = _documents(spark, tables_dir, "doc_id", "text").withColumn("held_out", id_fold(F.col("doc_id"), 5) == 0)
+    labels = read_table(spark, table_path(tables_dir, "labels"), ["doc_id", "toxic"])
+    model = train_toxicity_model(docs.where("not held_out").join(labels, "doc_id").select("text", "toxic"))
+    scored = score_toxicity(docs, model).withColumnRenamed("toxicity", "score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

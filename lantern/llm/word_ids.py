@@ -41,6 +41,14 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         yield batch.slice(start, end - start)
 
 
+def split_words(texts: pa.Array) -> tuple[list[str], pa.Array, np.ndarray]:
+    """Distinct words between spaces and line feeds, each word's place among them, and where texts begin and end."""
+    split = pc.split_pattern(pc.replace_substring(text_column(texts), "\n", " "), " ")
+    coded = split.flatten().dictionary_encode()
+    bounds = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]
+    return coded.dictionary.to_pylist(), coded.indices, bounds
+
+
 class WordEncoder:
     """Encodes columns with a tokenizer file; keeps the ids of words it has seen."""
 
@@ -93,13 +101,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers, and where each text's ids begin (and the last end)."""
-        lines = pc.replace_substring(text_column(texts), "\n", " ")
-        split = pc.split_pattern(lines, " ")
-        coded = split.flatten().dictionary_encode()
-        ids_of = pa.array(self._words(coded.dictionary.to_pylist()), pa.large_binary())
-        ids = ids_of.take(coded.indices)
+        words, coded, bounds = split_words(texts)
+        ids_of = pa.array(self._words(words), pa.large_binary())
+        ids = ids_of.take(coded)
         ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
-        bounds = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]
         flat = np.frombuffer(ids.buffers()[2], np.uint32, ends[-1]) if ends[-1] else np.empty(0, np.uint32)
         return flat, ends[bounds]
 
