@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.llm.exact_search import exact_top_k
 from lantern.llm.language_id import identify_languages, train_language_model
+from lantern.llm.mixing import mix_sources
+from lantern.llm.neighbour_graph import approximate_top_k
 from lantern.llm.packing import pack_documents
 from lantern.llm.samples import id_fold
 from lantern.llm.token_files import read_token_files, write_token_files
@@ -56,3 +59,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_toxicity_model(docs.where("not held_out").join(labels, "doc_id").select("text", "toxic"))
     scored = score_toxicity(docs, model).withColumnRenamed("toxicity", "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat documents so that small sources weigh more, and shuffle them."""
+    return mix_sources(_documents(spark, tables_dir))
+
+
+def nearest_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 largest integer inner products of every hundredth vector with all others."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    vectors = read_table(spark, table_path(tables_dir, "embeddings"), ["vec_id", "embedding"]).where(finite)
+    vectors = vectors.withColumn("embedding", scaled)
+    return exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def nearest_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours found of every twentieth vector among all others."""
+    vectors = read_table(spark, table_path(tables_dir, "embeddings"), ["vec_id", "embedding"])
+    return approximate_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)

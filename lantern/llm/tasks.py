@@ -40,3 +40,17 @@ def binary_runs(data: bytes | memoryview, ends) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype("int64")), pa.py_buffer(data)]
     ).cast(pa.binary())
+
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function of this package to each group as an Arrow table."""
+    _ship(df.sparkSession.sparkContext.applicationId)
+    return df.groupBy(*keys).applyInArrow(function, schema)
+
+
+def map_group_pairs(
+    left: DataFrame, right: DataFrame, keys: list[str], function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function of this package to the groups of both sides that have the same keys."""
+    _ship(left.sparkSession.sparkContext.applicationId)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(function, schema)
