@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lantern.llm.exact_search import exact_top_k
 from lantern.llm.language_id import identify_languages, train_language_model
 from lantern.llm.mixing import mix_sources
+from lantern.llm.near_duplicates import near_duplicates
 from lantern.llm.neighbour_graph import approximate_top_k
 from lantern.llm.packing import pack_documents
 from lantern.llm.samples import id_fold
@@ -79,3 +80,8 @@ def nearest_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours found of every twentieth vector among all others."""
     vectors = read_table(spark, table_path(tables_dir, "embeddings"), ["vec_id", "embedding"])
     return approximate_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates(_documents(spark, tables_dir, "doc_id", "text"))
