@@ -11,8 +11,13 @@ there are and how many of them do this is set by the cost, the number of keys.
 Segments with fewer than two shingles would bring together sets that have
 hardly anything in common, and are not indexed. A set left with too few
 segments to be sure of a match is indexed by single shingles too, as many as
-any partner must share one of. Every pair found by a key that is not yet known
-to be connected is then compared in full.
+any partner must share one of.
+
+Under a key, neighbours are compared in full first, which connects most groups.
+Then all pairs under it that are still apart are. A key that many unconnected
+sets share stems from a common passage. There only sets are paired that could
+not do without their common keys; any other set surely meets its partners
+under a rarer one.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ from lantern.llm.word_ids import slices, text_column
 from lantern.sources.tables import materialize
 
 WORDS, ALIKE, OF = 5, 80, 100  # similarity is at least ALIKE / OF
+#: A key is common if more components share it.
+COMMON = 8
 SLICE_BYTES = 4_000_000
 
 _U = np.uint64
@@ -97,27 +104,46 @@ def allocation(band: int) -> tuple[int, int]:
     return min(choices)[1:] if choices else (max(1, 2**band // 2), 0)
 
 
+def bands(size: int) -> list[int]:
+    """A set's own band, and the one below if that may hold smaller partners."""
+    own = size.bit_length() - 1
+    return [own, own - 1] if own and size * ALIKE <= 2**own * OF else [own]
+
+
+def segment_starts(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the set's segments begin, how many shingles each has and its number in the band."""
+    segment = ((shingles >> _U(32)) * _U(allocation(band)[0])) >> _U(32)
+    starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+    return starts, np.diff(np.r_[starts, len(shingles)]), segment[starts]
+
+
+def spare_matches(shingles: np.ndarray) -> int:
+    """How many matches a set can do without and still be sure to meet any partner; below 0 it never is."""
+
+    def of(band: int) -> int:
+        _, counts, at = segment_starts(shingles, band)
+        return int((counts >= 2).sum() + ((counts >= 2) & (at < allocation(band)[1])).sum())
+
+    size = len(shingles)
+    return min(map(of, bands(size))) - most_differences(size) - 1 if size else 0
+
+
 def index_keys(shingles: np.ndarray) -> np.ndarray:
     """Keys under which two sets that are alike are sure to meet."""
-    size, keys, short = len(shingles), [], False
+    size, keys = len(shingles), []
     if not size:
         return np.empty(0, np.int64)
-    own = size.bit_length() - 1
-    bands = [own, own - 1] if own and size * ALIKE <= 2**own * OF else [own]
     values = mixed(shingles ^ _U(_FACTOR))
-    for band in bands:
-        segments, spare = allocation(band)
-        segment = ((shingles >> _U(32)) * _U(segments)) >> _U(32)
-        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        counts, at = np.diff(np.r_[starts, size]), segment[starts]
-        whole, filled, open_ = np.add.reduceat(values, starts), counts >= 2, at < spare
-        place = mixed(at + _U((band + 1) << 40))
-        keys.append((whole + place)[filled | open_])
+    for band in bands(size):
+        starts, counts, at = segment_starts(shingles, band)
+        spare = allocation(band)[1]
+        whole = np.add.reduceat(values, starts) + mixed(at + _U((band + 1) << 40))
+        filled, open_ = counts >= 2, at < spare
+        keys.append(whole[filled | open_])
         if spare:
-            one_out = np.repeat(whole + place, counts) - values
+            one_out = np.repeat(whole, counts) - values
             keys.append(one_out[np.repeat(filled & open_, counts)])
-        short |= filled.sum() + (filled & open_).sum() <= most_differences(size)
-    if short:
+    if spare_matches(shingles) < 0:
         keys.append(shingles[: size + (-ALIKE * size // OF) + 1])
     return np.unique(mixed(np.concatenate(keys))).view(np.int64)
 
@@ -126,7 +152,8 @@ def _profiles(batches: Batches) -> Batches:
     for part in (s for batch in batches for s in slices(batch, limit=SLICE_BYTES)):
         sets = shingle_sets(part.column("text"))
         nodes = pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())
-        yield pa.record_batch([part.column("doc_id"), pa.array(map(len, sets), pa.int64()), nodes], names=["doc_id", "n_shingles", "node"])
+        columns = [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), nodes, pa.array(map(spare_matches, sets), pa.int64())]
+        yield pa.record_batch(columns, names=["doc_id", "n_shingles", "node", "spare"])
 
 
 def _keys(batches: Batches) -> Batches:
@@ -161,8 +188,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     five words are one shingle; a text without words links with nothing.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    profiles = materialize(map_batches(docs, _profiles, "doc_id long, n_shingles long, node long"), "shingle_profiles")
-    nodes = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    profiles = materialize(map_batches(docs, _profiles, "doc_id long, n_shingles long, node long, spare long"), "shingle_profiles")
+    of_node = F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
+    nodes = profiles.where("node is not null").groupBy("node").agg(*of_node)
     under = Window.partitionBy("key").orderBy("node")
     index = map_batches(docs.select("text"), _keys, "key long, node long")
     shared = index.select("key", "node", F.lag("node").over(under).alias("before"), F.lead("node").over(under).alias("after"))
@@ -187,8 +215,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = alike(compared)
     found = connected_components(links)
     placed = shared.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    placed = materialize(placed.join(several, "key"), "unconnected")
+    groups = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.count("*").alias("components"))
+    placed = materialize(placed.join(groups.where("components > 1"), "key"), "unconnected")
+    common = placed.where(F.col("components") > COMMON)
+    # A common key can stand for a segment that counts twice.
+    lacking = common.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node").where("2 * keys > spare").select("node")
+    placed = placed.where(F.col("components") <= COMMON).union(common.join(lacking, "node").select(placed.columns)).drop("components")
     left, right = placed.toDF("key", "a", "component_a"), placed.toDF("key", "b", "component_b")
     apart = left.join(right, "key").where("component_a < component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = alike(apart.distinct().join(compared, ["a", "b"], "left_anti"))
