@@ -15,9 +15,9 @@ any partner must share one of.
 
 Under a key, neighbours are compared in full first, which connects most groups.
 Then all pairs under it that are still apart are. A key that many unconnected
-sets share stems from a common passage. There only sets are paired that could
-not do without their common keys; any other set surely meets its partners
-under a rarer one.
+sets share stems from a common passage, and pairs under it are left out. Most
+sets surely meet their partners under a rarer key all the same. Those that have
+too many common keys for that are indexed anew, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -179,6 +179,22 @@ def _compare(batches: Batches) -> Batches:
         yield part.select(["a", "b"]).filter(pa.array(OF * common >= ALIKE * either))
 
 
+def _shingles(batches: Batches) -> Batches:
+    for part in (s for batch in batches for s in slices(batch, limit=SLICE_BYTES)):
+        sets = shingle_sets(part.column("text"))
+        lengths = [len(s) for s in sets]
+        columns = [np.repeat(part.column(c).to_numpy(), lengths) for c in ("node", "n")]
+        yield pa.record_batch([*columns, np.concatenate(sets).view(np.int64)], names=["node", "n", "key"])
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """(key, node): of each set as many shingles as any partner must share one of, those in the fewest sets first."""
+    shingles = map_batches(texts.select("node", "n", "text"), _shingles, "node long, n long, key long")
+    counted = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("sets")), "key")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("sets", "key"))
+    return counted.withColumn("place", place).where(f"place <= n + 1 - ceil({ALIKE} * n / {OF}) and sets > 1").select("key", "node")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -219,8 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = materialize(placed.join(groups.where("components > 1"), "key"), "unconnected")
     common = placed.where(F.col("components") > COMMON)
     # A common key can stand for a segment that counts twice.
-    lacking = common.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node").where("2 * keys > spare").select("node")
-    placed = placed.where(F.col("components") <= COMMON).union(common.join(lacking, "node").select(placed.columns)).drop("components")
+    lacking = common.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node").where("2 * keys > spare").select("node", "n")
+    rare = rarest_shingles(texts.join(lacking, "node")).join(found, "node", "left")
+    rare = rare.select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = placed.where(F.col("components") <= COMMON).drop("components").union(rare)
     left, right = placed.toDF("key", "a", "component_a"), placed.toDF("key", "b", "component_b")
     apart = left.join(right, "key").where("component_a < component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = alike(apart.distinct().join(compared, ["a", "b"], "left_anti"))
