@@ -16,6 +16,7 @@ from lantern.llm.mixing import mix_sources
 from lantern.llm.near_duplicates import near_duplicates
 from lantern.llm.neighbour_graph import approximate_top_k
 from lantern.llm.packing import pack_documents
+from lantern.llm.repeated_spans import remove_repeats
 from lantern.llm.samples import id_fold
 from lantern.llm.token_files import read_token_files, write_token_files
 from lantern.llm.toxicity import score_toxicity, train_toxicity_model
@@ -85,3 +86,9 @@ def nearest_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(_documents(spark, tables_dir, "doc_id", "text"))
+
+
+def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest what is left of every document without passages of 100 bytes that occur earlier."""
+    kept = remove_repeats(_documents(spark, tables_dir, "doc_id", "text"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
