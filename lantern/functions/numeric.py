@@ -30,12 +30,12 @@ def mean_half_away(total: Column, count: Column) -> Column:
 
 def tenths_half_up(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` as whole tenths of a percent, halves up."""
-    return F.floor((numerator * 2000 + denominator) / (denominator * 2)).cast("long")
+    return F.call_function("div", numerator * 2000 + denominator, denominator * 2)
 
 
 def percent_half_up(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` as a whole percent, halves up."""
-    return F.floor((numerator * 200 + denominator) / (denominator * 2)).cast("int")
+    return F.call_function("div", numerator * 200 + denominator, denominator * 2).cast("int")
 
 
 def tenths_to_decimal(tenths: Column) -> Column:

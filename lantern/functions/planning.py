@@ -1,4 +1,4 @@
-"""Helpers that shape physical plans: broadcasts, filters and parallelism."""
+"""Helpers that shape physical plans: broadcasts and filters."""
 
 from __future__ import annotations
 
@@ -33,17 +33,3 @@ def keep_rows(df: DataFrame, condition) -> DataFrame:
     )
     return df.select("*", flag.alias("_kept")).drop("_kept")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
-
-    A table stored as a few large row groups scans as a few partitions;
-    parsing or redacting it would then run on a few tasks. When ``df`` has
-    fewer partitions than the cluster's default parallelism it is
-    round-robin repartitioned to that parallelism; a large scan, which
-    already has more splits than cores, is left as it is, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -9,13 +9,15 @@ an unspaced 16-digit card number reads as ``[PHONE]`` plus its last digits.
 Callers who want cards masked first can pass their own rule order.
 
 Everything runs as nested ``regexp_replace`` calls in the JVM. Text with no
-``@`` skips the email rule (its unanchored pattern is quadratic on long runs
-of word characters) and text with no digit skips the four numeric rules.
+``@`` skips the email rule, which starts only where a run of address characters
+does and so takes linear time; text with no digit skips the numeric rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ _R = r"(?![0-9A-Za-z_])"
 
 # The five rules, in the order they run: name, Java regex, mask.
 RULES: tuple[tuple[str, str, str], ...] = (
-    ("EMAIL", r"[\w.%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]"),
+    ("EMAIL", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]"),
     ("PHONE", rf"(?:\+?1[{_S}.-]?)?\(?\d{{3}}\)?[{_S}.-]?\d{{3}}[{_S}.-]?\d{{4}}", "[PHONE]"),
     ("SSN", rf"{_L}\d{{3}}[{_S}-]\d{{2}}[{_S}-]\d{{4}}{_R}", "[SSN]"),
     ("CARD", rf"{_L}(?:\d{{4}}[{_S}-]?){{3}}\d{{4}}{_R}", "[CARD]"),
@@ -46,15 +48,10 @@ def _replace(col: Column, rule: tuple[str, str, str]) -> Column:
 def redact(col: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
     """Mask personal data in a text column; null and empty pass through.
 
-    Each rule appears once in a linear chain; the input is referenced only
-    by the two guards, so the expression stays small inside larger plans.
+    Neighbouring rules with the same test (an ``@`` or a digit) share it, so
+    the expression stays small inside larger plans.
     """
-    first, rest = rules[0], rules[1:]
-    if first[0] == "EMAIL":
-        head = F.when(col.contains("@"), _replace(col, first)).otherwise(col)
-    else:
-        head, rest = col, rules
-    tail = head
-    for rule in rest:
-        tail = _replace(tail, rule)
-    return F.when(head.rlike("[0-9]"), tail).otherwise(head)
+    for email, group in groupby(rules, lambda rule: rule[0] == "EMAIL"):
+        masked = reduce(_replace, group, col)
+        col = F.when(col.contains("@") if email else col.rlike("[0-9]"), masked).otherwise(col)
+    return col

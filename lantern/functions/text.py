@@ -19,13 +19,13 @@ JS_SPACE = r"\t\n\x0B\f\r\x20\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u
 JSON_SPACE = r"\t\n\r\x20"
 
 UUID_PATTERN = (
-    r"^(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})$"
+    r"^(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})\z"
 )
 
 # Full ISO-8601 date and time: date, T or one space, clock time, optional
 # fraction and an optional Z or +hh:mm / -hh:mm offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?$"
-ISO_ZONE_PATTERN = r"(?:Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?\z"
+ISO_ZONE_PATTERN = r"(?:Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -33,12 +33,12 @@ MICROS_PER_DAY = 86_400_000_000
 
 def js_trim(col: Column) -> Column:
     """Remove leading and trailing JavaScript white space; null stays null."""
-    return F.regexp_replace(col, rf"^[{JS_SPACE}]+|[{JS_SPACE}]+$", "")
+    return F.regexp_replace(col, rf"^[{JS_SPACE}]+|[{JS_SPACE}]+\z", "")
 
 
 def json_trim(col: Column) -> Column:
     """Remove the white space JSON allows around a document."""
-    return F.regexp_replace(col, rf"^[{JSON_SPACE}]+|[{JSON_SPACE}]+$", "")
+    return F.regexp_replace(col, rf"^[{JSON_SPACE}]+|[{JSON_SPACE}]+\z", "")
 
 
 def utf16_prefix(col: Column, units: int) -> Column:
@@ -104,8 +104,9 @@ def utc_date(ts: Column) -> Column:
 
 def iso_utc_millis(ts: Column) -> Column:
     """ISO-8601 UTC text with milliseconds, e.g. 2026-02-01T03:40:32.630Z."""
-    shifted = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    millis = F.call_function("div", F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)), F.lit(1000))
+    parts = [F.call_function("div", millis, F.lit(unit)) % size for unit, size in ((3_600_000, 24), (60_000, 60), (1000, 60), (1, 1000))]
+    return F.when(ts.isNotNull(), F.format_string("%sT%02d:%02d:%02d.%03dZ", utc_date(ts).cast("string"), *parts))
 
 
 def whole_millis_between(start: Column, end: Column) -> Column:

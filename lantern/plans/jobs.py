@@ -394,7 +394,7 @@ def normalize_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = token_streams.normalize_chunks(*_stream_inputs(spark, tables_dir))
     path = f"{run_dir(spark, 'normalize_chunks')}/stream_events"
     events.write.partitionBy("provider").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(events.schema).parquet(path).select(events.columns)
 
 
 def log_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,7 +483,7 @@ def ingest_log_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> D
     base = _t(spark, tables_dir, "inference_logs", ["id"])
     q = streaming.ingest_log_stream(stream, f"{out}/inference_logs", f"{out}/quarantine", f"{out}/checkpoint", base)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/inference_logs").drop("start_date")
+    return spark.read.schema(schemas.INFERENCE_LOGS_STORED).parquet(f"{out}/inference_logs").drop("start_date")
 
 
 def _metric_stream(spark, tables_dir, parts, job, start):
@@ -515,7 +515,7 @@ def conversation_headers_live(spark: SparkSession, tables_dir: str, parts: int =
         spark, tables_dir, "chat_messages", schemas.CHAT_MESSAGES, ["seq"], parts, "conversation_headers_live"
     )
     convs = _conversations(spark, tables_dir)
-    streaming.conversation_headers_live(stream, convs, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
+    streaming.conversation_headers_live(stream, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
     return streaming.current_headers(spark, convs, f"{out}/changelog")
 
 
@@ -524,11 +524,12 @@ def fold_stream_live(spark: SparkSession, tables_dir: str, parts: int = 2) -> Da
     out, stream = _replayed(spark, tables_dir, "raw_chunks", schemas.RAW_CHUNKS, ["ts", "seq"], parts, "fold_stream_live")
     q = streaming.fold_stream_live(
         stream,
-        _t(spark, tables_dir, "inference_requests"),
+        lambda: _t(spark, tables_dir, "inference_requests"),
         _t(spark, tables_dir, "providers"),
         f"{out}/emitted",
         f"{out}/checkpoint",
         log_table=f"{out}/inference_logs",
+        stored_logs=_t(spark, tables_dir, "inference_logs", ["id"]),
     )
     q.awaitTermination()
     return spark.read.parquet(f"{out}/emitted")

@@ -67,10 +67,10 @@ def replay_table(df: DataFrame, landing: str, order: list[str], parts: int) -> N
             cond = cond & (key > F.lit(lo))
         if hi is not None:
             cond = cond & (key <= F.lit(hi))
-        df.where(cond).coalesce(1).sortWithinPartitions(*order).write.mode("append").parquet(landing)
+        df.where(cond).sortWithinPartitions(*order).write.mode("append").parquet(landing)
 
 
-def read_stream(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1000) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(ddl)
@@ -202,7 +202,6 @@ def hourly_series_stream(logs: DataFrame, table: str, checkpoint: str, available
 
 def conversation_headers_live(
     messages: DataFrame,
-    conversations_table: DataFrame,
     changelog: str,
     checkpoint: str,
     available_now: bool = True,
@@ -211,7 +210,8 @@ def conversation_headers_live(
 
     The state store holds per-conversation count, last time and the first
     user message (``min_by`` on (created_at, seq), so an earlier message
-    arriving late still wins). Each batch writes only the touched headers.
+    arriving late still wins). Each batch writes only the touched headers,
+    also those of conversations that are not stored yet.
     """
     key = F.struct("created_at", "seq")
     user = F.col("role") == "user"
@@ -222,14 +222,11 @@ def conversation_headers_live(
             F.when(user, F.substring("content", 1, conversations.TITLE_CHARS)), F.when(user, key)
         ).alias("_first_user"),
     )
-    stored = conversations_table.select("id", "created_at")
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        touched = stored.join(df, F.col("id") == F.col("conversation_id")).select(
-            "id",
+        touched = df.select(
+            F.col("conversation_id").alias("id"),
             F.col("_first_user").alias("title"),
-            "created_at",
-            F.coalesce("_last_at", "created_at").alias("updated_at"),
+            F.col("_last_at").alias("updated_at"),
             F.col("_count").cast("int").alias("message_count"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
@@ -248,7 +245,7 @@ def current_headers(spark: SparkSession, conversations_table: DataFrame, changel
     try:
         log = spark.read.parquet(changelog)
     except AnalysisException:
-        log = spark.createDataFrame([], schemas.CHAT_CONVERSATIONS + ", batch_id long")
+        log = spark.createDataFrame([], "id string, title string, updated_at timestamp, message_count int, batch_id long")
     latest = log.groupBy("id").agg(
         F.max_by(F.struct("title", "updated_at", "message_count"), F.col("batch_id")).alias("_h")
     )
@@ -279,7 +276,10 @@ def _complete_streams(timeout_ms: int | None):
 
     def step(key, batches, state):
         if state.hasTimedOut:
-            state.remove()
+            if state.get[-1]:
+                state.remove()
+            else:  # unfinished calls wait on, however long
+                keep(state, state.get)
             return
         if state.exists:
             seqs, ts, provider, jsons, terminal, emitted = state.get
@@ -315,11 +315,12 @@ def _complete_streams(timeout_ms: int | None):
 
 def fold_stream_live(
     chunks: DataFrame,
-    requests: DataFrame,
+    requests: DataFrame | Callable[[], DataFrame],
     providers: DataFrame,
     emitted: str,
     checkpoint: str,
     log_table: str | None = None,
+    stored_logs: DataFrame | None = None,
     available_now: bool = True,
     idle_timeout_ms: int | None = None,
 ) -> StreamingQuery:
@@ -329,12 +330,15 @@ def fold_stream_live(
     call's chunks, repeats counted once, until a terminal chunk and every
     chunk before it have arrived; it then emits that call's chunks once and
     keeps a tombstone so late repeats are dropped. State is per call. With
-    ``idle_timeout_ms`` (for continuously running queries) a call idle that
-    long is dropped, in flight or emitted; without it (catch-up runs with
+    ``idle_timeout_ms`` (for continuously running queries) the tombstone of a
+    call idle that long is dropped; without it (catch-up runs with
     ``available_now``, which a processing-time timeout would keep running)
     state is kept. Each micro-batch folds the emitted chunks with the
     batch fold and appends logs not emitted before; they can also be
-    appended to a log table under the ingest rules.
+    appended to a log table under the ingest rules, but for ids among
+    ``stored_logs``. ``requests`` may be a function that reads the table anew
+    for each micro-batch; a completed call whose request is not stored yet
+    waits beside ``emitted`` until it is.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -359,13 +363,18 @@ def fold_stream_live(
         # stateful step runs once per micro-batch
         df = materialize(df, "completed-chunks")
         done = log_store.read_or_none(spark, emitted, ["request_id"])
-        ready = df if done is None else df.join(done, "request_id", "left_anti")
-        subset = requests.join(ready.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
+        waiting = log_store.read_or_none(spark, f"{emitted}_waiting/{batch_id - 1}", df.columns)
+        ready = df if waiting is None else df.unionByName(waiting)
+        ready = ready if done is None else ready.join(done, "request_id", "left_anti")
+        known = requests() if callable(requests) else requests
+        unknown = ready.join(known.select("request_id"), "request_id", "left_anti")
+        unknown.write.mode("overwrite").parquet(f"{emitted}_waiting/{batch_id}")
+        subset = known.join(ready.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
         envelopes = token_streams.log_envelope(subset, providers)
         logs = token_streams.fold_streams(token_streams.normalize_chunks(ready, subset), envelopes)
         logs = materialize(logs, "live-folds")
         if log_table is not None:
-            log_store.ingest_into(token_streams.outcome_payloads(logs), log_table, f"{emitted}_quarantine")
+            log_store.ingest_into(token_streams.outcome_payloads(logs), log_table, f"{emitted}_quarantine", stored_logs)
         logs.write.mode("append").parquet(emitted)
 
     return _run(complete.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)
