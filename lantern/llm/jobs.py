@@ -17,9 +17,9 @@ from lantern.llm.near_duplicates import near_duplicates
 from lantern.llm.neighbour_graph import approximate_top_k
 from lantern.llm.packing import pack_documents
 from lantern.llm.repeated_spans import remove_repeats
-from lantern.llm.samples import id_fold
+from lantern.llm.samples import bounded_sample, id_fold
 from lantern.llm.token_files import read_token_files, write_token_files
-from lantern.llm.toxicity import score_toxicity, train_toxicity_model
+from lantern.llm.toxicity import SAMPLE_DOCUMENTS, score_toxicity, train_toxicity_model
 from lantern.session import run_dir
 from lantern.sources.tables import read_table, table_path
 
@@ -58,7 +58,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity by a model that has not seen a fifth of the labels."""
     docs = _documents(spark, tables_dir, "doc_id", "text").withColumn("held_out", id_fold(F.col("doc_id"), 5) == 0)
     labels = read_table(spark, table_path(tables_dir, "labels"), ["doc_id", "toxic"])
-    model = train_toxicity_model(docs.where("not held_out").join(labels, "doc_id").select("text", "toxic"))
+    usable = labels.where((id_fold(F.col("doc_id"), 5) != 0) & F.col("toxic").isNotNull())
+    # The sample has a fixed bound, so it can go to all tasks and no text moves for the join.
+    sample = F.broadcast(bounded_sample(usable, SAMPLE_DOCUMENTS))
+    model = train_toxicity_model(docs.join(sample, "doc_id").select("text", "toxic"))
     scored = score_toxicity(docs, model).withColumnRenamed("toxicity", "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

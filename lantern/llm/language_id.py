@@ -146,7 +146,7 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 12_000) ->
     for bucket, n in counts.groupBy("bucket").agg(F.sum("documents")).collect():
         frequency[bucket] = n
     idf = np.log((1 + frequency.max()) / (1 + frequency)) + 1
-    sample = bounded_sample(usable, sample_documents, "text", "lang").withColumn("fold", F.xxhash64("text") % CALIBRATION_SHARE)
+    sample = bounded_sample(usable, sample_documents).withColumn("fold", F.xxhash64("text") % CALIBRATION_SHARE)
     sample = sample.repartition(TRAINING_TASKS).persist()
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     if not languages:

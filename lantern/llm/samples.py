@@ -11,6 +11,10 @@ def id_fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, limit: int, *by: str) -> DataFrame:
-    """At most `limit` rows, chosen by a hash of the given columns; all rows, if there are no more."""
-    return rows.withColumn("_order", F.xxhash64(*by)).orderBy("_order").limit(limit).drop("_order")
+def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """All rows, if there are at most `limit`; else about 95 % of `limit`, each row as likely as any other.
+
+    Rows are counted first, so that no task has to gather or sort them.
+    """
+    count = rows.count()
+    return rows if count <= limit else rows.where(F.rand(seed) < 0.95 * limit / count)

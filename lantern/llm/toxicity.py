@@ -41,6 +41,8 @@ DISGUISE = str.maketrans("013457@$!", "oleastasi")
 NEARBY = 4
 #: A lexicon word occurs in at least so many toxic sample documents, and is so much likelier there (natural logarithm).
 LEAST_DOCUMENTS, LEAST_LOG_ODDS, LEXICON_WORDS = 5, 1.5, 2_000
+#: At most so many labelled documents are looked at to fit a model.
+SAMPLE_DOCUMENTS = 30_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _INNER = re.compile(r"[^\W\d_][^\w\s'’-]+[^\W\d_]|[^\W\d_]\d+[^\W\d_]|[^\W\d_]@|\$[^\W\d_]")
 
@@ -140,14 +142,14 @@ def _margins(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1]).drop("prediction")
 
 
-def train_toxicity_model(labelled: DataFrame, sample_documents: int = 30_000) -> ToxicityModel:
+def train_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fit a model on `labelled` (text, toxic) from a sample of at most `sample_documents`.
 
     Rows without text or label take no part. If all labels are alike, every
     text gets their value as its score.
     """
     usable = labelled.selectExpr("text", "cast(toxic as int) toxic").where("text is not null and toxic in (0, 1)")
-    sample = bounded_sample(usable, sample_documents, "text", "toxic").withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(4)))
+    sample = bounded_sample(usable, sample_documents).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(4)))
     sample = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism).persist()
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if toxic in (0, n):
