@@ -27,7 +27,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lantern.llm.components import connected_components
@@ -188,11 +188,17 @@ def _shingles(batches: Batches) -> Batches:
 
 
 def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """(key, node): of each set as many shingles as any partner must share one of, those in the fewest sets first."""
+    """(key, node, place): of each set as many shingles as any partner must share one of, those in the fewest sets first."""
     shingles = map_batches(texts.select("node", "n", "text"), _shingles, "node long, n long, key long")
     counted = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("sets")), "key")
     place = F.row_number().over(Window.partitionBy("node").orderBy("sets", "key"))
-    return counted.withColumn("place", place).where(f"place <= n + 1 - ceil({ALIKE} * n / {OF}) and sets > 1").select("key", "node")
+    return counted.withColumn("place", place).where(f"place <= n + 1 - ceil({ALIKE} * n / {OF}) and sets > 1").select("key", "node", "place")
+
+
+def may_be_alike() -> Column:
+    """Whether sets a and b, with n shingles each, can be alike if the first that both hold stands at these places."""
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    return (OF + ALIKE) * most >= ALIKE * (F.col("n_a") + F.col("n_b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -237,10 +243,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # A common key can stand for a segment that counts twice.
     lacking = common.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node").where("2 * keys > spare").select("node", "n")
     rare = rarest_shingles(texts.join(lacking, "node")).join(found, "node", "left")
-    rare = rare.select("key", "node", F.coalesce("component", "node").alias("component"))
-    placed = placed.where(F.col("components") <= COMMON).drop("components").union(rare)
-    left, right = placed.toDF("key", "a", "component_a"), placed.toDF("key", "b", "component_b")
-    apart = left.join(right, "key").where("component_a < component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rare = rare.select("key", "node", F.coalesce("component", "node").alias("component"), "place")
+    # Segments have no order, so all of a set may follow.
+    placed = placed.where(F.col("components") <= COMMON).select("key", "node", "component", F.lit(1).alias("place")).union(rare)
+    placed = placed.join(wanted.select("node", "n"), "node").select("key", "node", "component", "place", "n")
+    left, right = placed.toDF("key", "a", "component_a", "place_a", "n_a"), placed.toDF("key", "b", "component_b", "place_b", "n_b")
+    apart = left.join(right, "key").where((F.col("component_a") < F.col("component_b")) & may_be_alike())
+    apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = alike(apart.distinct().join(compared, ["a", "b"], "left_anti"))
     found = connected_components(links.union(more))
 
