@@ -22,7 +22,7 @@ from lantern.functions.redact import redact
 from lantern.operators import conversations, ingest, metrics, requests, token_streams, transcripts
 from lantern.session import run_dir
 from lantern.sources import log_store
-from lantern.sources.tables import materialize, read_table, table_path, write_snapshot
+from lantern.sources.tables import LOG_PARTITION, materialize, read_table, table_path, write_snapshot
 
 # Reporting instant used by the bundled report jobs when none is passed.
 REPORT_AS_OF = "2026-02-27 12:30:00"
@@ -34,6 +34,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFra
     return read_table(spark, table_path(tables_dir, name), columns)
 
 
+def _dated_logs(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Stored logs with their date partition, where they have one, so that time bounds skip old folders."""
+    logs = _t(spark, tables_dir, "inference_logs")
+    return logs.select(*columns, *(c for c in logs.columns if c == LOG_PARTITION))
+
+
 _METRIC_COLUMNS = ["provider", "model", "status", "latency_ms", "input_tokens", "output_tokens"]
 
 
@@ -46,7 +52,7 @@ def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_series(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Per-UTC-hour totals for logs started in the 24 hours before ``as_of``."""
-    logs = _t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS + ["started_at"])
+    logs = _dated_logs(spark, tables_dir, _METRIC_COLUMNS + ["started_at"])
     return metrics.hourly_series(logs, as_of)
 
 
@@ -288,6 +294,25 @@ def append_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return added.select("request_id", "conversation_id", "role", "content", "created_at")
 
 
+def store_chat_turns(
+    spark: SparkSession, tables_dir: str, made: dict[str, DataFrame], folder: str | None = None
+) -> DataFrame:
+    """Store what ``inference.chat_turns`` made; return its turns.
+
+    The stored tables are only read. The new folder (by default a run folder)
+    gets the user messages and replies, a header snapshot with the touched
+    conversations re-derived, the logs of the calls, and the turns.
+    """
+    out = folder or run_dir(spark, "chat_turns")
+    added = write_snapshot(made["user_messages"].unionByName(made["assistant_messages"]), f"{out}/chat_messages")
+    messages = _messages(spark, tables_dir).unionByName(added.drop("request_id"))
+    created = made["new_conversations"].drop("request_id")
+    headers = _refresh_headers(_conversations(spark, tables_dir), created, messages, added)
+    write_snapshot(headers, f"{out}/chat_conversations")
+    store_call_logs(spark, tables_dir, made["logs"], out)
+    return write_snapshot(made["turns"], f"{out}/turns")
+
+
 # ------------------------------------------------------------- transcripts
 
 def decode_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,14 +384,15 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.duplicate_rows(keys, _t(spark, tables_dir, "inference_logs", ["id"]))
 
 
-def ingest_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_log_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the payload table into a log table beside the stored logs.
 
     The stored logs in ``tables_dir`` are read only; new logs go to a log
-    table (partitioned by UTC start date) in a new run folder, and ids of
-    both count as stored, so running the ingest again appends nothing.
+    table (partitioned by UTC start date) in the folder ``target``, by
+    default a new run folder. Ids of both count as stored, so running the
+    ingest again with the same target appends nothing.
     """
-    out = run_dir(spark, "ingest_log_batch")
+    out = target or run_dir(spark, "ingest_log_batch")
     base = _t(spark, tables_dir, "inference_logs", ["id"])
     return log_store.ingest_into(
         _payloads(spark, tables_dir), f"{out}/inference_logs", f"{out}/quarantine", base
@@ -427,16 +453,22 @@ def incomplete_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_streams.incomplete_streams(*_stream_inputs(spark, tables_dir))
 
 
-def outcome_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build outcome logs, hand them to ingest beside the stored logs; return them.
+def outcome_logs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Build outcome logs, hand them to ingest beside the stored logs; return them."""
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    logs = token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers"))
+    return store_call_logs(spark, tables_dir, logs, target)
 
-    The logs are written once (checkpointed), ingested as SDK payloads into
-    a log table in a new run folder with the stored log ids counting as
-    stored, so a re-run appends nothing.
+
+def store_call_logs(spark: SparkSession, tables_dir: str, logs: DataFrame, target: str | None = None) -> DataFrame:
+    """Ingest the logs of model calls beside the stored logs; return them.
+
+    The logs are computed once and ingested as SDK payloads into a log table
+    in the folder ``target``, by default a new run folder. Ids stored in
+    either place are not appended again.
     """
-    chunks, reqs = _stream_inputs(spark, tables_dir)
-    logs = materialize(token_streams.outcome_logs(chunks, reqs, _t(spark, tables_dir, "providers")), "outcome-logs")
-    out = run_dir(spark, "outcome_logs")
+    logs = materialize(logs, "call-logs")
+    out = target or run_dir(spark, "call_logs")
     base = _t(spark, tables_dir, "inference_logs", ["id"])
     log_store.ingest_into(
         token_streams.outcome_payloads(logs), f"{out}/inference_logs", f"{out}/quarantine", base
@@ -459,7 +491,7 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = REPORT
     All four parts read the same listing of log files; the one-row result is
     materialised once, written as JSON, and returned.
     """
-    logs = _t(spark, tables_dir, "inference_logs", _METRIC_COLUMNS + ["id", "error_message", "started_at"])
+    logs = _dated_logs(spark, tables_dir, _METRIC_COLUMNS + ["id", "error_message", "started_at"])
     doc = materialize(metrics.dashboard_snapshot(logs, as_of), "dashboard")
     doc.coalesce(1).write.json(f"{run_dir(spark, 'dashboard_snapshot')}/dashboard")
     return doc

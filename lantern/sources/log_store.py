@@ -11,13 +11,14 @@ and the id check is not re-evaluated against the rows it just appended.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.operators import ingest
-from lantern.session import shared_dir
-from lantern.sources.tables import append_logs_partitioned, materialize
+from lantern.sources.tables import append_logs_partitioned, materialize, stored_once
 
 
 def read_or_none(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
@@ -43,16 +44,31 @@ def ingest_into(
     log_table: str,
     quarantine: str,
     extra_stored_ids: DataFrame | None = None,
-) -> DataFrame:
+    return_logs: bool = True,
+) -> DataFrame | None:
     """Ingest one batch of payloads into the log table and the quarantine.
 
     Every body is parsed and shaped once; the shaped rows are materialised
     and split into rejects and accepted log rows.
-    Returns the log rows appended by this call (empty on a replay).
+    Returns the log rows appended by this call (empty on a replay). Without
+    ``return_logs`` it returns nothing and leaves no intermediate copy behind.
     """
+    with ExitStack() as copies:
+        return _ingest(payloads, log_table, quarantine, extra_stored_ids, return_logs, copies)
+
+
+def _ingest(
+    payloads: DataFrame,
+    log_table: str,
+    quarantine: str,
+    extra_stored_ids: DataFrame | None,
+    return_logs: bool,
+    copies: ExitStack,
+) -> DataFrame | None:
     spark = payloads.sparkSession
-    shared_dir(spark)
-    shaped = materialize(ingest.shape_payloads(ingest.with_validation(payloads)), "ingest-shaped")
+    shaped = copies.enter_context(
+        stored_once(ingest.shape_payloads(ingest.with_validation(payloads)), "ingest-shaped")
+    )
     rejects = shaped.where(F.col("reject_reason").isNotNull()).select(
         "arrival_seq", "received_at", "channel", "reject_reason", "body_redacted"
     )
@@ -61,7 +77,11 @@ def ingest_into(
         rejects = rejects.join(seen, "arrival_seq", "left_anti")
     rows = shaped.where(F.col("reject_reason").isNull()).select(*ingest.LOG_COLUMNS, "arrival_seq")
     stored = stored_log_ids(spark, log_table, extra_stored_ids)
-    appended = materialize(ingest.new_logs(rows, stored), "ingest-new-logs")
+    fresh = ingest.new_logs(rows, stored)
+    if return_logs:
+        appended = materialize(fresh, "ingest-new-logs")
+    else:
+        appended = copies.enter_context(stored_once(fresh, "ingest-new-logs"))
     rejects.write.mode("append").parquet(quarantine)
     append_logs_partitioned(appended, log_table)
-    return appended
+    return appended if return_logs else None

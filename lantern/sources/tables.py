@@ -10,7 +10,8 @@ snapshot folder, never over the folder being read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +129,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     under the session's shared checkpoint folder, which survives the loss
     of an executor.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"
+    path = _copy_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def stored_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for results needed only inside a ``with`` block.
+
+    The stored copy is deleted when the block ends, so that a stream that
+    stores something for every micro-batch does not fill the disk.
+    """
+    spark = df.sparkSession
+    path = _copy_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)
+
+
+def _copy_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"

@@ -36,9 +36,8 @@ from lantern import schemas
 from lantern.functions.numeric import mean_half_away
 from lantern.functions.text import json_object, utc_hour
 from lantern.operators import conversations, token_streams
-from lantern.session import shared_dir
 from lantern.sources import log_store
-from lantern.sources.tables import materialize
+from lantern.sources.tables import stored_once
 
 # ------------------------------------------------------------------ sources
 
@@ -103,7 +102,7 @@ def ingest_log_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        log_store.ingest_into(df, log_table, quarantine, stored_ids)
+        log_store.ingest_into(df, log_table, quarantine, stored_ids, return_logs=False)
 
     return _run(payloads.writeStream.foreachBatch(batch), checkpoint, available_now)
 
@@ -358,10 +357,13 @@ def fold_stream_live(
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        # the batch is used several times; store it once so the stateful
+        # step runs once per micro-batch
+        with stored_once(df, "completed-chunks") as completed:
+            fold(completed, batch_id)
+
+    def fold(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        # the batch is used several times below; store it once so the
-        # stateful step runs once per micro-batch
-        df = materialize(df, "completed-chunks")
         done = log_store.read_or_none(spark, emitted, ["request_id"])
         waiting = log_store.read_or_none(spark, f"{emitted}_waiting/{batch_id - 1}", df.columns)
         ready = df if waiting is None else df.unionByName(waiting)
@@ -372,9 +374,10 @@ def fold_stream_live(
         subset = known.join(ready.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
         envelopes = token_streams.log_envelope(subset, providers)
         logs = token_streams.fold_streams(token_streams.normalize_chunks(ready, subset), envelopes)
-        logs = materialize(logs, "live-folds")
-        if log_table is not None:
-            log_store.ingest_into(token_streams.outcome_payloads(logs), log_table, f"{emitted}_quarantine", stored_logs)
-        logs.write.mode("append").parquet(emitted)
+        with stored_once(logs, "live-folds") as logs:
+            if log_table is not None:
+                payloads = token_streams.outcome_payloads(logs)
+                log_store.ingest_into(payloads, log_table, f"{emitted}_quarantine", stored_logs, return_logs=False)
+            logs.write.mode("append").parquet(emitted)
 
     return _run(complete.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from collections import Counter
+
 from lantern.operators import inference
+from lantern.plans import jobs
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 REQ = (
@@ -61,3 +64,19 @@ def test_one_log_per_attempted_call(spark):
     assert (got[2].status, got[2].output_preview, got[2].latency_ms) == ("success", "QUIET", 250)
     assert (got[3].status, got[3].error_message) == ("error", "provider unavailable")
     assert outcomes.where("request_id = 4").count() == 0
+
+
+def test_chat_turns_are_stored(spark, sf0001, tmp_path):
+    names = "chat_requests", "chat_conversations", "chat_messages", "providers"
+    requests, conversations, messages, providers = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in names)
+    last = messages.agg({"seq": "max"}).first()[0]
+    made = inference.chat_turns(requests, conversations, messages, providers, StubClient, last)
+    turns = jobs.store_chat_turns(spark, sf0001, made, f"{tmp_path}/turns").collect()
+    stored = {n: spark.read.parquet(f"{tmp_path}/turns/{n}") for n in ("chat_messages", "chat_conversations", "inference_logs")}
+    answered = [t for t in turns if t.outcome == "success" and t.reply]
+    replies = {m.request_id: m.content for m in stored["chat_messages"].collect() if m.role == "assistant"}
+    assert answered and all(replies[t.request_id] == t.reply for t in answered)
+    assert {t.log_id for t in answered} <= {r.id for r in stored["inference_logs"].collect()}
+    counts = Counter(r[0] for part in (messages, stored["chat_messages"]) for r in part.select("conversation_id").collect())
+    headers = {h.id: h.message_count for h in stored["chat_conversations"].collect()}
+    assert all(headers[t.conversation_id] == counts[t.conversation_id] for t in answered)

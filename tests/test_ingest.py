@@ -142,6 +142,7 @@ def test_first_valid_copy_wins_and_rerun_appends_nothing(spark, tmp_path):
     assert first["11111111-2222-4333-8444-555555555555"].status == "error"
     assert len(first) == 2
     assert log_store.ingest_into(df, logs, quarantine).count() == 0
+    assert log_store.ingest_into(df, logs, quarantine, return_logs=False) is None
     assert spark.read.parquet(logs).count() == 2
     assert spark.read.parquet(quarantine).count() == 2
     assert "start_date" in spark.read.parquet(logs).columns
@@ -195,3 +196,21 @@ def test_parse_matches_python_json(spark, folder):
                 assert getattr(got, col) == value
             else:
                 assert json.loads(getattr(got, col)) == value
+
+
+def test_numbers_of_nested_objects_are_not_taken(spark):
+    bodies = [
+        '{"meta":{"latencyMs":7.0},"latencyMs":7}',
+        '{"latencyMs":7.0,"meta":[{"latencyMs":7}]}',
+        '{"note":"\\"}{\\"latencyMs\\":7","meta":{"latencyMs":7},"latencyMs":7.00}',
+    ]
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, at, "sdk", b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "arrival_seq long, received_at timestamp, channel string, body string")
+    got = ingest.parse_payloads(df).orderBy("arrival_seq").collect()
+    assert [r.latency_ms for r in got] == ["7", "7.0", "7.00"]
+
+
+def test_ingesting_twice_into_one_target_appends_once(spark, sf0001, tmp_path):
+    assert jobs.ingest_log_batch(spark, sf0001, f"{tmp_path}/logs").count() > 0
+    assert jobs.ingest_log_batch(spark, sf0001, f"{tmp_path}/logs").count() == 0
