@@ -29,9 +29,14 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and of rows that repeat it one.
+
+    A document without doc_id stays if its group has no other kind.
+    """
     groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    firsts = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
+    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

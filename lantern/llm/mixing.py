@@ -64,15 +64,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
 
     `weights` has source and weight; without it, weights grow as the square
     root of the sources' sizes. Returns the columns of `docs` and `copy`, from
-    1. Rows that are alike in doc_id and text are repeated alike.
+    1, which replaces a column of that name. Rows that are alike in doc_id and
+    text are repeated alike.
     """
     sizes = materialize(source_sizes(docs), "source_sizes")
     rates = repetition_rates(sizes, flattened_weights(sizes) if weights is None else weights)
-    steps = materialize(poisson_steps(rates), "poisson_steps").withColumnRenamed("source", "_of")
-    point = hashed_uniform(seed, "doc_id", "text")
-    counted = docs.join(steps, F.col("source").eqNullSafe(F.col("_of"))).withColumn("_point", point)
-    times = F.size(F.filter("steps", lambda reached: reached <= F.col("_point")))
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(times > 0, times))))
-    order = F.xxhash64(F.lit(seed + 1), "_point", "copy")
-    shuffled = copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-    return shuffled.select(*docs.columns, "copy")
+    steps = materialize(poisson_steps(rates), "poisson_steps").withColumnRenamed("source", "of")
+    others = [c for c in docs.columns if c != "copy"]
+    # As one column, a row cannot clash with the names used here.
+    rows = docs.select(F.struct(*others).alias("row"), "source", hashed_uniform(seed, "doc_id", "text").alias("point"))
+    times = F.size(F.filter("steps", lambda reached: reached <= F.col("point")))
+    counted = rows.join(steps, F.col("source").eqNullSafe(F.col("of"))).select("row", "point", times.alias("times"))
+    copies = counted.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    order = F.xxhash64(F.lit(seed + 1), "point", "copy")
+    shuffled = copies.select("row", "copy", order.alias("order")).repartition("order").sortWithinPartitions("order")
+    return shuffled.select("row.*", "copy")

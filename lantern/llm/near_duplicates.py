@@ -152,8 +152,8 @@ def _profiles(batches: Batches) -> Batches:
     for part in (s for batch in batches for s in slices(batch, limit=SLICE_BYTES)):
         sets = shingle_sets(part.column("text"))
         nodes = pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())
-        columns = [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), nodes, pa.array(map(spare_matches, sets), pa.int64())]
-        yield pa.record_batch(columns, names=["doc_id", "n_shingles", "node", "spare"])
+        counts = pa.array(map(len, sets), pa.int64()), nodes, pa.array(map(spare_matches, sets), pa.int64())
+        yield pa.record_batch([part.column("doc_id"), part.column("row"), *counts], names=["doc_id", "row", "n_shingles", "node", "spare"])
 
 
 def _keys(batches: Batches) -> Batches:
@@ -207,18 +207,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two documents link if their sets of five-word shingles have a Jaccard
     similarity of 0.8 or more; a component is named after its smallest doc_id.
     Words are what stands between ASCII white space, A-Z as a-z. Fewer than
-    five words are one shingle; a text without words links with nothing.
+    five words are one shingle; a text without words links with nothing. Rows
+    that repeat a doc_id are compared by their own texts; those without one
+    link too, but name a component (null) only if nothing else is in it.
     """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    profiles = materialize(map_batches(docs, _profiles, "doc_id long, n_shingles long, node long, spare long"), "shingle_profiles")
-    of_node = F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    profiles = map_batches(docs, _profiles, "doc_id long, row long, n_shingles long, node long, spare long")
+    profiles = materialize(profiles, "shingle_profiles")
+    of_node = F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
     nodes = profiles.where("node is not null").groupBy("node").agg(*of_node)
     under = Window.partitionBy("key").orderBy("node")
     index = map_batches(docs.select("text"), _keys, "key long, node long")
     shared = index.select("key", "node", F.lag("node").over(under).alias("before"), F.lead("node").over(under).alias("after"))
     shared = materialize(shared.where("before != node or after != node"), "shared_keys")
     wanted = shared.select("node").distinct().join(nodes, "node")
-    texts = materialize(wanted.join(docs, "doc_id").dropDuplicates(["node"]).select("node", "text"), "candidate_texts")
+    texts = materialize(wanted.select("node", "row").join(docs, "row").dropDuplicates(["node"]).select("node", "text"), "candidate_texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
         first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))

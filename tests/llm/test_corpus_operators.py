@@ -37,7 +37,7 @@ def test_toxicity(spark):
 
 def test_mixing_reaches_weights(spark):
     docs = spark.range(20_000).selectExpr(
-        "id doc_id", "if(id % 10 = 0, null, repeat('x', 10)) text", "case when id % 3 = 0 then 'a' when id % 3 = 1 then 'b' end source", "1 rate"
+        "id doc_id", "if(id % 10 = 0, null, repeat('x', 10)) text", "case when id % 3 = 0 then 'a' when id % 3 = 1 then 'b' end source", "1 rate", "2 steps", "3 point", "4 row"
     )
     weights = spark.createDataFrame([("a", 3.0), (None, 1.0)], "source string, weight double")
     mixed = mix_sources(docs, weights, seed=5)

@@ -46,6 +46,13 @@ def test_components_equal_brute_force(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(5, one), (5, two), (5, two), (7, one + " end"), (8, two + " end"), (None, one), (None, "a text of its own")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (5, 5), (5, 5), (7, 5), (8, 5)]
+
+
 def test_repeats_equal_brute_force(spark, texts):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, place int").repartition(5)
     rows = remove_repeats(docs).withColumn("sha", F.sha2("kept", 256)).collect()
