@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lantern.sources.tables import materialize
@@ -26,9 +26,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
         joined = hung.join(least, "a")
         short = joined.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        pairs = materialize(short.union(least).distinct(), "links")
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        # Digested as they are written; a retried task can at most cost another round.
+        digest = Observation()
+        sums = F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")
+        pairs = materialize(short.union(least).distinct().observe(digest, *sums), "links")
+        now = digest.get
         if now == before:
             ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return ends.union(pairs.select("b", "b")).distinct()
         before = now
+
+
+def merge_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components `found` (node, component) after more links (a, b) between their nodes or others.
+
+    Only components that the new links touch are gone through again.
+    """
+
+    def of(links: DataFrame, end: str) -> DataFrame:
+        placed = links.join(found.toDF(end, "component"), end, "left")
+        return placed.withColumn(end, F.coalesce("component", end)).drop("component")
+
+    joined = connected_components(of(of(links, "a"), "b")).toDF("component", "whole")
+    nodes = found.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+    # Nodes that had no component yet are named by themselves in the new links.
+    return nodes.union(joined.join(found.select(F.col("node").alias("component")), "component", "left_anti"))

@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lantern.llm.components import connected_components
+from lantern.llm.components import connected_components, merge_components
 from lantern.llm.tasks import Batches, map_batches
 from lantern.llm.word_ids import slices, text_column
 from lantern.sources.tables import materialize
@@ -254,7 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = left.join(right, "key").where((F.col("component_a") < F.col("component_b")) & may_be_alike())
     apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = alike(apart.distinct().join(compared, ["a", "b"], "left_anti"))
-    found = connected_components(links.union(more))
+    found = merge_components(found, more)
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
