@@ -73,13 +73,26 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]
 def _anchors(batches: Batches) -> Batches:
     for part in (s for batch in batches for s in slices(batch, limit=SLICE_BYTES)):
         anchor, context, document, place, start, end = find_anchors(*_bytes_of(part.column("text")))
-        columns = [anchor, context, part.column("id").to_numpy()[document], place, (place - start).astype(np.int16), (end - place).astype(np.int16)]
-        yield pa.record_batch([*map(pa.array, columns)], names=["anchor", "context", "id", "place", "left", "right"])
+        owner = [part.column(c).to_numpy()[document] for c in ("id", "row")]
+        columns = [anchor, context, *owner, place, (place - start).astype(np.int16), (end - place).astype(np.int16)]
+        yield pa.record_batch([*map(pa.array, columns)], names=["anchor", "context", "id", "row", "place", "left", "right"])
+
+
+def _once(batches: Batches) -> Batches:
+    """Slices of the batches, with one of the rows that are copies of each other."""
+    met = set()
+    for part in (s for batch in batches for s in slices(batch, limit=SLICE_BYTES)):
+        new = []
+        for key in zip(part.column("id").to_pylist(), part.column("row").to_pylist()):
+            new.append(key not in met)
+            met.add(key)
+        if any(new):
+            yield part.filter(pa.array(new))
 
 
 def _contexts(batches: Batches) -> Batches:
     """The bytes around each open anchor, padded to REACH before and LENGTH after it."""
-    for part in (s for batch in batches for s in slices(batch, limit=SLICE_BYTES)):
+    for part in _once(batches):
         data, bounds = _bytes_of(part.column("text"))
         data = np.r_[np.zeros(REACH, np.uint8), data, np.zeros(LENGTH, np.uint8)]
         open_ = part.column("open").to_pylist()
@@ -96,13 +109,13 @@ def _contexts(batches: Batches) -> Batches:
             yield pa.record_batch(
                 [
                     pa.array([o["anchor"] for o in flat[some]], pa.int64()),
-                    pa.array(np.repeat(part.column("id").to_numpy(), counts)[some]),
+                    *(pa.array(np.repeat(part.column(c).to_numpy(), counts)[some]) for c in ("id", "row")),
                     pa.array(place[some]),
                     pa.array(left[some], pa.int16()),
                     pa.array(right[some], pa.int16()),
                     pa.array([row.tobytes() for row in text], pa.binary()),
                 ],
-                names=["anchor", "id", "place", "left", "right", "text"],
+                names=["anchor", "id", "row", "place", "left", "right", "text"],
             )
 
 
@@ -141,17 +154,17 @@ def _sort_contexts(batches: Batches) -> Batches:
     """Repeated spans among contexts that come sorted by anchor."""
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        ids, place, left, right = (table[c].to_numpy() for c in ("id", "place", "left", "right"))
+        ids, rows, place, left, right = (table[c].to_numpy() for c in ("id", "row", "place", "left", "right"))
         text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        by_age = np.lexsort((place, ids))
-        new = np.r_[True, (np.diff(ids[by_age]) != 0) | (np.diff(place[by_age]) != 0)]
+        by_age = np.lexsort((place, rows, ids))
+        new = np.r_[True, np.any([np.diff(x[by_age]) != 0 for x in (ids, rows, place)], axis=0)]
         age = np.empty(len(ids), np.int64)
         age[by_age] = np.cumsum(new)
         edges = np.diff(np.pad(repeated_starts(text, left, right, age), ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, first = np.nonzero(edges == 1)
         last = np.nonzero(edges == -1)[1] - 1
         begin = place[row] - REACH
-        return pa.record_batch([ids[row], begin + first, begin + last + LENGTH], names=["id", "start", "end"])
+        return pa.record_batch([ids[row], rows[row], begin + first, begin + last + LENGTH], names=["id", "row", "start", "end"])
 
     kept: list[pa.RecordBatch] = []
     for batch in batches:
@@ -170,8 +183,10 @@ def _sort_contexts(batches: Batches) -> Batches:
 def _cut(batches: Batches) -> Batches:
     for part in (s for batch in batches for s in slices(batch)):
         rows = []
-        for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+        for text, spans, copy in zip(*(part.column(c).to_pylist() for c in ("text", "spans", "copy"))):
             data, keep, end, gone, runs = (text or "").encode(), [], 0, 0, 0
+            if copy and len(data) >= LENGTH:
+                spans = [{"start": 0, "end": len(data)}]
             for a, b in sorted((s["start"], s["end"]) for s in spans or ()):
                 if a > end or not runs:
                     keep.append(data[end:a])
@@ -182,37 +197,55 @@ def _cut(batches: Batches) -> Batches:
             rows.append((len(data), gone, runs, b"".join(keep)))
         types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-        others = [n for n in part.schema.names if n not in ("text", "spans")]
-        yield pa.record_batch([*map(part.column, others), *columns], names=[*others, "n_bytes", "n_removed", "n_spans", "kept"])
+        others = part.column("others")
+        names = [f.name for f in others.type]
+        yield pa.record_batch([*others.flatten(), *columns], names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, start, end) of repeated byte ranges, which may overlap, in documents (id, text)."""
-    anchors = map_batches(docs.select("id", "text"), _anchors, "anchor long, context long, id long, place long, left smallint, right smallint")
-    same = Window.partitionBy("anchor", "context").orderBy("id", "place")
+    """(id, row, start, end) of repeated byte ranges, which may overlap, in documents (id, row, text).
+
+    Documents come in the order of id and row. Rows that have both in common
+    are copies of one document, and what they repeat of each other is left out.
+    """
+    docs = docs.select("id", "row", "text")
+    anchors = map_batches(docs, _anchors, "anchor long, context long, id long, row long, place long, left smallint, right smallint")
+    same = Window.partitionBy("anchor", "context").orderBy("id", "row", "place")
     alike = Window.partitionBy("anchor")
-    ranked = anchors.repartition("anchor").withColumn("nth", F.rank().over(same))
+    ranked = anchors.repartition("anchor").withColumn("nth", F.rank().over(same)).withColumn("copy", F.row_number().over(same) > F.col("nth"))
     ranked = ranked.withColumn("several", F.min("context").over(alike) != F.max("context").over(alike))
-    marked = materialize(ranked.where("nth > 1 or several").drop("context", "several"), "repeated_anchors")
-    again = marked.where("nth > 1").selectExpr("id", "place - left as start", "place + right as end")
-    opened = marked.where("nth = 1").groupBy("id").agg(F.collect_list(F.struct("anchor", "place", "left", "right")).alias("open"))
+    marked = ranked.where("(nth > 1 or several) and not copy").drop("context", "several", "copy")
+    marked = materialize(marked, "repeated_anchors")
+    again = marked.where("nth > 1").selectExpr("id", "row", "place - left as start", "place + right as end")
+    opened = marked.where("nth = 1").groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "place", "left", "right")).alias("open"))
     contexts = map_batches(
-        docs.select("id", "text").join(opened, "id"), _contexts, "anchor long, id long, place long, left smallint, right smallint, text binary"
+        docs.join(opened, ["id", "row"]),
+        _contexts,
+        "anchor long, id long, row long, place long, left smallint, right smallint, text binary",
     )
     in_order = contexts.repartition("anchor").sortWithinPartitions("anchor")
-    return again.union(map_batches(in_order, _sort_contexts, "id long, start long, end long"))
+    return again.union(map_batches(in_order, _sort_contexts, "id long, row long, start long, end long"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Replace the `text` of `docs` (doc_id, text, ...) by what does not occur earlier.
 
     Adds n_bytes, n_removed, n_spans and kept, the remaining UTF-8 bytes, in
-    which a character may be cut. Earlier is in a document of smaller doc_id,
-    or before in the same one; a document without doc_id comes first. Rows
-    that repeat a doc_id count as one document. Other columns are kept.
+    which a character may be cut. Every row is a document. Earlier is in a
+    document of smaller doc_id, or before in the same one; documents without
+    doc_id come first. Those that share a doc_id, or have none, are in an
+    order set by a hash of their text. Other columns are kept.
     """
-    numbered = docs.withColumn("id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
-    spans = repeated_spans(numbered).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
-    schema = ", ".join([*others, "n_bytes long, n_removed long, n_spans long, kept binary"])
-    return map_batches(numbered.join(spans, "id", "left").drop("id"), _cut, schema)
+    others = [f for f in docs.schema.fields if f.name != "text"]
+    keyed = docs.select(
+        F.struct(*(docs[f"`{f.name}`"] for f in others)).alias("others"),
+        "text",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
+        F.xxhash64("doc_id", "text").alias("row"),
+    )
+    spans = repeated_spans(keyed).groupBy("id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Of rows alike in doc_id and text any may count as the first.
+    found = keyed.join(spans, ["id", "row"], "left").withColumn("at", F.monotonically_increasing_id())
+    found = found.withColumn("copy", F.col("at") > F.min("at").over(Window.partitionBy("id", "row")))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "n_bytes long, n_removed long, n_spans long, kept binary"])
+    return map_batches(found.select("others", "text", "spans", "copy"), _cut, schema)

@@ -69,3 +69,15 @@ def test_repeats_equal_brute_force(spark, texts):
         runs = int((gone[1:] & ~gone[:-1]).sum())
         assert found[i] == (len(data), int(gone.sum()), runs, hashlib.sha256(left).hexdigest())
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeats_among_rows_without_an_id_of_their_own(spark):
+    random = np.random.default_rng(3)
+    a, b, c, d = (" ".join(f"{letter}{n}" for n in random.integers(0, 10**6, 60)) for letter in "abcd")
+    # Made up: no id, an id that several rows share, and rows that come twice.
+    rows = [(None, a), (None, b * 3), (None, c), (None, c), (3, "short"), (3, "short"), (4, d), (4, "x" + a), (4, d), (5, d + "!" + a[:200])]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, row int").repartition(3)
+    found = sorted((r.doc_id or 0, r.kept.decode(), r.n_removed) for r in remove_repeats(docs).collect())
+    left = [(0, a), (0, b), (0, c), (0, ""), (3, "short"), (3, "short"), (4, d), (4, "x"), (4, ""), (5, "!")]
+    gone = [0, 2 * len(b), 0, len(c), 0, 0, 0, len(a), len(d), len(d) + 200]
+    assert found == sorted((i, t, n) for (i, t), n in zip(left, gone))
