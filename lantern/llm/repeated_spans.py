@@ -9,7 +9,8 @@ that share an anchor with others are sorted as a suffix array over many
 documents is built column by column: from the last column to the first, each
 round puts one more symbol before every string, and updates their order and
 the common prefixes of neighbours. Neighbours with LENGTH symbols in common
-hold the same passage, and the earliest of them stays.
+hold the same passage, and the earliest of them stays. Where very many contexts
+share an anchor, the earliest place of each passage is found by its hash instead.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ LENGTH, ANCHOR = 100, 24
 #: An anchor can begin so many bytes after the passage that it stands for.
 REACH = LENGTH - ANCHOR
 SLICE_BYTES = 2_000_000
-#: Contexts sorted at a time; all those of one anchor stay together.
+#: Contexts sorted at a time; all those of one anchor stay together, unless they are more.
 SORTED = 50_000
 
 _U = np.uint64
@@ -51,12 +52,17 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(column.to_pylist()).encode(), np.uint8), bounds
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the bytes' values, and what makes a difference of two sums independent of its place."""
+    sums = np.r_[_U(0), np.cumsum(_BYTE[data] * np.cumprod(np.full(len(data), _FACTOR, np.uint64)))]
+    return sums, np.cumprod(np.full(len(data), _INVERSE, np.uint64))
+
+
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hash, context hash, document and place of each anchor, and where its context begins and ends in the document."""
     if len(data) < LENGTH:
         return (np.empty(0, np.int64),) * 6
-    sums = np.r_[_U(0), np.cumsum(_BYTE[data] * np.cumprod(np.full(len(data), _FACTOR, np.uint64)))]
-    shift = np.cumprod(np.full(len(data), _INVERSE, np.uint64))
+    sums, shift = _sums(data)
     hashes = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * shift[: len(data) - ANCHOR + 1]) | _U(1)
     least = _over_windows(hashes, REACH + 1, np.minimum)
     for end in bounds[1:-1]:  # strings that run on into the next document
@@ -119,6 +125,25 @@ def _contexts(batches: Batches) -> Batches:
             )
 
 
+def _passages(batches: Batches) -> Batches:
+    """A hash of each LENGTH bytes in the contexts of open anchors, and where they start."""
+    for part in _once(batches):
+        data, bounds = _bytes_of(part.column("text"))
+        sums, shift = _sums(data)
+        open_ = part.column("open")
+        document = np.repeat(np.arange(len(part)), pc.list_value_length(open_).to_numpy(zero_copy_only=False))
+        anchor, place, left, right = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in open_.flatten().flatten())
+        for i in range(0, len(document), SORTED // REACH):
+            some = slice(i, i + SORTED // REACH)
+            counts = (left + right)[some] - LENGTH + 1
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            start, owner = np.repeat((place - left)[some], counts) + nth, np.repeat(document[some], counts)
+            at = start + bounds[owner]
+            passage = mixed((sums[at + LENGTH] - sums[at]) * shift[at]).view(np.int64)
+            columns = [np.repeat(anchor[some], counts), passage, *(part.column(c).to_numpy()[owner] for c in ("id", "row")), start]
+            yield pa.record_batch([*map(pa.array, columns)], names=["anchor", "passage", "id", "row", "start"])
+
+
 def repeated_starts(text: np.ndarray, left: np.ndarray, right: np.ndarray, age: np.ndarray) -> np.ndarray:
     """For each context and start of a passage in it: whether a context of lower age has the same passage there.
 
@@ -202,39 +227,55 @@ def _cut(batches: Batches) -> Batches:
         yield pa.record_batch([*others.flatten(), *columns], names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _later_passages(opened: DataFrame) -> DataFrame:
+    """Repeated spans in the contexts of open anchors, in whatever number they share one."""
+    passages = materialize(map_batches(opened, _passages, "anchor long, passage long, id long, row long, start long"), "passages")
+    place = F.struct("id", "row", "start")
+    first = passages.groupBy("anchor", "passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that a join with a passage of very many documents can be split.
+    later = passages.join(materialize(first, "first_passages"), ["anchor", "passage"]).where(place > F.col("first"))
+    return later.select("id", "row", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, together: int = SORTED) -> DataFrame:
     """(id, row, start, end) of repeated byte ranges, which may overlap, in documents (id, row, text).
 
     Documents come in the order of id and row. Rows that have both in common
     are copies of one document, and what they repeat of each other is left out.
+    No task holds more than `together` distinct contexts of one anchor.
     """
     docs = docs.select("id", "row", "text")
     anchors = map_batches(docs, _anchors, "anchor long, context long, id long, row long, place long, left smallint, right smallint")
     same = Window.partitionBy("anchor", "context").orderBy("id", "row", "place")
     alike = Window.partitionBy("anchor")
     ranked = anchors.repartition("anchor").withColumn("nth", F.rank().over(same)).withColumn("copy", F.row_number().over(same) > F.col("nth"))
-    ranked = ranked.withColumn("several", F.min("context").over(alike) != F.max("context").over(alike))
-    marked = ranked.where("(nth > 1 or several) and not copy").drop("context", "several", "copy")
-    marked = materialize(marked, "repeated_anchors")
+    ranked = ranked.withColumn("contexts", F.count(F.when((F.col("nth") == 1) & ~F.col("copy"), 1)).over(alike))
+    marked = ranked.where("(nth > 1 or contexts > 1) and not copy").withColumn("many", F.col("contexts") > together)
+    marked = materialize(marked.drop("context", "contexts", "copy"), "repeated_anchors")
     again = marked.where("nth > 1").selectExpr("id", "row", "place - left as start", "place + right as end")
-    opened = marked.where("nth = 1").groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "place", "left", "right")).alias("open"))
+
+    def opened(which: str) -> DataFrame:
+        anchors = F.collect_list(F.struct("anchor", "place", "left", "right")).alias("open")
+        return docs.join(marked.where("nth = 1").where(which).groupBy("id", "row").agg(anchors), ["id", "row"])
+
     contexts = map_batches(
-        docs.join(opened, ["id", "row"]),
-        _contexts,
-        "anchor long, id long, row long, place long, left smallint, right smallint, text binary",
+        opened("not many"), _contexts, "anchor long, id long, row long, place long, left smallint, right smallint, text binary"
     )
     in_order = contexts.repartition("anchor").sortWithinPartitions("anchor")
-    return again.union(map_batches(in_order, _sort_contexts, "id long, row long, start long, end long"))
+    found = again.union(map_batches(in_order, _sort_contexts, "id long, row long, start long, end long"))
+    # Most corpora have no such anchor, and need not be read again for them.
+    return found if marked.where("nth = 1 and many").isEmpty() else found.union(_later_passages(opened("many")))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, together: int = SORTED) -> DataFrame:
     """Replace the `text` of `docs` (doc_id, text, ...) by what does not occur earlier.
 
     Adds n_bytes, n_removed, n_spans and kept, the remaining UTF-8 bytes, in
     which a character may be cut. Every row is a document. Earlier is in a
     document of smaller doc_id, or before in the same one; documents without
     doc_id come first. Those that share a doc_id, or have none, are in an
-    order set by a hash of their text. Other columns are kept.
+    order set by a hash of their text. Other columns are kept. `together`
+    bounds what a task sorts at a time, and does not change the result.
     """
     others = [f for f in docs.schema.fields if f.name != "text"]
     keyed = docs.select(
@@ -243,7 +284,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
         F.xxhash64("doc_id", "text").alias("row"),
     )
-    spans = repeated_spans(keyed).groupBy("id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(keyed, together).groupBy("id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     # Of rows alike in doc_id and text any may count as the first.
     found = keyed.join(spans, ["id", "row"], "left").withColumn("at", F.monotonically_increasing_id())
     found = found.withColumn("copy", F.col("at") > F.min("at").over(Window.partitionBy("id", "row")))

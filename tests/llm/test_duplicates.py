@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lantern.llm.near_duplicates import near_duplicates
-from lantern.llm.repeated_spans import remove_repeats
+from lantern.llm.repeated_spans import SORTED, remove_repeats
 
 
 @pytest.fixture(scope="module")
@@ -53,9 +53,10 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (5, 5), (5, 5), (7, 5), (8, 5)]
 
 
-def test_repeats_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("together", [SORTED, 20, 1])
+def test_repeats_equal_brute_force(spark, texts, together):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, place int").repartition(5)
-    rows = remove_repeats(docs).withColumn("sha", F.sha2("kept", 256)).collect()
+    rows = remove_repeats(docs, together).withColumn("sha", F.sha2("kept", 256)).collect()
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.sha) for r in rows}
     seen = set()
     for i, text in enumerate(texts):
