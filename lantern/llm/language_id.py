@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lantern.llm.samples import bounded_sample
+from lantern.llm.samples import sample_of_each
 from lantern.llm.tasks import Batches, map_batches
 from lantern.llm.word_ids import slices, text_column
 
@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 #: Learning rate and penalties of the updates, and the scale of the frequencies.
 ALPHA, BETA, L1, L2, SCALE = 0.5, 1.0, 1e-4, 1e-4, 50.0
 EPOCHS, TRAINING_TASKS, CALIBRATION_SHARE = 2, 6, 5
+#: Documents of each language in the sample, if it has as many.
+LEAST_DOCUMENTS = 200
 
 
 @dataclass(frozen=True)
@@ -137,8 +139,10 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 12_000) ->
     """Fit a model on `labelled` (text, lang).
 
     Document frequencies come from all rows; weights and temperature from a
-    sample of at most `sample_documents`. Rows without text or language take
-    no part; without any rows the model knows no language.
+    sample of at most `sample_documents`, and beyond them as many of rare
+    languages as make LEAST_DOCUMENTS of each. So the model knows every
+    language that occurs. Rows without text or language take no part; without
+    any rows the model knows no language.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = map_batches(usable.select("text"), _document_counts, "bucket long, documents long")
@@ -146,7 +150,7 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 12_000) ->
     for bucket, n in counts.groupBy("bucket").agg(F.sum("documents")).collect():
         frequency[bucket] = n
     idf = np.log((1 + frequency.max()) / (1 + frequency)) + 1
-    sample = bounded_sample(usable, sample_documents).withColumn("fold", F.xxhash64("text") % CALIBRATION_SHARE)
+    sample = sample_of_each(usable, "lang", sample_documents, LEAST_DOCUMENTS).withColumn("fold", F.xxhash64("text") % CALIBRATION_SHARE)
     sample = sample.repartition(TRAINING_TASKS).persist()
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     if not languages:

@@ -24,6 +24,17 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_rare_languages_are_known(spark):
+    random = np.random.default_rng(1)
+    rows = [(words(random, a, 12), lang) for _ in range(3000) for a, lang in (("abcde", "xa"), ("defgh", "xb"))]
+    rare = [(words(random, a, 12), lang) for _ in range(15) for a, lang in (("klmn", "xc"), ("pqrs", "xd"), ("wxyz", "xe"))]
+    docs = spark.createDataFrame(rows + rare, "text string, lang string")
+    model = train_language_model(docs, sample_documents=40)
+    assert model.languages == ["xa", "xb", "xc", "xd", "xe"]
+    found = identify_languages(docs.where("lang > 'xb'"), model).collect()
+    assert len(found) == 45 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_toxicity(spark):
     random = np.random.default_rng(1)
     rows = [(words(random, "abcdef", 40) + (" you vilest zzz" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
