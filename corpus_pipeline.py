@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lantern.llm.jobs import word_tokenizer
 from lantern.llm.language_id import identify_languages, train_language_model
 from lantern.llm.mixing import mix_sources
-from lantern.llm.near_duplicates import near_duplicates
+from lantern.llm.near_duplicates import near_duplicates, row_hash
 from lantern.llm.packing import pack_documents
 from lantern.llm.repeated_spans import remove_repeats
 from lantern.session import run_dir
@@ -31,11 +31,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and of rows that repeat it one.
 
-    A document without doc_id stays if its group has no other kind.
+    A document without doc_id stays if its group has no other kind, and then only one does.
     """
-    groups = near_duplicates(docs)
-    firsts = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    firsts = near_duplicates(docs).where("row = first_row").select("row")
+    kept = docs.join(firsts, row_hash() == F.col("row"), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 

@@ -88,7 +88,7 @@ def nearest_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
-    return near_duplicates(_documents(spark, tables_dir, "doc_id", "text"))
+    return near_duplicates(_documents(spark, tables_dir, "doc_id", "text")).select("doc_id", "n_shingles", "component_id")
 
 
 def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,8 +201,13 @@ def may_be_alike() -> Column:
     return (OF + ALIKE) * most >= ALIKE * (F.col("n_a") + F.col("n_b"))
 
 
+def row_hash() -> Column:
+    """Tells rows with a doc_id and a text apart, whether or not others share the doc_id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """For each row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
+    """For each row of `docs` (doc_id, text): doc_id, n_shingles, component_id, row and first_row.
 
     Two documents link if their sets of five-word shingles have a Jaccard
     similarity of 0.8 or more; a component is named after its smallest doc_id.
@@ -210,11 +215,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     five words are one shingle; a text without words links with nothing. Rows
     that repeat a doc_id are compared by their own texts; those without one
     link too, but name a component (null) only if nothing else is in it.
+    `row` is the row's row_hash, `first_row` that of the one row, of the
+    smallest doc_id, that stands for the component.
     """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").withColumn("row", row_hash())
     profiles = map_batches(docs, _profiles, "doc_id long, row long, n_shingles long, node long, spare long")
     profiles = materialize(profiles, "shingle_profiles")
-    of_node = F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
+    first_row = F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first_row")
+    of_node = F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), first_row, F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
     nodes = profiles.where("node is not null").groupBy("node").agg(*of_node)
     under = Window.partitionBy("key").orderBy("node")
     index = map_batches(docs.select("text"), _keys, "key long, node long")
@@ -257,6 +265,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = merge_components(found, more)
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.select("node", "component").join(least, "component").select("node", "component_id")
-    return profiles.join(names, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    first_row = F.coalesce(F.min_by("first_row", "doc_id"), F.min("first_row")).alias("first_row")
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"), first_row)
+    names = named.select("node", "component").join(least, "component").select("node", "component_id", "first_row")
+    component = F.coalesce("component_id", "doc_id").alias("component_id"), "row", F.coalesce("first_row", "row").alias("first_row")
+    return profiles.join(names, "node", "left").select("doc_id", "n_shingles", *component)
