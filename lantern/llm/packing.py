@@ -1,11 +1,12 @@
 """Packing documents into training sequences of several context sizes.
 
-Each task packs the documents it reads, so nothing is shuffled. A document is
+Each task packs the documents it reads, so no text is shuffled. A document is
 routed to the smallest context size that holds it (longer ones are cut into
 whole windows of the largest size first). Windows open with the longest piece
 that waits; the gap behind it is filled with the longest shorter pieces that
 fit, and what is left of it with a piece cut to measure. So every window is
-full, but for the last one of a task.
+full, but for the last one of a task. Windows are numbered across tasks once
+all are packed, and so many in a row make a training step.
 """
 
 from __future__ import annotations
@@ -16,18 +17,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lantern.llm.tasks import Batches, map_batches
 from lantern.llm.token_files import encoder
 from lantern.llm.word_ids import slices
+from lantern.sources.tables import materialize
 
 CONTEXT_SIZES = (512, 1024, 2048, 4096)
 #: Tokens in the step group of one context size: every step costs the same.
 STEP_TOKENS = 65_536
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "context_size int, step_id long, ids binary"
+    "context_size int, nth long, ids binary"
 )
 
 
@@ -66,20 +69,19 @@ class Packer:
 
 def _pack(batches: Batches, tokenizer: str) -> Batches:
     first = TaskContext.get().partitionId() << 32
-    packer, kept, made, steps = Packer(), {}, 0, {}
+    packer, kept, made, windows = Packer(), {}, 0, {}
     document = 0
 
     def rows(last: bool) -> pa.RecordBatch:
         nonlocal made
         out = []
         for size, pieces in packer.windows(last):
-            steps[size] = steps.get(size, -1) + 1
-            step = first + steps[size] * size // STEP_TOKENS * len(packer.sizes) + packer.sizes.index(size)
+            nth = windows[size] = windows.get(size, -1) + 1
             offset = 0
             for length, doc, start in pieces:
                 doc_id, ids = kept[doc]
                 data = ids[start : start + length].tobytes()
-                out.append((doc_id, start, length, len(ids), first + made, offset, size, step, data))
+                out.append((doc_id, start, length, len(ids), first + made, offset, size, nth, data))
                 offset += length
             made += 1
         waiting = {doc for _, doc, _ in packer.waiting}
@@ -106,10 +108,17 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     `start` counts the document's ids before the piece, `offset` those before
     it in its sequence. A sequence is as long as its context_size, except the
     last one of a task, which is to be padded. Sequences of one step_id have
-    one context size and STEP_TOKENS tokens together. Null texts count as
+    one context size and STEP_TOKENS tokens together, padding included; only
+    the last step of a context size can have fewer. Null texts count as
     empty; repeated rows are packed as often as they come; an empty table
     gives no rows; other columns are ignored.
     """
-    return map_batches(
-        docs.selectExpr("cast(doc_id as long) doc_id", "text"), partial(_pack, tokenizer=tokenizer), PIECES
-    )
+    packed = map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), partial(_pack, tokenizer=tokenizer), PIECES)
+    packed = materialize(packed, "packed_pieces").withColumn("task", F.shiftright("sequence_id", 32))
+    earlier = Window.partitionBy("context_size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    totals = packed.groupBy("task", "context_size").agg((F.max("nth") + 1).alias("windows"))
+    before = totals.select("task", "context_size", F.coalesce(F.sum("windows").over(earlier), F.lit(0)).alias("before"))
+    kind = F.array_position(F.array(*map(F.lit, CONTEXT_SIZES)), F.col("context_size")) - 1
+    step = F.expr(f"(before + nth) * context_size div {STEP_TOKENS}") * len(CONTEXT_SIZES) + kind
+    numbered = packed.join(F.broadcast(before), ["task", "context_size"]).withColumn("step_id", step)
+    return numbered.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "context_size", "step_id", "ids")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lantern.llm.packing import CONTEXT_SIZES, pack_documents
+from lantern.llm.packing import CONTEXT_SIZES, STEP_TOKENS, pack_documents
 from lantern.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
 from lantern.llm.word_ids import END_ID, WordEncoder
 
@@ -88,6 +88,17 @@ def test_packing_places_each_id_once(docs, path, expected):
     assert partial <= 3  # one for each task
 
 
+def test_steps_are_full_across_tasks(spark, path):
+    docs = spark.range(0, 400, 1, 8).selectExpr("id doc_id", "repeat('word ', 300 + int(id * 37 % 1500)) text")
+    steps = {}
+    for r in pack_documents(docs, path).collect():
+        steps.setdefault((r.context_size, r.step_id), set()).add(r.sequence_id)
+    for size in CONTEXT_SIZES:
+        tokens = [size * len(steps[k]) for k in sorted(steps) if k[0] == size]
+        assert all(n == STEP_TOKENS for n in tokens[:-1]) and tokens[-1:] <= [STEP_TOKENS]
+    assert len({step for _, step in steps}) == len(steps)
+
+
 def test_jobs_digest_the_same_ids(spark, sf0001, path):
     from lantern.llm import jobs
 
