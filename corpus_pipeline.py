@@ -40,8 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take passages out that occur earlier, and with them characters that this cuts."""
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = remove_repeats(docs).withColumn("text", whole)
+    kept = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -15,6 +15,8 @@ share an anchor, the earliest place of each passage is found by its hash instead
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -205,7 +207,7 @@ def _sort_contexts(batches: Batches) -> Batches:
         yield spans(pa.Table.from_batches(kept))
 
 
-def _cut(batches: Batches) -> Batches:
+def _cut(batches: Batches, whole_characters: bool) -> Batches:
     for part in (s for batch in batches for s in slices(batch)):
         rows = []
         for text, spans, copy in zip(*(part.column(c).to_pylist() for c in ("text", "spans", "copy"))):
@@ -219,6 +221,8 @@ def _cut(batches: Batches) -> Batches:
                 gone += max(0, b - max(a, end))
                 end = max(end, b)
             keep.append(data[end:])
+            if whole_characters:  # only at its ends can a piece have incomplete ones
+                keep = [piece.decode(errors="ignore").encode() for piece in keep]
             rows.append((len(data), gone, runs, b"".join(keep)))
         types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
@@ -267,11 +271,12 @@ def repeated_spans(docs: DataFrame, together: int = SORTED) -> DataFrame:
     return found if marked.where("nth = 1 and many").isEmpty() else found.union(_later_passages(opened("many")))
 
 
-def remove_repeats(docs: DataFrame, together: int = SORTED) -> DataFrame:
+def remove_repeats(docs: DataFrame, together: int = SORTED, whole_characters: bool = False) -> DataFrame:
     """Replace the `text` of `docs` (doc_id, text, ...) by what does not occur earlier.
 
     Adds n_bytes, n_removed, n_spans and kept, the remaining UTF-8 bytes, in
-    which a character may be cut. Every row is a document. Earlier is in a
+    which a character may be cut; with `whole_characters`, what is left of
+    such a character goes too. Every row is a document. Earlier is in a
     document of smaller doc_id, or before in the same one; documents without
     doc_id come first. Those that share a doc_id, or have none, are in an
     order set by a hash of their text. Other columns are kept. `together`
@@ -289,4 +294,4 @@ def remove_repeats(docs: DataFrame, together: int = SORTED) -> DataFrame:
     found = keyed.join(spans, ["id", "row"], "left").withColumn("at", F.monotonically_increasing_id())
     found = found.withColumn("copy", F.col("at") > F.min("at").over(Window.partitionBy("id", "row")))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "n_bytes long, n_removed long, n_spans long, kept binary"])
-    return map_batches(found.select("others", "text", "spans", "copy"), _cut, schema)
+    return map_batches(found.select("others", "text", "spans", "copy"), partial(_cut, whole_characters=whole_characters), schema)

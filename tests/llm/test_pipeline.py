@@ -10,3 +10,12 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = sorted((r.doc_id or 0, r.text[:2]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect())
     assert kept == [(0, "al"), (0, "b0"), (7, "a0"), (8, "c0")]
+
+
+def test_only_characters_that_a_cut_splits_go(spark):
+    passage = "".join(f"{i:03}" for i in range(50))
+    # Made up: replacement characters that stood in the text before, and letters whose bytes a cut parts.
+    rows = [(1, "a\ufffdb"), (2, "\u00e9" + passage + "\u00e9"), (3, "\ufffd\u0129" + passage + "\u00e8\ufffd"), (4, "\u00c9\u00e9" + passage)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert found == {1: ("a\ufffdb", 3), 2: (rows[1][1], 152), 3: ("\ufffd\ufffd", 2), 4: ("\u00c9", 1)}
