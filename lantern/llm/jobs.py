@@ -5,12 +5,15 @@ Every job takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.llm.decontamination import find_benchmark_passages
 from lantern.llm.exact_search import exact_top_k
+from lantern.llm.importance import draw_by_score, score_importance
 from lantern.llm.language_id import identify_languages, train_language_model
 from lantern.llm.mixing import mix_sources
 from lantern.llm.near_duplicates import near_duplicates
@@ -20,8 +23,9 @@ from lantern.llm.repeated_spans import remove_repeats
 from lantern.llm.samples import bounded_sample, id_fold
 from lantern.llm.token_files import read_token_files, write_token_files
 from lantern.llm.toxicity import SAMPLE_DOCUMENTS, score_toxicity, train_toxicity_model
+from lantern.llm.vector_codes import compress_vectors
 from lantern.session import run_dir
-from lantern.sources.tables import read_table, table_path
+from lantern.sources.tables import materialize, read_table, table_path
 
 
 def word_tokenizer() -> str:
@@ -95,3 +99,28 @@ def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest what is left of every document without passages of 100 bytes that occur earlier."""
     kept = remove_repeats(_documents(spark, tables_dir, "doc_id", "text"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is inside passages of benchmark items, and of which."""
+    items = read_table(spark, table_path(tables_dir, "benchmark"), ["item_id", "text"])
+    found = find_benchmark_passages(_documents(spark, tables_dir, "doc_id", "text"), items)
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, those most like the benchmark's texts more often than others."""
+    target = read_table(spark, table_path(tables_dir, "benchmark"), ["text"])
+    scored = score_importance(_documents(spark, tables_dir, "doc_id", "text"), target).drop("text")
+    return draw_by_score(scored).selectExpr("doc_id", "n_features", "weight", "score", "cast(rank as long) rank")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, with the error that this makes, also for all vectors of its label."""
+    codes, codebooks = compress_vectors(read_table(spark, table_path(tables_dir, "embeddings"), ["vec_id", "embedding", "label"]))
+    codes = materialize(codes, "vector_codes")
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
