@@ -62,3 +62,29 @@ def p95_by(df: DataFrame, groups: Sequence[str], value: str, name: str = "p95")
     hi = F.coalesce(F.col("_hi"), F.col("_lo"))
     twenty_times = F.col("_lo") * 20 + F.col("_r") * (hi - F.col("_lo"))
     return per_group.select(*keys, _round_half_even_div(twenty_times, 20).alias(name))
+
+
+def p95_of_counts(counts: Column, n: Column) -> Column:
+    """As ``p95_by``, of one row's array of ``(value, count)`` structs whose counts add up to ``n``.
+
+    Values may repeat and come in any order. Null when the array is empty.
+    """
+    position = (n - 1) * 19
+    k = F.floor(position / F.lit(20)).cast("long")
+
+    def step(seen: Column, x: Column) -> Column:
+        through = seen["through"] + x["count"]
+        return F.struct(
+            through.alias("through"),
+            F.coalesce(seen["lo"], F.when(through > k, x["value"])).alias("lo"),
+            F.coalesce(seen["hi"], F.when(through > k + 1, x["value"])).alias("hi"),
+        )
+
+    none = F.lit(None).cast("long")
+    start = F.struct(F.lit(0).cast("long").alias("through"), none.alias("lo"), none.alias("hi"))
+
+    def value(found: Column) -> Column:
+        hi = F.coalesce(found["hi"], found["lo"])
+        return _round_half_even_div(found["lo"] * 20 + (position - k * 20) * (hi - found["lo"]), 20)
+
+    return F.aggregate(F.array_sort(counts), start, step, value)

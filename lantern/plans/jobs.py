@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lantern import schemas
 from lantern import streaming
 from lantern.functions.redact import redact
-from lantern.operators import conversations, ingest, metrics, requests, token_streams, transcripts
+from lantern.operators import alerts, conversations, ingest, metrics, requests, token_streams, transcripts
 from lantern.session import run_dir
 from lantern.sources import log_store
 from lantern.sources.tables import LOG_PARTITION, materialize, read_table, table_path, write_snapshot
@@ -133,6 +133,20 @@ def residual_pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.residual_pii_scan(logs)
 
 
+def provider_incidents(
+    spark: SparkSession, tables_dir: str, window_minutes: int = 60, error_percent: int = 25, latency_ms: int = 30_000
+) -> DataFrame:
+    """Periods in which a provider's errors or p95 latency exceeded their limits over a rolling window."""
+    logs = _t(spark, tables_dir, "inference_logs", ["provider", "status", "latency_ms", "started_at"])
+    return alerts.provider_incidents(logs, window_minutes, error_percent, latency_ms)
+
+
+def token_budget_alerts(spark: SparkSession, tables_dir: str, budget: int = 20_000) -> DataFrame:
+    """Conversations whose logged tokens exceed a budget, with the call that did it."""
+    columns = ["id", "conversation_id", "input_tokens", "output_tokens", "started_at"]
+    return alerts.token_budget_alerts(_t(spark, tables_dir, "inference_logs", columns), budget)
+
+
 # ---------------------------------------------------------- conversations
 
 def _conversations(spark, tables_dir):
@@ -304,7 +318,7 @@ def store_chat_turns(
     conversations re-derived, the logs of the calls, and the turns.
     """
     out = folder or run_dir(spark, "chat_turns")
-    added = write_snapshot(made["user_messages"].unionByName(made["assistant_messages"]), f"{out}/chat_messages")
+    added = write_snapshot(made["messages"], f"{out}/chat_messages")
     messages = _messages(spark, tables_dir).unionByName(added.drop("request_id"))
     created = made["new_conversations"].drop("request_id")
     headers = _refresh_headers(_conversations(spark, tables_dir), created, messages, added)
@@ -334,7 +348,7 @@ def store_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     first_seq = stored_msgs.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     out = run_dir(spark, "store_replies")
-    added = write_snapshot(requests.with_new_ids(replies, "assistant", first_seq), f"{out}/chat_messages")
+    added = write_snapshot(requests.with_new_ids(replies, first_seq), f"{out}/chat_messages")
     all_msgs = stored_msgs.unionByName(added.drop("request_id"))
     empty = stored_conv.limit(0)
     write_snapshot(_refresh_headers(stored_conv, empty, all_msgs, added), f"{out}/chat_conversations")
