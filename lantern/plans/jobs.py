@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lantern import schemas
 from lantern import streaming
 from lantern.functions.redact import redact
-from lantern.operators import alerts, conversations, ingest, metrics, requests, token_streams, transcripts
+from lantern.operators import alerts, conversations, ingest, metrics, requests, search, token_streams, transcripts
 from lantern.session import run_dir
 from lantern.sources import log_store
 from lantern.sources.tables import LOG_PARTITION, materialize, read_table, table_path, write_snapshot
@@ -201,6 +201,21 @@ def context_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversations.context_windows(_messages(spark, tables_dir))
 
 
+def message_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an index of all words in messages, in term order; return it."""
+    messages = _t(spark, tables_dir, "chat_messages", ["id", "conversation_id", "content", "seq", "created_at"])
+    return write_snapshot(search.by_term(search.message_index(messages)), f"{run_dir(spark, 'message_index')}/message_index")
+
+
+def conversation_search(spark: SparkSession, tables_dir: str, words: str = "Here, TAB", index: str | None = None) -> DataFrame:
+    """Conversations in which a message holds all the words, latest match first.
+
+    ``index`` may name a folder that ``message_index`` has written for the same messages.
+    """
+    stored = read_table(spark, index) if index else None
+    return search.search_conversations(_messages(spark, tables_dir), _conversations(spark, tables_dir), words, stored)
+
+
 def delete_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply delete requests into new conversation and message snapshots.
 
