@@ -528,63 +528,70 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = REPORT
 
 # ---------------------------------------------------------------- streaming
 
-def _replayed(spark, tables_dir, name, ddl, order, parts, job):
-    out = run_dir(spark, job)
-    landing = f"{out}/landing_{name}"
-    streaming.replay_table(_t(spark, tables_dir, name), landing, order, parts)
-    return out, streaming.read_stream(spark, landing, ddl)
-
-
 def ingest_log_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
-    """Replay the payload table as a stream into the ingest; return what it appended."""
-    out, stream = _replayed(
-        spark, tables_dir, "log_payloads", schemas.LOG_PAYLOADS, ["received_at", "arrival_seq"], parts,
-        "ingest_log_stream",
-    )
+    """Stream the payload table into the ingest, oldest payloads first; return what it appended.
+
+    The first copy of a log is the one that counts, so copies must arrive in
+    order. The table need not be stored in order, so its payloads land in
+    ranges, and the stream takes each range whole before the next one lands.
+    """
+    out = run_dir(spark, "ingest_log_stream")
     base = _t(spark, tables_dir, "inference_logs", ["id"])
-    q = streaming.ingest_log_stream(stream, f"{out}/inference_logs", f"{out}/quarantine", f"{out}/checkpoint", base)
-    q.awaitTermination()
+    for part in streaming.in_ranges(_payloads(spark, tables_dir), ["received_at", "arrival_seq"], parts):
+        part.write.mode("append").parquet(f"{out}/landing")
+        stream = streaming.read_stream(spark, f"{out}/landing", schemas.LOG_PAYLOADS)
+        streaming.ingest_log_stream(
+            stream, f"{out}/inference_logs", f"{out}/quarantine", f"{out}/checkpoint", base
+        ).awaitTermination()
     return spark.read.schema(schemas.INFERENCE_LOGS_STORED).parquet(f"{out}/inference_logs").drop("start_date")
 
 
-def _metric_stream(spark, tables_dir, parts, job, start):
-    out, stream = _replayed(
-        spark, tables_dir, "inference_logs", schemas.INFERENCE_LOGS, ["received_at", "id"], parts, job
-    )
-    start(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+def _stream(spark, tables_dir, name, ddl):
+    return streaming.read_stream(spark, table_path(tables_dir, name), ddl, files_per_batch=1000)
+
+
+def _metric_stream(spark, tables_dir, job, start):
+    out = run_dir(spark, job)
+    logs = _stream(spark, tables_dir, "inference_logs", schemas.INFERENCE_LOGS)
+    start(logs, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return streaming.latest_version(spark, f"{out}/table")
 
 
-def hourly_series_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+def hourly_series_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the logs into per-hour totals; return the latest totals."""
-    return _metric_stream(spark, tables_dir, parts, "hourly_series_stream", streaming.hourly_series_stream)
+    return _metric_stream(spark, tables_dir, "hourly_series_stream", streaming.hourly_series_stream)
 
 
-def overview_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+def overview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the logs into running all-time totals; return the latest totals."""
-    return _metric_stream(spark, tables_dir, parts, "overview_stream", streaming.overview_stream)
+    return _metric_stream(spark, tables_dir, "overview_stream", streaming.overview_stream)
 
 
-def provider_breakdown_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+def provider_breakdown_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the logs into per-pair totals; return the latest totals."""
-    return _metric_stream(spark, tables_dir, parts, "provider_breakdown_stream", streaming.provider_breakdown_stream)
+    return _metric_stream(spark, tables_dir, "provider_breakdown_stream", streaming.provider_breakdown_stream)
 
 
-def conversation_headers_live(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
-    """Stream the messages into live headers; return the current headers."""
-    out, stream = _replayed(
-        spark, tables_dir, "chat_messages", schemas.CHAT_MESSAGES, ["seq"], parts, "conversation_headers_live"
-    )
-    convs = _conversations(spark, tables_dir)
-    streaming.conversation_headers_live(stream, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
-    return streaming.current_headers(spark, convs, f"{out}/changelog")
+def conversation_headers_live(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the messages into a live header table; return the current headers.
+
+    The header table and the stream's checkpoint lie in the folder ``target``,
+    by default a new run folder. With the same target, a later run reads only
+    messages that have arrived since.
+    """
+    out = target or run_dir(spark, "conversation_headers_live")
+    messages = _stream(spark, tables_dir, "chat_messages", schemas.CHAT_MESSAGES)
+    streaming.conversation_headers_live(
+        messages, lambda: _conversations(spark, tables_dir), f"{out}/headers", f"{out}/checkpoint"
+    ).awaitTermination()
+    return streaming.current_headers(spark, f"{out}/headers")
 
 
-def fold_stream_live(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+def fold_stream_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the captured chunks into live folding; return the emitted logs."""
-    out, stream = _replayed(spark, tables_dir, "raw_chunks", schemas.RAW_CHUNKS, ["ts", "seq"], parts, "fold_stream_live")
+    out = run_dir(spark, "fold_stream_live")
     q = streaming.fold_stream_live(
-        stream,
+        _stream(spark, tables_dir, "raw_chunks", schemas.RAW_CHUNKS),
         lambda: _t(spark, tables_dir, "inference_requests"),
         _t(spark, tables_dir, "providers"),
         f"{out}/emitted",

@@ -4,7 +4,9 @@ from lantern.streaming.jobs import (
     conversation_headers_live,
     current_headers,
     fold_stream_live,
+    header_table,
     hourly_series_stream,
+    in_ranges,
     ingest_log_stream,
     latest_version,
     overview_stream,
@@ -17,7 +19,9 @@ __all__ = [
     "conversation_headers_live",
     "current_headers",
     "fold_stream_live",
+    "header_table",
     "hourly_series_stream",
+    "in_ranges",
     "ingest_log_stream",
     "latest_version",
     "overview_stream",

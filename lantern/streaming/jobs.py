@@ -10,8 +10,7 @@ failure changes nothing twice:
   writes the complete (small) result as a new version folder named by the
   batch id, overwritten if the batch is replayed;
 * conversation headers keep per-conversation aggregates in the state
-  store and each batch writes the touched headers to a changelog folder
-  named by the batch id; the current header is the latest entry per id;
+  store, and each batch sets them in the touched buckets of the header table;
 * live folding holds each call's chunks in the state store until the call
   is terminated and gap-free, emits them once, and folds them with the
   batch code; logs are appended only if not emitted before.
@@ -23,11 +22,10 @@ provider pair or per conversation, which are bounded by the data itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,45 +35,48 @@ from lantern.functions.numeric import mean_half_away
 from lantern.functions.text import json_object, utc_hour
 from lantern.operators import conversations, token_streams
 from lantern.sources import log_store
+from lantern.sources.bucketed_table import BucketedTable
 from lantern.sources.tables import stored_once
 
 # ------------------------------------------------------------------ sources
 
 
-def replay_table(df: DataFrame, landing: str, order: list[str], parts: int) -> None:
-    """Write a table into ``landing`` as ``parts`` files, oldest rows first.
-
-    Rows are cut into ``parts`` ranges of the ordering columns (boundaries
-    from an approximate quantile of the first column) and each range is
-    written by its own job as one file, so file modification times follow
-    the order and a file source replays the table in that order, one file
-    per batch. This is a backfill and testing aid for bounded tables: each
-    range is written by a single task. In production, producers land their
-    own files in the folder the stream reads.
+def in_ranges(df: DataFrame, order: list[str], parts: int) -> Iterator[DataFrame]:
+    """Cut a table into about ``parts`` ranges of the first ordering column, oldest first.
+
+    Boundaries come from an approximate quantile, and rows that are alike in
+    that column stay together. To replay a table in order, write one range after
+    another into a folder that a stream reads, and let the stream catch up in
+    between.
     """
     first = order[0]
-    numeric = df.select(F.unix_micros(F.col(first)).alias("_k")) if dict(df.dtypes)[first].startswith(
-        "timestamp"
-    ) else df.select(F.col(first).cast("double").alias("_k"))
-    cuts = numeric.approxQuantile("_k", [i / parts for i in range(1, parts)], 0.001) if parts > 1 else []
-    key = F.unix_micros(F.col(first)) if dict(df.dtypes)[first].startswith("timestamp") else F.col(first).cast("double")
+    key = F.unix_micros(first) if dict(df.dtypes)[first].startswith("timestamp") else F.col(first).cast("double")
+    cuts = df.select(key.alias("_k")).approxQuantile("_k", [i / parts for i in range(1, parts)], 0.001) if parts > 1 else []
     bounds = [None, *sorted(set(cuts)), None]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (key > F.lit(lo))
-        if hi is not None:
-            cond = cond & (key <= F.lit(hi))
-        df.where(cond).sortWithinPartitions(*order).write.mode("append").parquet(landing)
-
-
-def read_stream(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1000) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(ddl)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+        above = F.lit(True) if lo is None else key > F.lit(lo)
+        yield df.where(above if hi is None else above & (key <= F.lit(hi))).sortWithinPartitions(*order)
+
+
+def replay_table(df: DataFrame, landing: str, order: list[str], parts: int) -> None:
+    """Write a table into ``landing`` range by range, so that files of older rows are older."""
+    for part in in_ranges(df, order, parts):
+        part.write.mode("append").parquet(landing)
+
+
+def read_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stored table as a stream: the Parquet files in a folder, oldest file first, or one file.
+
+    Each micro-batch takes ``files_per_batch`` new files, or all there are.
+    """
+    reader = spark.readStream.schema(ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(stored) and files.getFileStatus(stored).isFile():  # a stream reads folders
+        return reader.option("pathGlobFilter", stored.getName()).parquet(stored.getParent().toString())
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -199,18 +200,33 @@ def hourly_series_stream(logs: DataFrame, table: str, checkpoint: str, available
 # ----------------------------------------------------------------- headers
 
 
+def header_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The conversation headers that ``conversation_headers_live`` keeps."""
+    return BucketedTable(spark, path, schemas.CHAT_CONVERSATIONS)
+
+
+def current_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The headers of all stored conversations, as of the last micro-batch."""
+    return header_table(spark, path).read().where("created_at is not null")
+
+
 def conversation_headers_live(
     messages: DataFrame,
-    changelog: str,
+    conversations_table: DataFrame | Callable[[], DataFrame],
+    table: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep headers current as messages stream in, in any order.
+    """Keep a header table current as messages stream in, in any order.
 
     The state store holds per-conversation count, last time and the first
     user message (``min_by`` on (created_at, seq), so an earlier message
-    arriving late still wins). Each batch writes only the touched headers,
-    also those of conversations that are not stored yet.
+    arriving late still wins). Each micro-batch rewrites only the buckets of the
+    header table that hold touched conversations. Conversations without
+    messages are added when the stream starts, and with each micro-batch;
+    ``conversations_table`` may be a function that reads the table anew. Messages
+    may come before their conversation: their header is complete once that
+    is stored.
     """
     key = F.struct("created_at", "seq")
     user = F.col("role") == "user"
@@ -221,42 +237,41 @@ def conversation_headers_live(
             F.when(user, F.substring("content", 1, conversations.TITLE_CHARS)), F.when(user, key)
         ).alias("_first_user"),
     )
+    headers = header_table(messages.sparkSession, table)
+
+    def add_conversations() -> None:
+        stored = conversations_table() if callable(conversations_table) else conversations_table
+        known = headers.read()
+        new = stored.select("id", "created_at").join(known.where("created_at is not null"), "id", "left_anti")
+        # A conversation whose messages came first has its count and time already.
+        fresh = new.join(known.select("id", F.lit(True).alias("_met")), "id", "left")
+        headers.merge(
+            fresh.select(
+                "id",
+                F.lit(None).cast("string").alias("title"),
+                "created_at",
+                F.when(F.col("_met").isNull(), F.col("created_at")).alias("updated_at"),
+                F.when(F.col("_met").isNull(), F.lit(0)).alias("message_count"),
+            )
+        )
+
     def batch(df: DataFrame, batch_id: int) -> None:
         touched = df.select(
             F.col("conversation_id").alias("id"),
             F.col("_first_user").alias("title"),
+            F.lit(None).cast("timestamp").alias("created_at"),
             F.col("_last_at").alias("updated_at"),
             F.col("_count").cast("int").alias("message_count"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        touched.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id:012d}")
+        with stored_once(touched, "touched-headers") as touched:
+            headers.merge(touched)
+        add_conversations()
 
+    add_conversations()
     writer = agg.writeStream.outputMode("update").foreachBatch(batch)
     return _run(writer, checkpoint, available_now)
 
 
-def current_headers(spark: SparkSession, conversations_table: DataFrame, changelog: str) -> DataFrame:
-    """Headers as of the latest changelog entry per conversation.
-
-    Conversations without any streamed message keep a zero count, a null
-    title and their creation time.
-    """
-    try:
-        log = spark.read.parquet(changelog)
-    except AnalysisException:
-        log = spark.createDataFrame([], "id string, title string, updated_at timestamp, message_count int, batch_id long")
-    latest = log.groupBy("id").agg(
-        F.max_by(F.struct("title", "updated_at", "message_count"), F.col("batch_id")).alias("_h")
-    )
-    return conversations_table.select("id", "created_at").join(latest, "id", "left").select(
-        "id",
-        F.col("_h.title").alias("title"),
-        "created_at",
-        F.coalesce(F.col("_h.updated_at"), F.col("created_at")).alias("updated_at"),
-        F.coalesce(F.col("_h.message_count"), F.lit(0)).cast("int").alias("message_count"),
-    )
-
-
 # ----------------------------------------------------------------- folding
 
 _BUFFER_STATE = (
