@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.sources.tables import newest_number
+
 POINTER = "buckets int, bucket int, folder string"
 
 
@@ -33,19 +35,10 @@ class BucketedTable:
     key: str = "id"
     buckets: int = 32
 
-    def _newest(self) -> int:
-        """The number of the newest complete pointer; 0 if there is none."""
-        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/pointers")
-        files = folder.getFileSystem(conf)
-        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-        complete = (int(n) for n in sorted(names, reverse=True) if files.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{n}/_SUCCESS")))
-        return next(complete, 0)
-
     def _pointer(self) -> list:
         """A row for each bucket that has any rows."""
-        newest = self._newest()
-        return self.spark.read.schema(POINTER).parquet(f"{self.path}/pointers/{newest:012d}").collect() if newest else []
+        newest = newest_number(self.spark, f"{self.path}/pointers")
+        return self.spark.read.schema(POINTER).parquet(f"{self.path}/pointers/{newest:012d}").collect() if newest is not None else []
 
     def _read(self, pointer: list) -> DataFrame:
         folders = [f"{self.path}/{p.folder}" for p in pointer]
@@ -78,4 +71,5 @@ class BucketedTable:
         placed.repartition("bucket").select(*columns, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
         rows = [(buckets, p.bucket, p.folder) for p in pointer if p.bucket not in touched]
         rows += [(buckets, b, f"{folder}/bucket={b}") for b in touched]
-        self.spark.createDataFrame(rows, POINTER).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/pointers/{self._newest() + 1:012d}")
+        number = (newest_number(self.spark, f"{self.path}/pointers") or 0) + 1
+        self.spark.createDataFrame(rows, POINTER).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/pointers/{number:012d}")

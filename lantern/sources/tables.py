@@ -151,5 +151,18 @@ def stored_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
         copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)
 
 
+def newest_number(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
+    """The largest number among a folder's subfolders that hold a complete table.
+
+    For tables of which every version is a numbered folder. With ``below``,
+    only smaller numbers count; None if there is none.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path(folder))] if files.exists(path(folder)) else []
+    numbers = sorted((int(n) for n in names if n.isdigit() and (below is None or int(n) < below)), reverse=True)
+    return next((n for n in numbers if files.exists(path(f"{folder}/{n:012d}/_SUCCESS"))), None)
+
+
 def _copy_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"

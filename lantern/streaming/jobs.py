@@ -28,7 +28,7 @@ import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from lantern import schemas
 from lantern.functions.numeric import mean_half_away
@@ -36,7 +36,7 @@ from lantern.functions.text import json_object, utc_hour
 from lantern.operators import conversations, token_streams
 from lantern.sources import log_store
 from lantern.sources.bucketed_table import BucketedTable
-from lantern.sources.tables import stored_once
+from lantern.sources.tables import newest_number, stored_once
 
 # ------------------------------------------------------------------ sources
 
@@ -113,16 +113,14 @@ def ingest_log_stream(
 
 def _versioned_writer(table: str, finish: Callable[[DataFrame], DataFrame]):
     def batch(df: DataFrame, batch_id: int) -> None:
-        finish(df).coalesce(1).write.mode("overwrite").parquet(f"{table}/version={batch_id:012d}")
+        finish(df).coalesce(1).write.mode("overwrite").parquet(f"{table}/{batch_id:012d}")
 
     return batch
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version written by a metrics stream."""
-    versions = spark.read.parquet(table)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    return spark.read.parquet(f"{table}/{newest_number(spark, table):012d}")
 
 
 def _totals():
@@ -274,57 +272,47 @@ def conversation_headers_live(
 
 # ----------------------------------------------------------------- folding
 
-_BUFFER_STATE = (
-    "seqs array<bigint>, ts array<timestamp>, provider string, jsons array<string>, "
-    "terminal array<boolean>, emitted boolean"
-)
-
-
-def _complete_streams(timeout_ms: int | None):
-    """State function: hold a call's chunks until they end without gaps, then emit them once."""
-
-    def keep(state, value) -> None:
-        state.update(value)
-        if timeout_ms is not None:
-            state.setTimeoutDuration(timeout_ms)
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            if state.get[-1]:
-                state.remove()
-            else:  # unfinished calls wait on, however long
-                keep(state, state.get)
-            return
-        if state.exists:
-            seqs, ts, provider, jsons, terminal, emitted = state.get
-            held = {s: (t, j, e) for s, t, j, e in zip(seqs, ts, jsons, terminal)}
-        else:
-            held, provider, emitted = {}, None, False
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                held.setdefault(int(rec.seq), (rec.ts, rec.json, bool(rec.terminal)))
-                provider = rec.provider
-        if emitted:
-            keep(state, ([], [], provider, [], [], True))
-            return
-        ends = sorted(s for s, (_, _, e) in held.items() if e)
-        if ends and all(s in held for s in range(ends[0] + 1)):
-            upto = ends[0]
-            rows = [(key[0], s, held[s][0], provider, held[s][1]) for s in range(upto + 1)]
-            keep(state, ([], [], provider, [], [], True))
-            yield pd.DataFrame(rows, columns=["request_id", "seq", "ts", "provider", "json"])
-            return
-        order = sorted(held)
-        keep(state, (
-            order,
-            [held[s][0] for s in order],
-            provider,
-            [held[s][1] for s in order],
-            [held[s][2] for s in order],
-            False,
-        ))
-
-    return step
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _complete_calls(forget_after_ms: int | None) -> StatefulProcessor:
+    """Holds a call's chunks until they end without gaps, then emits them once.
+
+    New chunks are appended to the state, and what is held is read only when
+    there is enough of it for a whole call. Nested, so that it is shipped to
+    executors by value.
+    """
+
+    class CompleteCalls(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.chunks = handle.getListState("chunks", "seq bigint, ts timestamp, provider string, json string")
+            # How many chunks are held, repeats included, and the number of the first that ends the call.
+            self.held = handle.getValueState("held", "chunks bigint, last bigint")
+            self.done = handle.getValueState("done", "done boolean", forget_after_ms)
+
+        def handleInputRows(self, key, rows, timerValues):
+            if self.done.exists():
+                return
+            new = pd.concat(list(rows))
+            before = self.held.get() if self.held.exists() else (0, None)
+            ends = [int(s) for s in new["seq"][new["terminal"]]] + [x for x in before[1:] if x is not None]
+            count, last = before[0] + len(new), min(ends, default=None)
+            found = [(int(r.seq), r.ts, r.provider, r.json) for r in new.itertuples(index=False)]
+            if last is not None and count > last:
+                whole = {r[0]: tuple(r) for r in [*found, *(self.chunks.get() if before[0] else [])] if r[0] <= last}
+                if len(whole) == last + 1:
+                    self.done.update((True,))
+                    self.held.clear()
+                    self.chunks.clear()
+                    out = pd.DataFrame([whole[i] for i in range(last + 1)], columns=["seq", "ts", "provider", "json"])
+                    out.insert(0, "request_id", key[0])
+                    yield out
+                    return
+            self.held.update((count, last))
+            self.chunks.appendList(found)
+
+    return CompleteCalls()
 
 
 def fold_stream_live(
@@ -336,63 +324,80 @@ def fold_stream_live(
     log_table: str | None = None,
     stored_logs: DataFrame | None = None,
     available_now: bool = True,
-    idle_timeout_ms: int | None = None,
+    forget_after_ms: int | None = None,
 ) -> StreamingQuery:
     """Emit each streamed call's log once its chunks are terminated and gap-free.
 
-    A stateful step keyed by request (``applyInPandasWithState``) holds each
-    call's chunks, repeats counted once, until a terminal chunk and every
-    chunk before it have arrived; it then emits that call's chunks once and
-    keeps a tombstone so late repeats are dropped. State is per call. With
-    ``idle_timeout_ms`` (for continuously running queries) the tombstone of a
-    call idle that long is dropped; without it (catch-up runs with
-    ``available_now``, which a processing-time timeout would keep running)
-    state is kept. Each micro-batch folds the emitted chunks with the
-    batch fold and appends logs not emitted before; they can also be
-    appended to a log table under the ingest rules, but for ids among
-    ``stored_logs``. ``requests`` may be a function that reads the table anew
-    for each micro-batch; a completed call whose request is not stored yet
-    waits beside ``emitted`` until it is.
+    A stateful step keyed by request holds each call's chunks, repeats counted
+    once, until a terminal chunk and every chunk before it have arrived; it
+    then emits that call's chunks once and remembers the call, so late repeats
+    are dropped. A continuous run (not ``available_now``) may forget a call
+    ``forget_after_ms`` after it was emitted. Each micro-batch folds the emitted
+    chunks with the batch fold and appends logs not emitted before; they can
+    also be appended to a log table under the ingest rules, but for ids among
+    ``stored_logs``. ``requests`` may be a function that reads the table anew.
+    A completed call whose request is not stored yet waits beside ``emitted``.
+    It is looked at again when the stream starts and with every micro-batch; a
+    continuous run has those also when no chunks arrive.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    terminal = F.coalesce(
-        F.try_variant_get(json_object(F.col("json")), "$.type", "string").isin("end", "error"), F.lit(False)
-    )
+    spark = chunks.sparkSession
+    waiting = f"{emitted}_waiting"
+    parsed = chunks.select("request_id", "seq", "ts", "provider", "json", json_object(F.col("json")).alias("_v"))
+    kind = F.try_variant_get("_v", "$.type", "string")
+    # The answer of a call that was not streamed has no end to wait for.
+    whole = (kind == "message") | F.try_variant_get("_v", "$.choices[0].message", "variant").isNotNull()
     complete = (
-        chunks.select("request_id", "seq", "ts", "provider", "json", terminal.alias("terminal"))
+        parsed.where((F.col("seq") > 0) | ~F.coalesce(whole, F.lit(False)))
+        .select("request_id", "seq", "ts", "provider", "json", F.coalesce(kind.isin(*token_streams.TERMINAL), F.lit(False)).alias("terminal"))
         .groupBy("request_id")
-        .applyInPandasWithState(
-            _complete_streams(idle_timeout_ms),
+        .transformWithStateInPandas(
+            _complete_calls(None if available_now else forget_after_ms),
             schemas.RAW_CHUNKS,
-            _BUFFER_STATE,
-            "append",
-            GroupStateTimeout.NoTimeout if idle_timeout_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
+            "Append",
+            "None" if available_now else "ProcessingTime",
         )
     )
 
+    def still_waiting(before: int | None = None) -> DataFrame | None:
+        newest = newest_number(spark, waiting, before)
+        return None if newest is None else spark.read.schema(schemas.RAW_CHUNKS).parquet(f"{waiting}/{newest:012d}")
+
     def batch(df: DataFrame, batch_id: int) -> None:
         # the batch is used several times; store it once so the stateful
         # step runs once per micro-batch
         with stored_once(df, "completed-chunks") as completed:
-            fold(completed, batch_id)
-
-    def fold(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
+            earlier = still_waiting(batch_id)
+            if completed.isEmpty():
+                fold(earlier)
+                return
+            ready = fold(completed if earlier is None else completed.unionByName(earlier))
+            unknown = ready.join(known_requests().select("request_id"), "request_id", "left_anti")
+            unknown.write.mode("overwrite").parquet(f"{waiting}/{batch_id:012d}")
+
+    def known_requests() -> DataFrame:
+        return requests() if callable(requests) else requests
+
+    def fold(ready: DataFrame | None) -> DataFrame | None:
+        """Append the logs of calls that are not emitted yet and whose request is known."""
+        if ready is None:
+            return None
         done = log_store.read_or_none(spark, emitted, ["request_id"])
-        waiting = log_store.read_or_none(spark, f"{emitted}_waiting/{batch_id - 1}", df.columns)
-        ready = df if waiting is None else df.unionByName(waiting)
-        ready = ready if done is None else ready.join(done, "request_id", "left_anti")
-        known = requests() if callable(requests) else requests
-        unknown = ready.join(known.select("request_id"), "request_id", "left_anti")
-        unknown.write.mode("overwrite").parquet(f"{emitted}_waiting/{batch_id}")
-        subset = known.join(ready.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
+        fresh = ready if done is None else ready.join(done, "request_id", "left_anti")
+        subset = known_requests().join(fresh.select("request_id").distinct(), "request_id", "left_semi").where(F.col("stream"))
         envelopes = token_streams.log_envelope(subset, providers)
-        logs = token_streams.fold_streams(token_streams.normalize_chunks(ready, subset), envelopes)
+        logs = token_streams.fold_streams(token_streams.normalize_chunks(fresh, subset), envelopes)
         with stored_once(logs, "live-folds") as logs:
             if log_table is not None:
                 payloads = token_streams.outcome_payloads(logs)
                 log_store.ingest_into(payloads, log_table, f"{emitted}_quarantine", stored_logs, return_logs=False)
             logs.write.mode("append").parquet(emitted)
-
-    return _run(complete.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)
+        return ready
+
+    fold(still_waiting())
+    # This kind of state needs RocksDB. A query keeps the setting that it starts with.
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:
+        return _run(complete.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
