@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from lantern.operators import ingest
 from lantern.sources.tables import append_logs_partitioned, materialize, stored_once
 
+#: Batches of up to so many logs look their ids up one by one.
+FEW_IDS = 1000
+
 
 def read_or_none(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
     """The given columns of a Parquet folder, or None when it does not exist yet."""
@@ -29,9 +32,23 @@ def read_or_none(spark: SparkSession, path: str, columns: list[str]) -> DataFram
         return None
 
 
-def stored_log_ids(spark: SparkSession, log_table: str, extra: DataFrame | None = None) -> DataFrame:
-    """Ids of stored logs: the log table's ``id`` column, plus ``extra`` ids."""
+def few_ids(rows: DataFrame) -> list[str] | None:
+    """The distinct ids of a small batch; None if there are more than ``FEW_IDS``."""
+    ids = [r.id for r in rows.select("id").distinct().limit(FEW_IDS + 1).collect()]
+    return ids if len(ids) <= FEW_IDS else None
+
+
+def stored_log_ids(
+    spark: SparkSession, log_table: str, extra: DataFrame | None = None, among: list[str] | None = None
+) -> DataFrame:
+    """Ids of stored logs: the log table's ``id`` column, plus ``extra`` ids.
+
+    With ``among``, only those ids are looked for in the log table, and files
+    whose Bloom filters rule them out are not read.
+    """
     ids = read_or_none(spark, log_table, ["id"])
+    if ids is not None and among is not None:
+        ids = ids.where(F.col("id").isin(among))
     if extra is not None:
         ids = extra.select("id") if ids is None else ids.unionByName(extra.select("id"))
     if ids is None:
@@ -76,7 +93,7 @@ def _ingest(
     if seen is not None:
         rejects = rejects.join(seen, "arrival_seq", "left_anti")
     rows = shaped.where(F.col("reject_reason").isNull()).select(*ingest.LOG_COLUMNS, "arrival_seq")
-    stored = stored_log_ids(spark, log_table, extra_stored_ids)
+    stored = stored_log_ids(spark, log_table, extra_stored_ids, few_ids(rows))
     fresh = ingest.new_logs(rows, stored)
     if return_logs:
         appended = materialize(fresh, "ingest-new-logs")

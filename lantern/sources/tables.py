@@ -98,12 +98,16 @@ def append_logs_partitioned(logs: DataFrame, path: str) -> None:
     No shuffle by date: a batch is mostly one day, and shuffling by date
     would hand that whole day to one writer. Each task writes its own rows
     into their date folders (Spark sorts each task's rows by date first),
-    with files capped at ``MAX_ROWS_PER_FILE`` rows.
+    with files capped at ``MAX_ROWS_PER_FILE`` rows. Each file carries a Bloom
+    filter of its ids, as small as they allow, so that a look-up of a few ids
+    skips most files.
     """
     (
         with_log_partition(logs)
         .write.mode("append")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .option("parquet.bloom.filter.enabled#id", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .partitionBy(LOG_PARTITION)
         .parquet(path)
     )

@@ -11,6 +11,7 @@ import pytest
 from lantern.operators import ingest
 from lantern.plans import jobs
 from lantern.sources import log_store
+from lantern.sources.tables import append_logs_partitioned
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 LOG_ID = "04b491ed-0c2b-4ad1-83d8-0c804a481e65"
@@ -214,3 +215,18 @@ def test_numbers_of_nested_objects_are_not_taken(spark):
 def test_ingesting_twice_into_one_target_appends_once(spark, sf0001, tmp_path):
     assert jobs.ingest_log_batch(spark, sf0001, f"{tmp_path}/logs").count() > 0
     assert jobs.ingest_log_batch(spark, sf0001, f"{tmp_path}/logs").count() == 0
+
+
+def test_small_batches_skip_log_files(spark, sf001, tmp_path):
+    """Looking a few ids up reads only log files that may hold them."""
+    logs = spark.read.parquet(f"{sf001}/inference_logs.parquet")
+    append_logs_partitioned(logs.repartition(4), str(tmp_path))
+    some = logs.orderBy("id").limit(3)
+    wanted = log_store.few_ids(some)
+    assert len(wanted) == 3 and log_store.few_ids(logs) is None
+    found = log_store.stored_log_ids(spark, str(tmp_path), among=wanted)
+    assert sorted(r.id for r in found.collect()) == sorted(wanted)
+    plan = found._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 3 <= read < logs.count() / 5
