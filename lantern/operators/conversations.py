@@ -264,3 +264,27 @@ def delete_conversations(
         .drop("_key")
     )
     return outcome, kept_conv, kept_msgs
+
+
+def archive_conversations(
+    requests: DataFrame, conversations: DataFrame, messages: DataFrame, logs: DataFrame
+) -> DataFrame:
+    """Each conversation that delete requests name, with its messages and the calls logged for it.
+
+    Everything is reduced to the requested conversations before it is gathered.
+    Like a history, an archived conversation is one row.
+    """
+    wanted = requests.select(canonical_uuid(F.col("conversation_id")).alias("_key")).where("_key is not null").distinct()
+    gone = conversations.withColumn("_key", F.lower("id")).join(wanted, "_key", "left_semi")
+    own = messages.join(gone.select(F.col("id").alias("conversation_id")), "conversation_id", "left_semi")
+    history = conversation_history(gone, own).drop("message_count").withColumn("_key", F.lower("id"))
+    call = F.struct("started_at", "id", "provider", "model", "status")
+    calls = logs.withColumn("_key", F.lower("conversation_id")).join(wanted, "_key", "left_semi").groupBy("_key").agg(
+        F.array_sort(F.collect_list(call)).alias("_calls")
+    )
+    fields = "id", "provider", "model", "status", "started_at"
+    listed = F.transform("_calls", lambda c: F.struct(*(c[f].alias(f) for f in fields)))
+    empty = F.array().cast("array<struct<id:string,provider:string,model:string,status:string,started_at:timestamp>>")
+    return history.join(calls, "_key", "left").select(
+        "id", "title", "created_at", "updated_at", "messages", F.coalesce(listed, empty).alias("logs")
+    )

@@ -81,3 +81,13 @@ SELECT DISTINCT lower(d.conversation_id) AS conversation_id,
   lower(d.conversation_id) IN (SELECT lower(id) FROM chat_conversations) AS deleted
 FROM delete_requests d
 """
+
+ARCHIVE_DELETED_SQL = """
+SELECT id, title, created_at, updated_at,
+  coalesce((SELECT list({'role': role, 'content': content, 'timestamp': m.created_at} ORDER BY m.created_at, seq)
+    FROM chat_messages m WHERE m.conversation_id = c.id), []) AS messages,
+  coalesce((SELECT list({'id': l.id, 'provider': provider, 'model': model, 'status': status, 'started_at': started_at} ORDER BY started_at, l.id)
+    FROM inference_logs l WHERE lower(l.conversation_id) = lower(c.id)), []) AS logs
+FROM chat_conversations c
+WHERE lower(replace(id, '-', '')) IN (SELECT lower(replace(conversation_id, '-', '')) FROM delete_requests)
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lantern.functions.numeric import (
@@ -23,6 +23,7 @@ from lantern.functions.numeric import (
     tenths_half_up,
     tenths_to_decimal,
 )
+from lantern.functions.planning import bounded_broadcast
 from lantern.functions.redact import RULE_NAMES, RULES
 from lantern.functions.text import utc_date, utc_hour
 from lantern.operators.quantiles import p95_by
@@ -368,6 +369,67 @@ def error_breakdown(logs: DataFrame) -> DataFrame:
     )
 
 
+def call_costs(logs: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each logged call cost in dollars, exactly; null for calls without a price.
+
+    ``prices`` (provider, model, valid_from, input_price, output_price) are
+    dollars per million tokens, with up to two decimals. A price holds from its
+    date until the next one of the same provider and model.
+    """
+    until = F.lead("valid_from").over(Window.partitionBy("provider", "model").orderBy("valid_from"))
+    amount = "decimal(12,2)"
+    listed = bounded_broadcast(prices.select(
+        F.col("provider").alias("_p"), F.col("model").alias("_m"), F.unix_micros("valid_from").alias("_from"),
+        F.unix_micros(until).alias("_until"), F.col("input_price").cast(amount).alias("_in"), F.col("output_price").cast(amount).alias("_out"),
+    ))
+    at = F.unix_micros("started_at")
+    holds = (F.col("provider") == F.col("_p")) & (F.col("model") == F.col("_m")) & (at >= F.col("_from")) & (F.col("_until").isNull() | (at < F.col("_until")))
+
+    def charge(tokens: str, price: str) -> Column:
+        return F.coalesce(F.col(tokens), F.lit(0)).cast("decimal(10,0)") * F.col(price)
+
+    millionths = (charge("input_tokens", "_in") + charge("output_tokens", "_out")) * F.lit("0.000001").cast("decimal(6,6)")
+    return logs.join(listed, holds, "left").select("id", "conversation_id", "started_at", millionths.cast("decimal(28,8)").alias("cost"))
+
+
+def conversation_costs(costs: DataFrame) -> DataFrame:
+    """Calls, unpriced calls and total cost per conversation; calls without one share a row."""
+    return costs.groupBy(F.lower("conversation_id").alias("conversation_id")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("cost").isNull()).alias("unpriced_calls"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(28,8)").alias("cost"),
+    )
+
+
+def personal_data_index(messages: DataFrame, logs: DataFrame) -> DataFrame:
+    """Every email address, phone, SSN, card number and IP address in chats and logs, with where it is.
+
+    What counts is what redaction would mask. Spellings of one value are
+    unified: an address in lower case, a phone's last ten digits, the digits of
+    SSNs and cards. A row that holds a value several times counts once.
+    """
+    texts = messages.select(F.lit(True).alias("is_message"), "conversation_id", F.array("content").alias("texts")).union(
+        logs.select(F.lit(False), "conversation_id", F.array("input_preview", "output_preview", "error_message"))
+    )
+
+    def unified(kind: str, value: Column) -> Column:
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        return {"EMAIL": F.lower(value), "PHONE": F.right(digits, F.lit(10)), "IP": value}.get(kind, digits)
+
+    found = texts.select("is_message", "conversation_id", F.filter("texts", lambda t: t.rlike("[0-9@]")).alias("_0"))
+    found = found.where(F.size("_0") > 0)
+    for i, (kind, pattern, mask) in enumerate(RULES):  # each rule reads what the one before has left
+        matches = F.flatten(F.transform(f"_{i}", lambda t: F.regexp_extract_all(t, F.lit(pattern), F.lit(0))))
+        values = F.transform(matches, lambda m: F.struct(F.lit(kind).alias("kind"), unified(kind, m).alias("value")))
+        found = found.withColumns({kind: values, f"_{i + 1}": F.transform(f"_{i}", lambda t: F.regexp_replace(t, pattern, mask))})
+    each = found.select("is_message", "conversation_id", F.inline(F.array_distinct(F.concat(*RULE_NAMES))))
+    return each.groupBy("kind", "value").agg(
+        F.count_if("is_message").alias("messages"),
+        F.count_if(~F.col("is_message")).alias("logs"),
+        F.array_sort(F.collect_set(F.lower("conversation_id"))).alias("conversation_ids"),
+    )
+
+
 def dashboard_parts(logs: DataFrame, as_of) -> dict[str, DataFrame]:
     """The four dashboard reports over one log snapshot and one time."""
     return {

@@ -140,3 +140,18 @@ SELECT date_trunc('hour', started_at AT TIME ZONE 'UTC') AS hour,
   coalesce(sum(input_tokens::BIGINT + output_tokens::BIGINT), 0)::BIGINT AS total_tokens
 FROM inference_logs GROUP BY 1
 """
+
+CONVERSATION_COSTS_SQL = """
+WITH prices(provider, model, valid_from, input_price, output_price) AS (VALUES
+  ('claude', 'claude-sonnet-4-6', TIMESTAMPTZ '2026-01-01 00:00:00+00', 4::DECIMAL(12,2), 16::DECIMAL(12,2)),
+  ('claude', 'claude-sonnet-4-6', TIMESTAMPTZ '2026-02-15 00:00:00+00', 3, 12),
+  ('openai', 'gpt-4o-mini', TIMESTAMPTZ '2026-01-01 00:00:00+00', 0.25, 1.5)),
+priced AS (
+  SELECT l.conversation_id, coalesce(input_tokens, 0) AS i, coalesce(output_tokens, 0) AS o,
+    (SELECT {'i': input_price, 'o': output_price} FROM prices p
+     WHERE p.provider = l.provider AND p.model = l.model AND valid_from <= started_at ORDER BY valid_from DESC LIMIT 1) AS price
+  FROM inference_logs l)
+SELECT lower(conversation_id) AS conversation_id, count(*) AS calls, count(*) FILTER (WHERE price IS NULL) AS unpriced_calls,
+  CAST(coalesce(sum(i * price.i + o * price.o), 0) * 0.000001 AS DECIMAL(28,8)) AS cost
+FROM priced GROUP BY 1
+"""

@@ -178,14 +178,15 @@ def _stream_folds(events: DataFrame) -> DataFrame:
     terminal = F.get(F.filter("_ev", lambda e: e["type"].isin(*TERMINAL)), 0)
     packed = packed.withColumn("_term", terminal).where(F.col("_term").isNotNull())
     before = F.filter("_ev", lambda e: e["pos"] < F.col("_term")["pos"])
-    texts = F.transform(F.filter(before, lambda e: e["type"] == "text"), lambda e: F.coalesce(e["text"], F.lit("")))
+    spoken = F.filter(before, lambda e: e["type"] == "text")
     usages = F.filter(before, lambda e: e["type"] == "usage")
     return packed.select(
         "request_id",
         F.col("_term")["type"].alias("_end_type"),
         F.col("_term")["text"].alias("_end_text"),
         F.col("_term")["ts"].alias("finished_at"),
-        F.array_join(texts, "").alias("_reply"),
+        F.array_join(F.transform(spoken, lambda e: F.coalesce(e["text"], F.lit(""))), "").alias("_reply"),
+        F.transform(spoken, lambda e: F.unix_micros(e["ts"])).alias("_text_at"),
         F.get(usages, F.size(usages) - 1).alias("_usage"),
     )
 
@@ -214,6 +215,31 @@ def fold_streams(events: DataFrame, envelopes: DataFrame) -> DataFrame:
     ).select(*OUTCOME_COLUMNS)
 
 
+def stream_pace(events: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Time to the first text, longest pause and output speed of each finished stream.
+
+    Speed counts from the first text to the end of the stream, and is null
+    when that takes no time.
+    """
+    folds = _stream_folds(events)
+    ok = F.col("_end_type") == "end"
+    tokens = F.when(ok, F.col("_usage.output_tokens"))
+    first = F.get("_text_at", 0)
+    pauses = F.transform("_text_at", lambda t, i: F.get("_text_at", i + 1) - t)
+    micros = F.unix_micros("finished_at") - first
+    return envelopes.join(folds, "request_id").select(
+        "request_id",
+        "provider",
+        "model",
+        F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
+        tokens.alias("output_tokens"),
+        F.size("_text_at").cast("long").alias("text_events"),
+        F.floor((first - F.unix_micros("started_at")) / 1000).alias("first_text_ms"),
+        F.floor(F.array_max(pauses) / 1000).alias("longest_pause_ms"),
+        F.when(micros > 0, tokens / (micros / 1_000_000)).alias("tokens_per_second"),
+    )
+
+
 def assemble_replies(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Full reply text of each stream that ended without an error."""
     folds = _stream_folds(events).where(F.col("_end_type") == "end")

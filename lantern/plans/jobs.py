@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from lantern import schemas
 from lantern import streaming
 from lantern.functions.redact import redact
-from lantern.operators import alerts, conversations, ingest, metrics, requests, search, token_streams, transcripts
+from lantern.operators import (
+    alerts, conversations, ingest, metrics, payload_review, requests, search, token_streams, transcripts, turns,
+)
 from lantern.session import run_dir
 from lantern.sources import log_store
 from lantern.sources.tables import LOG_PARTITION, materialize, read_table, table_path, write_snapshot
@@ -147,6 +149,30 @@ def token_budget_alerts(spark: SparkSession, tables_dir: str, budget: int = 20_0
     return alerts.token_budget_alerts(_t(spark, tables_dir, "inference_logs", columns), budget)
 
 
+#: Dollars per million input and output tokens: provider, model, date from which they hold.
+PRICES = (
+    ("claude", "claude-sonnet-4-6", "2026-01-01", "4", "16"),
+    ("claude", "claude-sonnet-4-6", "2026-02-15", "3", "12"),
+    ("openai", "gpt-4o-mini", "2026-01-01", "0.25", "1.50"),
+)
+
+
+def conversation_costs(spark: SparkSession, tables_dir: str, prices=PRICES) -> DataFrame:
+    """Write what each logged call cost; return the cost of each conversation."""
+    listed = spark.createDataFrame(prices, "provider string, model string, valid_from string, input_price string, output_price string")
+    listed = listed.withColumn("valid_from", F.to_timestamp(F.concat("valid_from", F.lit("T00:00:00Z"))))
+    logs = _t(spark, tables_dir, "inference_logs", ["id", "conversation_id", "provider", "model", "input_tokens", "output_tokens", "started_at"])
+    costs = write_snapshot(metrics.call_costs(logs, listed), f"{run_dir(spark, 'conversation_costs')}/call_costs")
+    return metrics.conversation_costs(costs)
+
+
+def personal_data_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an index of the personal data in chats and logs; return it."""
+    logs = _t(spark, tables_dir, "inference_logs", ["conversation_id", "input_preview", "output_preview", "error_message"])
+    index = metrics.personal_data_index(_t(spark, tables_dir, "chat_messages", ["conversation_id", "content"]), logs)
+    return write_snapshot(index, f"{run_dir(spark, 'personal_data_index')}/personal_data_index")
+
+
 # ---------------------------------------------------------- conversations
 
 def _conversations(spark, tables_dir):
@@ -201,6 +227,23 @@ def context_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversations.context_windows(_messages(spark, tables_dir))
 
 
+def archive_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an archive of the conversations that delete requests name; delete nothing."""
+    archive = conversations.archive_conversations(
+        _t(spark, tables_dir, "delete_requests"),
+        _conversations(spark, tables_dir),
+        _messages(spark, tables_dir),
+        _t(spark, tables_dir, "inference_logs", ["id", "conversation_id", "provider", "model", "status", "started_at"]),
+    )
+    return write_snapshot(archive, f"{run_dir(spark, 'archive_deleted')}/archive")
+
+
+def turn_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reply to each stored user message, and the calls made for it."""
+    logs = _t(spark, tables_dir, "inference_logs", ["id", "conversation_id", "provider", "model", "status", "started_at"])
+    return turns.turn_outcomes(_t(spark, tables_dir, "chat_messages", ["id", "conversation_id", "role", "seq", "created_at"]), logs)
+
+
 def message_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write an index of all words in messages, in term order; return it."""
     messages = _t(spark, tables_dir, "chat_messages", ["id", "conversation_id", "content", "seq", "created_at"])
@@ -428,6 +471,22 @@ def ingest_log_batch(spark: SparkSession, tables_dir: str, target: str | None =
     )
 
 
+def rebuild_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a new snapshot of the logs, rebuilt from their raw payloads; return it."""
+    rebuilt = payload_review.rebuild_logs(_t(spark, tables_dir, "inference_logs"))
+    return write_snapshot(rebuilt, f"{run_dir(spark, 'rebuild_logs')}/inference_logs")
+
+
+def lost_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending logs whose final outcome was sent but dropped as a later copy."""
+    return payload_review.lost_outcomes(_payloads(spark, tables_dir), _t(spark, tables_dir, "inference_logs", ["id", "status"]))
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All fields of stored payloads, with types and when they were seen."""
+    return payload_review.payload_fields(_t(spark, tables_dir, "inference_logs", ["provider", "received_at", "raw_payload"]))
+
+
 # ------------------------------------------------------------ token streams
 
 def _stream_inputs(spark, tables_dir):
@@ -464,6 +523,13 @@ def fold_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_streams.fold_streams(token_streams.normalize_chunks(chunks, reqs), envelopes)
 
 
+def stream_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time to first text, longest pause and output speed of each finished streamed call."""
+    chunks, reqs = _stream_inputs(spark, tables_dir)
+    envelopes = token_streams.log_envelope(reqs, _t(spark, tables_dir, "providers"))
+    return token_streams.stream_pace(token_streams.normalize_chunks(chunks, reqs), envelopes)
+
+
 def response_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One log row per captured non-streamed response."""
     chunks, reqs = _stream_inputs(spark, tables_dir)
