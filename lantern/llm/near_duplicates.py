@@ -14,7 +14,10 @@ segments to be sure of a match is indexed by single shingles too, as many as
 any partner must share one of.
 
 Under a key, neighbours are compared in full first, which connects most groups.
-Then all pairs under it that are still apart are. A key that many unconnected
+Next, groups that meet under a key are compared by their central members, which
+share the most keys with others: what belongs to a large group is mostly alike
+to those, and need not be compared with all the rest. Then all pairs under a
+key that are still apart are compared. A key that many unconnected
 sets share stems from a common passage, and pairs under it are left out. Most
 sets surely meet their partners under a rarer key all the same. Those that have
 too many common keys for that are indexed anew, by their rarest shingles.
@@ -38,7 +41,9 @@ from lantern.sources.tables import materialize
 WORDS, ALIKE, OF = 5, 80, 100  # similarity is at least ALIKE / OF
 #: A key is common if more components share it.
 COMMON = 8
-SLICE_BYTES = 4_000_000
+#: So many members of a group are compared first.
+CENTRAL = 4
+SLICE_BYTES = 2_000_000
 
 _U = np.uint64
 _FACTOR = 0x9E3779B97F4A7C15
@@ -228,7 +233,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     index = map_batches(docs.select("text"), _keys, "key long, node long")
     shared = index.select("key", "node", F.lag("node").over(under).alias("before"), F.lead("node").over(under).alias("after"))
     shared = materialize(shared.where("before != node or after != node"), "shared_keys")
-    wanted = shared.select("node").distinct().join(nodes, "node")
+    wanted = materialize(shared.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node"), "candidates")
     texts = materialize(wanted.select("node", "row").join(docs, "row").dropDuplicates(["node"]).select("node", "text"), "candidate_texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -258,11 +263,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Segments have no order, so all of a set may follow.
     placed = placed.where(F.col("components") <= COMMON).select("key", "node", "component", F.lit(1).alias("place")).union(rare)
     placed = placed.join(wanted.select("node", "n"), "node").select("key", "node", "component", "place", "n")
-    left, right = placed.toDF("key", "a", "component_a", "place_a", "n_a"), placed.toDF("key", "b", "component_b", "place_b", "n_b")
-    apart = left.join(right, "key").where((F.col("component_a") < F.col("component_b")) & may_be_alike())
-    apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = alike(apart.distinct().join(compared, ["a", "b"], "left_anti"))
-    found = merge_components(found, more)
+    placed = materialize(placed, "places")
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs of rows under one key, a and b, that may be alike."""
+        columns = "node", "component", "place", "n", "main"
+        sides = (df.select("key", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for df, side in ((left, "a"), (right, "b")))
+        return next(sides).join(next(sides), "key").where(may_be_alike())
+
+    def in_order(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+    # One row of each group under a key is enough to see which groups meet.
+    one = placed.groupBy("key", "component").agg(F.min_by(F.struct("node", "place", "n"), F.struct("place", "node")).alias("first"))
+    one = one.select("key", "component", "first.*", F.col("component").alias("main"))
+    meeting = in_order(meet(one, one).where("component_a < component_b"), "component_a", "component_b")
+    rank = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("keys"), "node"))
+    central = wanted.select("node", "keys").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    central = central.withColumn("rank", rank).where(F.col("rank") <= CENTRAL).select("component", "node")
+    first = meeting.join(central.toDF("a", "node_a"), "a").join(central.toDF("b", "node_b"), "b")
+    first = materialize(in_order(first, "node_a", "node_b").join(compared, ["a", "b"], "left_anti"), "central_pairs")
+    found = materialize(merge_components(found, alike(first)), "components")
+
+    placed = placed.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = placed.groupBy("key", "component").agg(F.count("*").alias("rows")).groupBy("key")
+    groups = groups.agg(F.count("*").alias("components"), F.max_by("component", F.struct("rows", "component")).alias("main")).where("components > 1")
+    placed = placed.join(groups, "key")
+    # The rows of a key's largest group are not compared with each other, so they need to be on one side only.
+    apart = meet(placed.where("component != main"), placed)
+    apart = apart.where("component_a != component_b and (component_b = main_b or component_a < component_b)")
+    rest = in_order(apart, "node_a", "node_b").join(compared.union(first), ["a", "b"], "left_anti")
+    found = merge_components(found, alike(rest))
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first_row = F.coalesce(F.min_by("first_row", "doc_id"), F.min("first_row")).alias("first_row")
