@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lantern.llm.tasks import Batches, map_batches
 from lantern.llm.word_ids import slices, text_column
 from lantern.operators.ranking import positions_within
+from lantern.sources.tables import materialize
 
 BUCKETS = 10_000
 LONGEST_RUN = 3
@@ -154,8 +155,8 @@ def draw_by_score(scored: DataFrame, percent: int = 5, least_words: int = 20) ->
 
     Of the rows with at least `least_words` words, `percent` in a hundred are
     drawn, rounded down: those with the highest scores, ties to the smaller
-    doc_id. All columns are stored once to be ranked, so drop a text that is
-    not needed. `rank` replaces a column of that name.
+    doc_id. All columns are stored to be ranked, so drop a text that is not
+    needed. `rank` replaces a column of that name.
     """
     # As one column, a row cannot clash with the names used here.
     rows = scored.drop("rank").select(
@@ -164,6 +165,7 @@ def draw_by_score(scored: DataFrame, percent: int = 5, least_words: int = 20) ->
         (-F.col("score")).alias("below"),
         F.col("doc_id").alias("id"),
     )
-    placed = positions_within(rows, "long_enough", ["below", "id"], name="place")
+    # Dealing rows out by range reads them twice.
+    placed = positions_within(materialize(rows, "scored_documents"), "long_enough", ["below", "id"], name="place")
     drawn = F.col("long_enough") & ((F.col("place") + 1) * 100 <= F.col("place_count") * percent)
     return placed.select("row.*", F.when(drawn, F.col("place") + 1).alias("rank"))
