@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lantern.functions.planning import bounded_broadcast
 from lantern.llm.components import connected_components, merge_components
 from lantern.llm.tasks import Batches, map_batches
 from lantern.llm.word_ids import slices, text_column
@@ -43,6 +44,8 @@ WORDS, ALIKE, OF = 5, 80, 100  # similarity is at least ALIKE / OF
 COMMON = 8
 #: So many members of a group are compared first.
 CENTRAL = 4
+#: Up to so many ids are sent to all tasks.
+FEW_NODES = 500_000
 SLICE_BYTES = 2_000_000
 
 _U = np.uint64
@@ -236,7 +239,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = materialize(shared.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node"), "candidates")
     texts = materialize(wanted.select("node", "row").join(docs, "row").dropDuplicates(["node"]).select("node", "text"), "candidate_texts")
 
-    def alike(pairs: DataFrame) -> DataFrame:
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        """The texts that these pairs need; if those are few, no other text moves."""
+        few = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), FEW_NODES)
+        return texts.join(few, "node", "left_semi")
+
+    def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
         second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         sizes = wanted.select("node", "n")
@@ -250,7 +258,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Under each key neighbours are compared first. That connects most groups, however large.
     compared = materialize(shared.where("before != node").select(F.col("before").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = alike(compared)
+    links = alike(compared, texts)
     found = connected_components(links)
     placed = shared.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.count("*").alias("components"))
@@ -283,7 +291,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     central = central.withColumn("rank", rank).where(F.col("rank") <= CENTRAL).select("component", "node")
     first = meeting.join(central.toDF("a", "node_a"), "a").join(central.toDF("b", "node_b"), "b")
     first = materialize(in_order(first, "node_a", "node_b").join(compared, ["a", "b"], "left_anti"), "central_pairs")
-    found = materialize(merge_components(found, alike(first)), "components")
+    found = materialize(merge_components(found, alike(first, texts_of(first))), "components")
 
     placed = placed.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("key", "component").agg(F.count("*").alias("rows")).groupBy("key")
@@ -292,8 +300,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # The rows of a key's largest group are not compared with each other, so they need to be on one side only.
     apart = meet(placed.where("component != main"), placed)
     apart = apart.where("component_a != component_b and (component_b = main_b or component_a < component_b)")
-    rest = in_order(apart, "node_a", "node_b").join(compared.union(first), ["a", "b"], "left_anti")
-    found = merge_components(found, alike(rest))
+    rest = materialize(in_order(apart, "node_a", "node_b").join(compared.union(first), ["a", "b"], "left_anti"), "pairs")
+    found = merge_components(found, alike(rest, texts_of(rest)))
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first_row = F.coalesce(F.min_by("first_row", "doc_id"), F.min("first_row")).alias("first_row")
