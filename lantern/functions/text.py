@@ -95,6 +95,12 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def hour_label(ts: Column) -> Column:
+    """The UTC clock hour holding ``ts`` as a chart label, e.g. ``09:00``."""
+    hour = F.call_function("div", F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_HOUR))
+    return F.when(ts.isNotNull(), F.format_string("%02d:00", hour))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of ``ts``, independent of session zone."""
     micros = F.unix_micros(ts)

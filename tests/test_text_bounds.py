@@ -5,7 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from lantern.functions.redact import RULES, redact
-from lantern.functions.text import canonical_uuid, is_uuid, iso_instant, iso_utc_millis, js_trim
+from lantern.functions.text import canonical_uuid, hour_label, is_uuid, iso_instant, iso_utc_millis, js_trim
 
 
 def test_line_ends_are_part_of_a_value(spark):
@@ -34,3 +34,9 @@ def test_email_masking_is_linear_and_needs_no_digit(spark):
     for rules in (RULES, sorted(RULES, key=lambda r: r[0] != "CARD")):
         assert df.select(redact(F.col("t"), rules)).first()[0].endswith("write [EMAIL]")
     assert time.monotonic() - began < 20
+
+
+def test_hour_labels(spark):
+    times = "timestamp'2026-02-01 09:59:59.999Z', timestamp'2026-02-01 00:00:00+02:00', timestamp'1969-12-31 23:30:00Z', null"
+    rows = spark.sql(f"select explode(array({times})) t").select(hour_label(F.col("t"))).collect()
+    assert [r[0] for r in rows] == ["09:00", "22:00", "23:00", None]
