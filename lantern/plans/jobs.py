@@ -20,7 +20,7 @@ from lantern import schemas
 from lantern import streaming
 from lantern.functions.redact import redact
 from lantern.operators import (
-    alerts, conversations, ingest, metrics, payload_review, requests, search, token_streams, transcripts, turns,
+    alerts, conversations, ingest, metrics, payload_review, requests, search, summaries, token_streams, transcripts, turns,
 )
 from lantern.session import run_dir
 from lantern.sources import log_store
@@ -259,6 +259,12 @@ def conversation_search(spark: SparkSession, tables_dir: str, words: str = "Here
     return search.search_conversations(_messages(spark, tables_dir), _conversations(spark, tables_dir), words, stored)
 
 
+def context_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write what each long conversation's model context leaves out, in its most telling sentences; return it."""
+    found = summaries.context_summaries(_messages(spark, tables_dir))
+    return write_snapshot(found, f"{run_dir(spark, 'context_summaries')}/context_summaries")
+
+
 def delete_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply delete requests into new conversation and message snapshots.
 
