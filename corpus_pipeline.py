@@ -7,6 +7,8 @@ the folder of the stored tables. All but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,20 @@ from lantern.session import run_dir
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def keep_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """Apply a stage to the documents, of which only the columns `used` have their names meanwhile.
+
+    So columns that the stage adds cannot clash with others.
+    """
+    names = [c if c in used else f"_{i}" for i, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents with text in a language that can be told."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    model = train_language_model(docs)
+    certain = (F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    return keep_columns(docs, lambda named: identify_languages(named, model).where(certain), "text")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,19 +46,26 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     A document without doc_id stays if its group has no other kind, and then only one does.
     """
     firsts = near_duplicates(docs).where("row = first_row").select("row")
-    kept = docs.join(firsts, row_hash() == F.col("row"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+    def first_rows(named: DataFrame) -> DataFrame:
+        return named.join(firsts, row_hash() == F.col("row"), "left_semi").dropDuplicates(["doc_id", "text"])
+
+    return keep_columns(docs, first_rows, "doc_id", "text")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take passages out that occur earlier, and with them characters that this cuts."""
-    kept = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+    def shortened(named: DataFrame) -> DataFrame:
+        kept = remove_repeats(named, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+        return kept.withColumn("n_chars", F.length("text").cast("long"))
+
+    return keep_columns(docs, shortened, "doc_id", "text", "n_chars")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that small sources weigh more."""
-    return mix_sources(docs).select(docs.columns)
+    return keep_columns(docs, mix_sources, "doc_id", "text", "source")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

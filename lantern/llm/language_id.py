@@ -150,14 +150,17 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 12_000) ->
     for bucket, n in counts.groupBy("bucket").agg(F.sum("documents")).collect():
         frequency[bucket] = n
     idf = np.log((1 + frequency.max()) / (1 + frequency)) + 1
-    sample = sample_of_each(usable, "lang", sample_documents, LEAST_DOCUMENTS).withColumn("fold", F.xxhash64("text") % CALIBRATION_SHARE)
+    sample = sample_of_each(usable, "lang", sample_documents, LEAST_DOCUMENTS).withColumn("hash", F.xxhash64("text"))
     sample = sample.repartition(TRAINING_TASKS).persist()
-    languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    first = dict(sample.groupBy("lang").agg(F.min("hash")).collect())
+    languages = sorted(first)
     if not languages:
         sample.unpersist()
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    # One text of every language trains, however few there are.
+    trains = (F.col("hash") % CALIBRATION_SHARE != 0) | F.col("hash").isin(*first.values())
     train = partial(_train, languages=languages, idf=idf)
-    parts = map_batches(sample.where("fold != 0").select("text", "lang"), train, "weights binary, documents long").collect()
+    parts = map_batches(sample.where(trains).select("text", "lang"), train, "weights binary, documents long").collect()
     shape = BUCKETS + 1, len(languages)
     mean = np.zeros(shape)
     for weights, documents in parts:
@@ -165,7 +168,7 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 12_000) ->
     table = (mean[:-1] * idf[:, None] * SCALE).astype(np.float32)
     model = LanguageModel(languages, table, mean[-1])
     kept_out = map_batches(
-        sample.where("fold = 0").select("text", "lang"), partial(_label_logits, model=model), "lang string, logits array<double>"
+        sample.where(~trains).select("text", "lang"), partial(_label_logits, model=model), "lang string, logits array<double>"
     ).collect()
     sample.unpersist()
     return LanguageModel(languages, table, mean[-1], fit_temperature(kept_out, languages))
@@ -190,7 +193,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `lang_score` (0 to 1) to rows with a `text`.
 
     A text that is null or has no letter is `und` with score 0. All other
-    columns are kept; `lang_pred` and `lang_score` must not be among them.
+    columns are kept; those named `lang_pred` and `lang_score` are replaced.
     """
+    docs = docs.drop("lang_pred", "lang_score")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return map_batches(docs, partial(_identify, model=model), f"{schema}, lang_pred string, lang_score double")

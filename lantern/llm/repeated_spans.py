@@ -276,13 +276,13 @@ def remove_repeats(docs: DataFrame, together: int = SORTED, whole_characters: bo
 
     Adds n_bytes, n_removed, n_spans and kept, the remaining UTF-8 bytes, in
     which a character may be cut; with `whole_characters`, what is left of
-    such a character goes too. Every row is a document. Earlier is in a
+    such a character goes too. Columns of these names are replaced. Every row is a document. Earlier is in a
     document of smaller doc_id, or before in the same one; documents without
     doc_id come first. Those that share a doc_id, or have none, are in an
     order set by a hash of their text. Other columns are kept. `together`
     bounds what a task sorts at a time, and does not change the result.
     """
-    others = [f for f in docs.schema.fields if f.name != "text"]
+    others = [f for f in docs.schema.fields if f.name not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
     keyed = docs.select(
         F.struct(*(docs[f"`{f.name}`"] for f in others)).alias("others"),
         "text",

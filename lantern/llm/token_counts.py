@@ -4,7 +4,8 @@ A text is cut before spaces into segments of about SEGMENT characters. A
 binary tree over them holds the characters and tokens below each node. An edit
 is found by descending along the character sums; only the segments it touches
 are encoded again, with the one before where the cut between them may be gone,
-and the sums above them are updated.
+and the sums above them are updated. Segments that edits have made longer than
+twice SEGMENT are split, so that later edits stay as cheap.
 """
 
 from __future__ import annotations
@@ -88,6 +89,12 @@ def apply_edit(text: str, chars: SumTree, edit: dict) -> tuple[str, set[int]]:
     return new, touched
 
 
+def spread(tree: SumTree, parts: dict[int, list[int]], kept: list[bool]) -> SumTree:
+    """The tree with some leaves replaced by the values of their parts, and without leaves that are not kept."""
+    leaves = enumerate(tree.nodes[tree.leaves :])
+    return SumTree.over([v for leaf, value in leaves if kept[leaf] for v in parts.get(leaf, [value])])
+
+
 def _count(batches: Batches, tokenizer: str) -> Batches:
     for part in (s for batch in batches for s in slices(batch)):
         pieces = [segments(t or "") for t in part.column("text").to_pylist()]
@@ -102,24 +109,29 @@ def _count(batches: Batches, tokenizer: str) -> Batches:
 
 def _edit(batches: Batches, tokenizer: str) -> Batches:
     for part in (s for batch in batches for s in slices(batch)):
-        texts, trees, changed, pieces = [], [], [], []
+        texts, trees, changed = [], [], []
         for text, tree, edits in zip(*(part.column(c).to_pylist() for c in ("text", "tree", "edits"))):
             text, chars, touched = text or "", SumTree(tree["chars"]), set()
             for edit in edits or ():
                 text, leaves = apply_edit(text, chars, edit)
                 touched |= leaves
             ends = np.cumsum(chars.nodes[chars.leaves :]).tolist() if touched else []
-            own = [(leaf, text[ends[leaf] - chars.nodes[chars.leaves + leaf] : ends[leaf]]) for leaf in sorted(touched)]
-            pieces += [p for _, p in own]
-            changed.append([leaf for leaf, _ in own])
+            own = {leaf: text[ends[leaf] - chars.nodes[chars.leaves + leaf] : ends[leaf]] for leaf in sorted(touched)}
+            changed.append({leaf: segments(piece) if len(piece) > 2 * SEGMENT else [piece] for leaf, piece in own.items()})
             texts.append(text)
             trees.append((chars, SumTree(tree["tokens"])))
-        counts = iter(np.diff(encoder(tokenizer).encode(pa.array(pieces, pa.string()))[1]).tolist())
-        sizes = iter(map(len, pieces))
-        encoded = [sum(next(sizes) for _ in leaves) for leaves in changed]
-        for leaves, (_, tokens) in zip(changed, trees):
-            for leaf in leaves:
-                tokens.put(leaf, next(counts))
+        pieces = pa.array([p for leaves in changed for parts in leaves.values() for p in parts], pa.string())
+        counts = iter(np.diff(encoder(tokenizer).encode(pieces)[1]).tolist())
+        encoded = [sum(len(p) for parts in leaves.values() for p in parts) for leaves in changed]
+        for i, (leaves, (chars, tokens)) in enumerate(zip(changed, trees)):
+            found = {leaf: [next(counts) for _ in parts] for leaf, parts in leaves.items()}
+            if all(len(parts) == 1 for parts in leaves.values()):
+                for leaf, (count,) in found.items():
+                    tokens.put(leaf, count)
+            else:
+                kept = [n > 0 for n in chars.nodes[chars.leaves :]]
+                sizes = {leaf: [len(p) for p in parts] for leaf, parts in leaves.items()}
+                trees[i] = spread(chars, sizes, kept), spread(tokens, found, kept)
         new = {
             "text": pa.array(texts, pa.string()),
             "tree": pa.array([{"chars": c.nodes, "tokens": t.nodes} for c, t in trees], _TREE),
@@ -136,8 +148,9 @@ def _schema(docs: DataFrame, *without: str) -> str:
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add `tree`, the counts of each row's `text`; `tree.tokens[1]` is the whole text's.
 
-    A null text counts as empty. Other columns are kept; none may be named tree.
+    A null text counts as empty. Other columns are kept, but one named tree is replaced.
     """
+    docs = docs.drop("tree")
     return map_batches(docs, partial(_count, tokenizer=tokenizer), f"{_schema(docs)}, tree {TREE}")
 
 
@@ -146,6 +159,8 @@ def edit_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     An edit (start, length, text) replaces `length` characters from `start` in
     the text that the edits before it left; places beyond its end mean the
-    end. `encoded_chars` tells how much text had to be encoded again.
+    end. `encoded_chars` tells how much text had to be encoded again, and
+    replaces a column of that name.
     """
+    docs = docs.drop("encoded_chars")
     return map_batches(docs, partial(_edit, tokenizer=tokenizer), f"{_schema(docs, 'edits')}, encoded_chars long")

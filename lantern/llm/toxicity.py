@@ -168,13 +168,17 @@ def train_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace `text` by `toxicity`, from 0 to 1; null and empty texts are scored as texts without words.
 
-    Other columns are kept; they must not have the names of features.
+    Other columns are kept, but one named `toxicity` is replaced.
     """
+    docs = docs.drop("toxicity")
     if model.trees is None:
         return docs.drop("text").withColumn("toxicity", F.lit(model.rate))
+    kept = [c for c in docs.columns if c != "text"]
+    # Numbered, they cannot clash with the names of features.
+    docs = docs.toDF(*(c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)))
     rows = _margins(with_features(docs, model.lexicon), model.trees)
     if model.calibration:
         score = model.calibration.setPredictionCol("toxicity").transform(rows)
     else:
         score = rows.withColumn("toxicity", vector_to_array("probability")[1])
-    return score.select(*(c for c in docs.columns if c != "text"), "toxicity")
+    return score.select(*(c for c in docs.columns if c != "text"), "toxicity").toDF(*kept, "toxicity")

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import numpy as np
+
 import corpus_pipeline
 
 
@@ -19,3 +21,25 @@ def test_only_characters_that_a_cut_splits_go(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_chars long")
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     assert found == {1: ("a\ufffdb", 3), 2: (rows[1][1], 152), 3: ("\ufffd\ufffd", 2), 4: ("\u00c9", 1)}
+
+
+def test_all_stages_run_with_clashing_columns(spark, tmp_path):
+    random = np.random.default_rng(6)
+    word = lambda letters: "".join(random.choice(list(letters), 6))
+    # Made up: two languages, exact copies, and columns named like those that stages add.
+    texts = [" ".join(word(("abcdef", "ghijkl")[i % 2]) for _ in range(80)) for i in range(60)]
+    rows = [(i, t, ("xa", "xb")[i % 2], ("s", "t", None)[i % 3], len(t)) for i, t in enumerate(texts + texts[:20])]
+    rows += [(80, None, None, "s", None), (81, "12 34", "xa", "s", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    clashing = "row", "kept", "lang_pred", "tree", "others", "copy", "first_row"
+    docs = docs.selectExpr("*", *(f"doc_id {name}" for name in clashing))
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "").persist()
+        assert kept.columns == docs.columns
+        assert kept.where("not (row = doc_id and kept = doc_id and lang_pred = doc_id and copy = doc_id)").isEmpty()
+        if name == "near_duplicates":
+            assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in kept.collect()}

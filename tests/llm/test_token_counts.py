@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lantern.llm.token_counts import count_tokens, edit_texts
@@ -43,3 +44,16 @@ def test_only_touched_segments_are_encoded(spark, path):
     docs = spark.createDataFrame([row], "doc_id long, text string, edits array<struct<start: long, length: long, text: string>>")
     assert edit_texts(count_tokens(docs, path), path).first().encoded_chars < 4_000
     assert count_tokens(docs.limit(0), path).count() == 0
+
+
+def test_inserted_text_is_split(spark, path):
+    edits = "array<struct<start: long, length: long, text: string>>"
+    row = (1, "word " * 900, [(1_000, 0, " more" * 100_000), (0, 1_500, "")], 0, 0)
+    docs = spark.createDataFrame([row], f"doc_id long, text string, edits {edits}, tree int, encoded_chars int")
+    grown = edit_texts(count_tokens(docs, path), path)
+    assert grown.first().encoded_chars > 400_000
+    again = grown.withColumn("edits", F.expr(f"cast(array(named_struct('start', 250000, 'length', 1, 'text', 'x')) as {edits})"))
+    found = edit_texts(again, path).first()
+    assert found.encoded_chars < 4_000
+    assert found.tree.tokens[1] == len(Tokenizer.from_file(path).encode(found.text, add_special_tokens=False).ids)
+    assert found.tree.chars[1] == len(found.text)
