@@ -237,7 +237,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = index.select("key", "node", F.lag("node").over(under).alias("before"), F.lead("node").over(under).alias("after"))
     shared = materialize(shared.where("before != node or after != node"), "shared_keys")
     wanted = materialize(shared.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node"), "candidates")
-    texts = materialize(wanted.select("node", "row").join(docs, "row").dropDuplicates(["node"]).select("node", "text"), "candidate_texts")
+    # Only rows alike in doc_id and text can give a node several texts. The others need not be brought together.
+    copied = profiles.groupBy("row").agg(F.count("*").alias("copies")).where("copies > 1")
+    single, several = (
+        wanted.select("node", "row").join(copied, "row", how).join(docs, "row").select("node", "text") for how in ("left_anti", "left_semi")
+    )
+    texts = materialize(single.union(several.dropDuplicates(["node"])), "candidate_texts")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         """The texts that these pairs need; if those are few, no other text moves."""
