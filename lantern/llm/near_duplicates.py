@@ -153,7 +153,8 @@ def index_keys(shingles: np.ndarray) -> np.ndarray:
             keys.append(one_out[np.repeat(filled & open_, counts)])
     if spare_matches(shingles) < 0:
         keys.append(shingles[: size + (-ALIKE * size // OF) + 1])
-    return np.unique(mixed(np.concatenate(keys))).view(np.int64)
+    # The last byte of a key is zero and takes no room once compressed. Keys that meet by chance cost a comparison.
+    return np.unique(mixed(np.concatenate(keys)) >> _U(8)).view(np.int64)
 
 
 def _profiles(batches: Batches) -> Batches:
@@ -176,7 +177,7 @@ def _keys(batches: Batches) -> Batches:
                 keys.append(index_keys(shingles))
                 nodes.append(np.full(len(keys[-1]), node))
         if keys:
-            yield pa.record_batch([np.concatenate(keys), np.concatenate(nodes).astype(np.int64)], names=["key", "node"])
+            yield pa.record_batch([np.concatenate(nodes).astype(np.int64), np.concatenate(keys)], names=["node", "key"])
 
 
 def _compare(batches: Batches) -> Batches:
@@ -233,7 +234,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of_node = F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), first_row, F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
     nodes = profiles.where("node is not null").groupBy("node").agg(*of_node)
     under = Window.partitionBy("key").orderBy("node")
-    index = map_batches(docs.select("text"), _keys, "key long, node long")
+    index = map_batches(docs.select("text"), _keys, "node long, key long")
     shared = index.select("key", "node", F.lag("node").over(under).alias("before"), F.lead("node").over(under).alias("after"))
     shared = materialize(shared.where("before != node or after != node"), "shared_keys")
     wanted = materialize(shared.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node"), "candidates")
