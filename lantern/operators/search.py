@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lantern.operators.conversations import display_title
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+#: So many messages of a conversation are counted together.
+STRETCH = 1000
 
 
 def terms_of(text: Column) -> Column:
@@ -22,22 +24,38 @@ def terms_of(text: Column) -> Column:
 def message_index(messages: DataFrame) -> DataFrame:
     """For each term and conversation: how often it occurs, in how many messages, and the latest of them.
 
+    Messages are dealt out before they are split into terms, since terms take
+    many times their room. Stretches of a conversation are counted first. So a
+    word that every message of a long conversation holds reaches the second
+    shuffle as one row per stretch. That one deals the index in ranges of terms.
+
     A message's terms are sorted, so that the first of equal ones counts the
-    message. That leaves one aggregate, which combines map-side: a word that
-    every message of a long conversation holds reaches the shuffle as one row
-    per task.
+    message.
     """
-    terms = messages.select(
-        "id", "conversation_id", F.struct("created_at", "seq").alias("at"), F.array_sort(terms_of(F.col("content"))).alias("terms")
+    # With a number given, small shuffled texts are not put together into tasks whose terms would not fit in memory.
+    parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.floor(F.col("seq") / STRETCH).alias("stretch")
+    dealt = messages.select("id", "conversation_id", stretch, "created_at", "seq", "content").repartition(parts, "conversation_id", "stretch")
+    terms = dealt.select(
+        "id", "conversation_id", "stretch", F.struct("created_at", "seq").alias("at"), F.array_sort(terms_of(F.col("content"))).alias("terms")
     )
     flagged = F.transform("terms", lambda t, i: F.struct(t.alias("term"), ((i == 0) | (F.get("terms", i - 1) != t)).alias("first")))
-    return (
-        terms.select("id", "conversation_id", "at", F.inline(flagged))
-        .groupBy("term", "conversation_id")
+    counted = (
+        terms.select("id", "conversation_id", "stretch", "at", F.inline(flagged))
+        .groupBy("conversation_id", "stretch", "term")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
             F.count_if("first").alias("messages"),
-            F.max_by("id", "at").alias("last_message_id"),
+            F.max_by(F.struct("id", "at"), "at").alias("last"),
+        )
+    )
+    return (
+        counted.repartitionByRange("term", "conversation_id")
+        .groupBy("term", "conversation_id")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.sum("messages").alias("messages"),
+            F.max_by("last.id", "last.at").alias("last_message_id"),
         )
     )
 
@@ -45,9 +63,9 @@ def message_index(messages: DataFrame) -> DataFrame:
 def by_term(index: DataFrame) -> DataFrame:
     """The index in term order, so that a search reads only the files and row groups that may hold its terms.
 
-    Very common terms span several files.
+    It is in ranges of terms already. Very common terms span several files.
     """
-    return index.repartitionByRange("term", "conversation_id").sortWithinPartitions("term", "conversation_id")
+    return index.sortWithinPartitions("term", "conversation_id")
 
 
 def search_conversations(

@@ -22,6 +22,13 @@ def test_index_and_search_match_check_sql(spark, folder):
     assert_same(jobs.conversation_search(spark, tables), search_sql.CONVERSATION_SEARCH_SQL, tables, ordered=True)
 
 
+def test_messages_are_shuffled_before_they_are_split_into_terms(spark, sf0001):
+    index = search.by_term(search.message_index(spark.read.parquet(f"{sf0001}/chat_messages.parquet")))
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2
+    assert plan.index("Exchange rangepartitioning") < plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
+
+
 def test_terms_of_many_scripts(spark):
     texts = ["Café, CAFÉ! café", "你好世界 2026年", "", "...", "naïve-ness ét", "the the THE", "ΣΑΣ 𝟘x"]
     rows = [(f"m{i}", "c1" if i < 3 else "c2", "user", t, i, T0) for i, t in enumerate(texts)]
