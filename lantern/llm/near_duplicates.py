@@ -21,11 +21,15 @@ key that are still apart are compared. A key that many unconnected
 sets share stems from a common passage, and pairs under it are left out. Most
 sets surely meet their partners under a rarer key all the same. Those that have
 too many common keys for that are indexed anew, by their rarest shingles.
+
+Before texts are brought together for a comparison, short sketches of their sets
+rule out most pairs that are not alike.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import lru_cache, reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +93,23 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True) + _U(len(shingles)))[0].view(np.int64))
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Whether the number of shingles in each bucket is odd, in one bit for each; there are more buckets than shingles.
+
+    What two sets share cancels out. So their sketches differ in no more bits
+    than the sets differ in shingles.
+    """
+    buckets = max(64, 1 << len(shingles).bit_length())
+    held = np.bincount((shingles & _U(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_differences(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, by their sketches; the longer one is folded to the other's length."""
+    size = min(len(a), len(b))
+    return reduce(xor, (int.from_bytes(s[i : i + size], "little") for s in (a, b) for i in range(0, len(s), size))).bit_count()
+
+
 def most_differences(size: int) -> int:
     """In how many shingles a set of this size can differ from one that is alike."""
     return size * (OF - ALIKE) // ALIKE
@@ -162,7 +183,8 @@ def _profiles(batches: Batches) -> Batches:
         sets = shingle_sets(part.column("text"))
         nodes = pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())
         counts = pa.array(map(len, sets), pa.int64()), nodes, pa.array(map(spare_matches, sets), pa.int64())
-        yield pa.record_batch([part.column("doc_id"), part.column("row"), *counts], names=["doc_id", "row", "n_shingles", "node", "spare"])
+        columns = [part.column("doc_id"), part.column("row"), *counts, pa.array(map(parity_sketch, sets), pa.binary())]
+        yield pa.record_batch(columns, names=["doc_id", "row", "n_shingles", "node", "spare", "sketch"])
 
 
 def _keys(batches: Batches) -> Batches:
@@ -180,6 +202,15 @@ def _keys(batches: Batches) -> Batches:
             yield pa.record_batch([np.concatenate(nodes).astype(np.int64), np.concatenate(keys)], names=["node", "key"])
 
 
+def _close(batches: Batches) -> Batches:
+    """Pairs whose sketches do not rule out that they are alike."""
+    for batch in batches:
+        sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+        differences = np.array([least_differences(a, b) for a, b in sketches], np.int64)
+        both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array((OF + ALIKE) * differences <= (OF - ALIKE) * both))
+
+
 def _compare(batches: Batches) -> Batches:
     for part in (s for batch in batches for s in slices(batch, "text_a", SLICE_BYTES)):
         left, right = shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b"))
@@ -228,10 +259,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest doc_id, that stands for the component.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").withColumn("row", row_hash())
-    profiles = map_batches(docs, _profiles, "doc_id long, row long, n_shingles long, node long, spare long")
+    profiles = map_batches(docs, _profiles, "doc_id long, row long, n_shingles long, node long, spare long, sketch binary")
     profiles = materialize(profiles, "shingle_profiles")
     first_row = F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first_row")
-    of_node = F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), first_row, F.first("n_shingles").alias("n"), F.first("spare").alias("spare")
+    of_node = F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), first_row, F.first("n_shingles").alias("n"), F.first("spare").alias("spare"), F.first("sketch").alias("sketch")
     nodes = profiles.where("node is not null").groupBy("node").agg(*of_node)
     under = Window.partitionBy("key").orderBy("node")
     index = map_batches(docs.select("text"), _keys, "node long, key long")
@@ -250,21 +281,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         few = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), FEW_NODES)
         return texts.join(few, "node", "left_semi")
 
-    def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        sizes = wanted.select("node", "n")
-        close = (
-            pairs.join(sizes.toDF("a", "n_a"), "a")
-            .join(sizes.toDF("b", "n_b"), "b")
+    def alike(pairs: DataFrame) -> DataFrame:
+        sets = wanted.select("node", "n", "sketch")
+        sized = (
+            pairs.join(sets.toDF("a", "n_a", "sketch_a"), "a")
+            .join(sets.toDF("b", "n_b", "sketch_b"), "b")
             .where((F.least("n_a", "n_b") * OF >= F.greatest("n_a", "n_b") * ALIKE))
-            .select("a", "b")
         )
+        close = materialize(map_batches(sized, _close, "a long, b long"), "close_pairs")
+        needed = texts_of(close)
+        first = needed.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+        second = needed.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         return materialize(map_batches(close.join(first, "a").join(second, "b"), _compare, "a long, b long"), "links")
 
     # Under each key neighbours are compared first. That connects most groups, however large.
     compared = materialize(shared.where("before != node").select(F.col("before").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = alike(compared, texts)
+    links = alike(compared)
     found = connected_components(links)
     placed = shared.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.count("*").alias("components"))
@@ -272,6 +304,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = placed.where(F.col("components") > COMMON)
     # A common key can stand for a segment that counts twice.
     lacking = common.groupBy("node").agg(F.count("*").alias("keys")).join(nodes, "node").where("2 * keys > spare").select("node", "n")
+    lacking = bounded_broadcast(materialize(lacking, "lacking"), FEW_NODES)
     rare = rarest_shingles(texts.join(lacking, "node")).join(found, "node", "left")
     rare = rare.select("key", "node", F.coalesce("component", "node").alias("component"), "place")
     # Segments have no order, so all of a set may follow.
@@ -297,7 +330,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     central = central.withColumn("rank", rank).where(F.col("rank") <= CENTRAL).select("component", "node")
     first = meeting.join(central.toDF("a", "node_a"), "a").join(central.toDF("b", "node_b"), "b")
     first = materialize(in_order(first, "node_a", "node_b").join(compared, ["a", "b"], "left_anti"), "central_pairs")
-    found = materialize(merge_components(found, alike(first, texts_of(first))), "components")
+    found = materialize(merge_components(found, alike(first)), "components")
 
     placed = placed.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("key", "component").agg(F.count("*").alias("rows")).groupBy("key")
@@ -307,7 +340,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = meet(placed.where("component != main"), placed)
     apart = apart.where("component_a != component_b and (component_b = main_b or component_a < component_b)")
     rest = materialize(in_order(apart, "node_a", "node_b").join(compared.union(first), ["a", "b"], "left_anti"), "pairs")
-    found = merge_components(found, alike(rest, texts_of(rest)))
+    found = merge_components(found, alike(rest))
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first_row = F.coalesce(F.min_by("first_row", "doc_id"), F.min("first_row")).alias("first_row")

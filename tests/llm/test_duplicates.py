@@ -4,10 +4,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lantern.llm.near_duplicates import near_duplicates
+from lantern.llm.near_duplicates import _close, least_differences, near_duplicates, parity_sketch
 from lantern.llm.repeated_spans import SORTED, remove_repeats
 
 
@@ -53,6 +54,20 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (5, 5), (5, 5), (7, 5), (8, 5)]
 
 
+def test_sketches_rule_out_only_pairs_that_are_not_alike():
+    random = np.random.default_rng(4)
+    for size in (1, 5, 63, 64, 400, 3000):
+        whole = np.unique(random.integers(0, 2**63, 2 * size, dtype=np.uint64))
+        for shift in {0, size // 50, size // 9, size // 2, size}:
+            a, b = whole[:size], whole[shift : shift + size + size // 5]
+            assert least_differences(parity_sketch(a), parity_sketch(b)) <= len(np.setxor1d(a, b))
+    # Two texts with half of their shingles in common need not be brought together, those with nine tenths do.
+    sketches = [parity_sketch(whole[at : at + 400]) for at in (0, 133, 20)]
+    columns = [[0, 0], [1, 2], [400, 400], [400, 400], [sketches[0]] * 2, sketches[1:]]
+    pairs = pa.record_batch([pa.array(c) for c in columns], names=["a", "b", "n_a", "n_b", "sketch_a", "sketch_b"])
+    assert [r for batch in _close(iter([pairs])) for r in batch.to_pylist()] == [{"a": 0, "b": 2}]
+
+
 @pytest.mark.parametrize("together", [SORTED, 20, 1])
 def test_repeats_equal_brute_force(spark, texts, together):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, place int").repartition(5)
