@@ -50,7 +50,8 @@ COMMON = 8
 CENTRAL = 4
 #: Up to so many ids are sent to all tasks.
 FEW_NODES = 500_000
-SLICE_BYTES = 2_000_000
+#: Hashing takes some 50 bytes of memory for each byte of a slice.
+SLICE_BYTES = 250_000
 
 _U = np.uint64
 _FACTOR = 0x9E3779B97F4A7C15

@@ -2,13 +2,14 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lantern.llm.near_duplicates import _close, least_differences, near_duplicates, parity_sketch
+from lantern.llm.near_duplicates import _close, _profiles, least_differences, near_duplicates, parity_sketch
 from lantern.llm.repeated_spans import SORTED, remove_repeats
 
 
@@ -68,6 +69,18 @@ def test_sketches_rule_out_only_pairs_that_are_not_alike():
     assert [r for batch in _close(iter([pairs])) for r in batch.to_pylist()] == [{"a": 0, "b": 2}]
 
 
+def test_shingling_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(1, 1500)])
+    ids = pa.array(range(len(texts)))
+    docs = pa.record_batch([ids, ids, texts], names=["doc_id", "row", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in _profiles(iter([docs]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("together", [SORTED, 20, 1])
 def test_repeats_equal_brute_force(spark, texts, together):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, place int").repartition(5)
