@@ -5,7 +5,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,10 +24,16 @@ def _ship(application: str) -> None:
     SparkSession.getActiveSession().sparkContext.addPyFile(archive)
 
 
+def _frugal(batches: Batches, function: Callable[[Batches], Batches]) -> Batches:
+    """The function's batches; then what Arrow keeps for later goes back to the system, since Python processes outlive tasks."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply a function of this package to each partition as Arrow batches."""
     _ship(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(partial(_frugal, function=function), schema)
 
 
 def arrow_rows(schema: pa.Schema, **columns) -> pa.RecordBatch:

@@ -22,8 +22,9 @@ def test_index_and_search_match_check_sql(spark, folder):
     assert_same(jobs.conversation_search(spark, tables), search_sql.CONVERSATION_SEARCH_SQL, tables, ordered=True)
 
 
-def test_messages_are_shuffled_before_they_are_split_into_terms(spark, sf0001):
-    index = search.by_term(search.message_index(spark.read.parquet(f"{sf0001}/chat_messages.parquet")))
+def test_messages_are_shuffled_before_they_are_split_into_terms(spark):
+    messages = spark.createDataFrame([("m", "c", "user", "a text", 0, T0)], schemas.CHAT_MESSAGES)
+    index = search.by_term(search.message_index(messages))
     plan = index._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 2
     assert plan.index("Exchange rangepartitioning") < plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
