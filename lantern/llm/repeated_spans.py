@@ -31,7 +31,8 @@ from lantern.sources.tables import materialize
 LENGTH, ANCHOR = 100, 24
 #: An anchor can begin so many bytes after the passage that it stands for.
 REACH = LENGTH - ANCHOR
-SLICE_BYTES = 2_000_000
+#: Finding anchors takes some 50 bytes of memory for each byte of text that a task handles at once.
+SLICE_BYTES = 250_000
 #: Contexts sorted at a time; all those of one anchor stay together, unless they are more.
 SORTED = 50_000
 

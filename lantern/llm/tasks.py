@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -25,9 +26,11 @@ def _ship(application: str) -> None:
 
 
 def _frugal(batches: Batches, function: Callable[[Batches], Batches]) -> Batches:
-    """The function's batches; then what Arrow keeps for later goes back to the system, since Python processes outlive tasks."""
+    """The function's batches; then memory kept for later goes back to the system, since Python processes outlive tasks."""
     yield from function(batches)
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

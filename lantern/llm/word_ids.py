@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 #: Appended to each document.
 END_ID = 2
-#: Words kept between batches; past this the cache starts afresh.
-CACHED_WORDS = 800_000
+#: Words kept between batches; past half of this only those stay that come again meanwhile.
+CACHED_WORDS = 400_000
 #: Text is taken in slices of at most this many bytes, or one row.
 SLICE_BYTES = 1_000_000
 
@@ -59,16 +59,18 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._ids: dict[str, bytes] = {}  # as 32-bit integers
+        self._older: dict[str, bytes] = {}
         own = self.encode(pa.array([_PROBE]))[0].tolist()
         if own != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{path} does not encode texts word by word in lower case")
 
     def _piece(self, piece: str) -> bytes:
         """Ids of one lower-case piece that the tokenizer would not split."""
-        ids = self._ids.get(piece)
+        ids = self._ids.get(piece) or self._older.get(piece)
         if ids is None:
             mapped = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
-            ids = self._ids[piece] = array("I", [t.id for t in self._tokenizer.model.tokenize(mapped)]).tobytes()
+            ids = array("I", [t.id for t in self._tokenizer.model.tokenize(mapped)]).tobytes()
+        self._ids[piece] = ids
         return ids
 
     def _word(self, word: str) -> bytes | None:
@@ -82,15 +84,15 @@ class WordEncoder:
         return None
 
     def _words(self, words: list[str]) -> list[bytes]:
-        if len(self._ids) > CACHED_WORDS:
-            self._ids = {}
-        known = self._ids
+        if len(self._ids) > CACHED_WORDS // 2:
+            self._ids, self._older = {}, self._ids
+        known, older = self._ids, self._older
         found = list(map(known.get, words))
         rest = []
         for i, ids in enumerate(found):
             if ids is None:
                 word = words[i]
-                ids = self._word(word)
+                ids = older.get(word) or self._word(word)
                 if ids is None:
                     rest.append(i)
                 else:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lantern.llm.near_duplicates import _close, _profiles, least_differences, near_duplicates, parity_sketch
-from lantern.llm.repeated_spans import SORTED, remove_repeats
+from lantern.llm.repeated_spans import SORTED, _anchors, remove_repeats
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,18 @@ def test_shingling_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_finding_anchors_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(1, 1500)])
+    ids = pa.array(range(len(texts)))
+    docs = pa.record_batch([ids, ids, texts], names=["id", "row", "text"])
+    tracemalloc.start()
+    try:
+        assert {i for batch in _anchors(iter([docs])) for i in batch["id"].to_pylist()} == set(range(len(texts)))
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("together", [SORTED, 20, 1])
 def test_repeats_equal_brute_force(spark, texts, together):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, place int").repartition(5)
