@@ -79,6 +79,15 @@ def test_context_window_of_turn_25(small, spark):
         assert len(r.context) == min(20, n)
 
 
+def test_messages_go_only_where_a_context_may_need_them(spark):
+    """Conversations shorter than, as long as and longer than some buckets of four messages."""
+    counts = [1, 3, 4, 5, 8, 9, 11]
+    rows = spark.createDataFrame([(p, n) for n in counts for p in range(n)], "pos long, count long")
+    found = rows.select("pos", "count", conv.context_buckets(rows["pos"], rows["count"], 4).alias("buckets")).collect()
+    for r in found:
+        assert r.buckets == sorted({later // 4 for later in range(r.pos, min(r.pos + 4, r["count"]))})
+
+
 def test_delete_small(spark, small):
     convs, msgs = small
     reqs = spark.createDataFrame(
