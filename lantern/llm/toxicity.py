op2_toxicity: search words for signs only if they hold any

Symptom: op2_toxicity spends nearly all its CPU in Python, where texts are turned into features.
Evidence: Over 0.51 GB, Python took 631 of 670 CPU seconds a GB. A profile shows four pattern searches for every distinct word, though most words are letters only and can match none of them.
Fix: Words of letters skip the patterns; for other words each pattern is searched once at most. Features of 10,000 documents stay the same to the last bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1011 -> 720 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 53 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6665 -> 3415 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.64 -> 18.64 GB, longest task 144 -> 72 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 498 -> 402 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -55,10 +55,24 @@ class ToxicityModel:
     rate: float  # of toxic documents, the score without trees
 
 
+def _without_marks(word: str) -> tuple[str, bool]:
+    """The word without marks at its ends, and whether signs stand for letters in what is left.
+
+    Most words are letters only, for which no pattern has to be searched.
+    """
+    if word.isalpha():
+        return word, False
+    inner = _EDGES.sub("", word)
+    return inner, not inner.isalpha() and _INNER.search(inner) is not None
+
+
+def _plain(inner: str, disguised: bool) -> str:
+    return (inner.translate(DISGUISE) if disguised else inner).lower()
+
+
 def plain_word(word: str) -> str:
     """Lower case, without marks at its ends, and with letters for the signs that stand for them."""
-    inner = _EDGES.sub("", word)
-    return (inner.translate(DISGUISE) if _INNER.search(inner) else inner).lower()
+    return _plain(*_without_marks(word))
 
 
 def _distinct_words(batches: Batches) -> Batches:
@@ -92,14 +106,16 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 
 
 def _word_values(word: str, lexicon: dict[str, float]) -> tuple[float, ...]:
-    plain = plain_word(word)
+    inner, disguised = _without_marks(word)
+    plain = _plain(inner, disguised)
+    letters = len(inner) if inner.isalnum() else sum(map(str.isalnum, word))
     return (
         float(word != ""),
         lexicon.get(plain, 0.0),
         float(plain in ADDRESS),
         float(len(word) > 2 and word.isupper()),
-        float(len(word) - sum(map(str.isalnum, word))),
-        float(bool(_INNER.search(_EDGES.sub("", word)))),
+        float(len(word) - letters),
+        float(disguised),
     )
 
 
